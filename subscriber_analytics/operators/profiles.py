@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import version_time
 from ..sources.tables import DEVICE_COLUMNS, SUBSCRIBER_COLUMNS
+from ..sources.warehouse import check_identifier, checkpoint_root, replace_partitions
 
 PROFILE_OUTPUT = SUBSCRIBER_COLUMNS + ["version_time"]
 
@@ -85,3 +86,48 @@ def latest_device_per_subscriber(devices: DataFrame) -> DataFrame:
     return best.select(
         *[F.col(f"_best._{DEVICE_COLUMNS.index(c)}").alias(c) for c in LATEST_DEVICE_OUTPUT]
     )
+
+
+PROFILE_BUCKETS = 64
+
+
+def profile_bucket(msisdn: F.Column, buckets: int = PROFILE_BUCKETS) -> F.Column:
+    """Partition of the current-profile table that holds a number."""
+    return F.pmod(F.xxhash64(msisdn), F.lit(buckets)).cast("int")
+
+
+def create_profile_table(spark, table: str, location: str) -> str:
+    """An empty current-profile table partitioned by :func:`profile_bucket`."""
+    check_identifier(table)
+    cols = ", ".join(
+        [f"`{c}` string" for c in SUBSCRIBER_COLUMNS] + ["`version_time` timestamp", "`bucket` int"]
+    )
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet PARTITIONED BY (bucket) "
+              f"LOCATION '{location}'")
+    return table
+
+
+def upsert_profiles(batch: DataFrame, table: str, buckets: int = PROFILE_BUCKETS) -> None:
+    """Merge a batch of raw profile rows into the current-profile ``table``.
+
+    Only the partitions holding numbers of the batch are read, merged (a number
+    keeps the higher-ranked of its current row and the batch's best row) and
+    replaced. The merged partitions are checkpointed first, which both cuts the
+    read of the table out of the plan that overwrites it and makes a re-run
+    after a failure start from a consistent table. Applying a batch twice
+    changes nothing.
+    """
+    spark = batch.sparkSession
+    checkpoint_root(spark)
+    incoming = with_version_time(batch).select(*PROFILE_OUTPUT).withColumn("bucket", profile_bucket(F.col("msisdn"),
+                                                                                                    buckets))
+    touched = incoming.select("bucket").distinct()
+    current = spark.table(table).join(touched, "bucket", "left_semi")
+    merged = _best_profile(current.unionByName(incoming), ["msisdn"]).withColumn(
+        "bucket", profile_bucket(F.col("msisdn"), buckets)
+    )
+    replace_partitions(merged.checkpoint(eager=True), table)
+
+
+def read_profile_table(spark, table: str) -> DataFrame:
+    return spark.table(table).select(*PROFILE_OUTPUT)
