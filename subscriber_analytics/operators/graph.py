@@ -1,10 +1,9 @@
 """The call graph: communities and influence ranks of phone numbers.
 
 Both algorithms iterate DataFrame joins and aggregates. Every iteration is
-materialised with ``checkpoint`` into the session's checkpoint folder, which
-cuts the lineage (plans stay small, and a lost executor recomputes at most one
-iteration); convergence figures are gathered by an ``Observation`` on that same
-pass, so each iteration is one job.
+written to the session's checkpoint folder, which cuts the lineage (plans stay
+small, and a lost executor recomputes at most one iteration); convergence
+figures are gathered by an ``Observation`` on that same pass.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..functions.numbers import canonical_number
-from ..sources.warehouse import checkpoint_root
+from ..sources.warehouse import materialize
 from .usage import CALL_OUT, SMS_OUT
 
 
@@ -38,16 +37,14 @@ def connected_components(rows: DataFrame, max_iterations: int = 200) -> DataFram
     a hot number costs one row per distinct neighbour, and the neighbour minimum
     is a partial aggregate.
     """
-    spark = rows.sparkSession
-    checkpoint_root(spark)
     pairs = rows.where(F.col("src") != F.col("dst"))
-    edges = (
-        pairs.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    edges = pairs.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    both = materialize(
+        edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
+            edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
+        )
     )
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).checkpoint(eager=True)
-    labels = graph_vertices(rows).select("v", F.col("v").alias("label")).checkpoint(eager=True)
+    labels = materialize(graph_vertices(rows).select("v", F.col("v").alias("label")))
     for _ in range(max_iterations):
         offers = (
             both.join(labels.withColumnRenamed("v", "src"), "src", "inner")
@@ -61,7 +58,7 @@ def connected_components(rows: DataFrame, max_iterations: int = 200) -> DataFram
         )
         seen = Observation()
         updated = updated.observe(seen, F.count(F.when(F.col("_changed"), 1)).alias("changed"))
-        labels = updated.select("v", "label").checkpoint(eager=True)
+        labels = materialize(updated.select("v", "label"))
         if seen.get["changed"] == 0:
             break
     return labels.select(F.col("v").alias("number"), F.col("label").alias("component"))
@@ -74,36 +71,41 @@ def page_rank(
 
     Edge weights are row counts from ``src`` to ``dst`` (self calls excluded).
     Iterates until the largest relative change of any rank is below
-    ``tolerance``; ranks add up to 1.
+    ``tolerance``; ranks add up to 1. The rank mass of vertices without
+    outgoing edges is observed on the pass that writes the ranks, so each
+    iteration is one job.
     """
-    spark = rows.sparkSession
-    checkpoint_root(spark)
-    vertices = graph_vertices(rows).checkpoint(eager=True)
-    n = vertices.count()
     weights = rows.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
     out = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
-    edges = (
-        weights.join(out, "src", "inner")
-        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-        .checkpoint(eager=True)
+    edges = materialize(weights.join(out, "src", "inner").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
+    vertices = materialize(
+        graph_vertices(rows)
+        .join(out.select(F.col("src").alias("v"), F.lit(False).alias("_has_out")), "v", "left")
+        .select("v", F.col("_has_out").isNull().alias("dangling"))
     )
-    dangling = vertices.join(out.withColumnRenamed("src", "v"), "v", "left_anti").checkpoint(eager=True)
-    ranks = vertices.select("v", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
+    n = vertices.count()
+    dangling_mass = vertices.where(F.col("dangling")).count() / n
+    ranks = vertices.select("v", "dangling", F.lit(1.0 / n).alias("rank"))
     base = (1.0 - damping) / n
     for _ in range(max_iterations):
-        dangling_mass = ranks.join(dangling, "v", "left_semi").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         incoming = (
-            edges.join(ranks.withColumnRenamed("v", "src"), "src", "inner")
+            edges.join(ranks.select(F.col("v").alias("src"), "rank"), "src", "inner")
             .groupBy(F.col("dst").alias("v"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )
         new_rank = F.lit(base) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + dangling_mass / n)
-        updated = ranks.join(incoming, "v", "left").select("v", new_rank.alias("rank"), F.col("rank").alias("_old"))
+        updated = ranks.join(incoming, "v", "left").select(
+            "v", "dangling", new_rank.alias("rank"), F.col("rank").alias("_old")
+        )
         seen = Observation()
         updated = updated.observe(
-            seen, F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old")).alias("change")
+            seen,
+            F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old")).alias("change"),
+            F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("dangling_mass"),
         )
-        ranks = updated.select("v", "rank").checkpoint(eager=True)
-        if seen.get["change"] < tolerance:
+        ranks = materialize(updated.select("v", "dangling", "rank"))
+        metrics = seen.get
+        dangling_mass = metrics["dangling_mass"]
+        if metrics["change"] < tolerance:
             break
     return ranks.select(F.col("v").alias("number"), "rank")

@@ -36,8 +36,24 @@ def ingest_devices(raw: DataFrame) -> DataFrame:
     )
 
 
+def spread_for_row_work(df: DataFrame) -> DataFrame:
+    """Spread a batch input read in fewer partitions than the cluster has cores.
+
+    The balance fold is per-row work that runs outside generated code; an input
+    of a few large row groups would leave most cores idle. Inputs that already
+    have at least one partition per core (any large table) are left alone.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def ingest_data_charges(raw: DataFrame) -> DataFrame:
     """The 22 charging columns, six account totals unpacked from ``balances_info`` and the day key."""
+    raw = spread_for_row_work(raw)
     scanned = raw.select(
         *_as_text(raw, DATA_CHARGE_COLUMNS),
         balance_scan(F.col("balances_info")).alias("_scan"),

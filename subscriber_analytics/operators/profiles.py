@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import version_time
 from ..sources.tables import DEVICE_COLUMNS, SUBSCRIBER_COLUMNS
-from ..sources.warehouse import check_identifier, checkpoint_root, replace_partitions
+from ..sources.warehouse import check_identifier, checkpoint_root, materialize, replace_partitions
 
 PROFILE_OUTPUT = SUBSCRIBER_COLUMNS + ["version_time"]
 
@@ -126,7 +126,7 @@ def upsert_profiles(batch: DataFrame, table: str, buckets: int = PROFILE_BUCKETS
     merged = _best_profile(current.unionByName(incoming), ["msisdn"]).withColumn(
         "bucket", profile_bucket(F.col("msisdn"), buckets)
     )
-    replace_partitions(merged.checkpoint(eager=True), table)
+    replace_partitions(materialize(merged), table)
 
 
 def read_profile_table(spark, table: str) -> DataFrame:

@@ -235,6 +235,12 @@ def activity_months(
     )
 
 
+def _join_on_province(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Inner join on ``province`` where a NULL province matches itself (it is a group of its own)."""
+    r = right.withColumnRenamed("province", "_p")
+    return left.join(r, left["province"].eqNullSafe(r["_p"]), "inner").drop("_p")
+
+
 def province_activity_report(dim: DataFrame, active: DataFrame) -> DataFrame:
     """Share of each province's subscribers active per month."""
     base = dim.groupBy("province").agg(F.count(F.lit(1)).alias("base"))
@@ -243,7 +249,7 @@ def province_activity_report(dim: DataFrame, active: DataFrame) -> DataFrame:
         .groupBy("province", "month")
         .agg(F.count(F.lit(1)).alias("active"))
     )
-    return counts.join(base, "province", "inner").select(
+    return _join_on_province(counts, base).select(
         "province", "month", "active", "base", (F.col("active") / F.col("base")).alias("active_share")
     )
 
@@ -404,7 +410,7 @@ def device_mix_report(dim: DataFrame, latest_devices: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("subscribers"))
     )
     totals = counts.groupBy("province").agg(F.sum("subscribers").alias("_total"))
-    return counts.join(totals, "province", "inner").select(
+    return _join_on_province(counts, totals).select(
         "province", "brand", "subscribers", (F.col("subscribers") / F.col("_total")).alias("share")
     )
 

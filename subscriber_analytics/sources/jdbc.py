@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .warehouse import check_identifier, checkpoint_root
+from .warehouse import check_identifier, materialize
 
 DEFAULT_BATCH_SIZE = 500
 
@@ -30,8 +30,7 @@ def publish_jdbc(
     connections.
     """
     check_identifier(table)
-    checkpoint_root(df.sparkSession)
-    ready = df.checkpoint(eager=True)
+    ready = materialize(df)
     if num_partitions is not None:
         ready = ready.coalesce(num_partitions)
     (

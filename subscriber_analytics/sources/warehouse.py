@@ -101,3 +101,17 @@ def replace_partitions(df: DataFrame, table: str) -> None:
         .write.option("partitionOverwriteMode", "dynamic")
         .insertInto(table, overwrite=True)
     )
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and return it with its lineage cut.
+
+    The rows are cached while the checkpoint is written, so they are computed
+    once rather than once for the action and again for the checkpoint files.
+    """
+    checkpoint_root(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
