@@ -5,10 +5,10 @@ checkpoint folder and writes so that a restart neither loses nor repeats rows:
 
 * stateless ingest and de-duplication write through the file sink, whose
   commit log makes each micro-batch visible exactly once;
-* running aggregates emit their changed rows per micro-batch with
-  ``foreachBatch`` into a folder partitioned by batch id, overwriting that one
-  partition, so a replayed batch replaces its own earlier attempt; the current
-  value of a key is its row from the latest batch;
+* running aggregates write per micro-batch with ``foreachBatch`` into a folder
+  partitioned by batch id, overwriting that one partition, so a replayed batch
+  replaces its own earlier attempt; a key's current value is its row from the
+  latest batch (changed totals) or the sum of its rows (increments);
 * alerts keep per-key state with ``applyInPandasWithState`` and go through the
   file sink.
 """
@@ -35,8 +35,8 @@ from ..sources.tables import SCHEMAS
 from ..sources.warehouse import new_work_dir
 
 BATCH = "batch_id"
-# Event-time slack for signalling: late events arrive up to about two and a half days behind.
-SIGNALLING_DELAY = "3 days"
+# How long an event id is remembered after it arrives; re-delivered copies follow within minutes.
+COPY_DELAY = "1 hour"
 WINDOW = "15 minutes"
 
 
@@ -106,49 +106,71 @@ def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
 # --- signalling ----------------------------------------------------------------------------------
 
 
-def signalling_dedupe(
-    stream: DataFrame, sink: str, checkpoint: str, delay: str = SIGNALLING_DELAY, available_now: bool = True
-) -> StreamingQuery:
-    """Write each signalling event once; re-delivered copies are dropped.
+def deduplicated_events(stream: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
+    """Signalling events with re-delivered copies dropped.
 
-    De-duplication state is bounded by event time: an id is remembered until
-    the watermark (latest event time minus ``delay``) passes it.
+    An event id is remembered for ``delay`` after it arrives; copies follow
+    their original within minutes, so state stays bounded while no event is
+    ever dropped for arriving late (event-time watermarks would drop events
+    that arrive after later ones by more than the delay).
     """
-    events = (
-        stream.drop("_file", "_row").withWatermark("ts", delay).dropDuplicatesWithinWatermark(["event_id"])
+    return (
+        stream.drop("_file", "_row")
+        .withColumn("_seen_at", F.current_timestamp())
+        .withWatermark("_seen_at", delay)
+        .dropDuplicatesWithinWatermark(["event_id"])
+        .drop("_seen_at")
     )
-    writer = events.writeStream.format("parquet").outputMode("append")
+
+
+def signalling_dedupe(
+    stream: DataFrame, sink: str, checkpoint: str, delay: str = COPY_DELAY, available_now: bool = True
+) -> StreamingQuery:
+    """Write each signalling event once to ``sink``."""
+    writer = deduplicated_events(stream, delay).writeStream.format("parquet").outputMode("append")
     return _start(writer, checkpoint, available_now).start(sink)
 
 
 def cell_load(
-    stream: DataFrame, updates: str, checkpoint: str, delay: str = SIGNALLING_DELAY, available_now: bool = True
+    stream: DataFrame, increments: str, checkpoint: str, delay: str = COPY_DELAY, available_now: bool = True
 ) -> StreamingQuery:
     """Distinct events per cell in 15-minute event-time windows, updated as events arrive.
 
-    Each window keeps the set of its event ids, so a re-delivered copy is not
-    counted twice; windows leave the state once the watermark passes them.
+    Each micro-batch of de-duplicated events adds its counts per (window, cell)
+    to an increments folder under its batch id; a window's load is the sum of
+    its increments, so late events land in their own window whenever they come
+    and no per-window state is kept.
     """
-    counts = (
-        stream.withWatermark("ts", delay)
-        .select(
-            F.window("ts", WINDOW).alias("w"),
+    counts_of = _window_counts
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _batch_writer(increments)(counts_of(batch), batch_id)
+
+    writer = deduplicated_events(stream, delay).writeStream.outputMode("append").foreachBatch(write)
+    return _start(writer, checkpoint, available_now).start()
+
+
+def _window_counts(events: DataFrame) -> DataFrame:
+    return (
+        events.select(
+            F.window("ts", WINDOW).start.alias("window_start"),
             pad_code(F.col("lac")).alias("lac5"),
             pad_code(F.col("cell")).alias("cell5"),
-            "event_id",
         )
-        .groupBy("w", "lac5", "cell5")
-        .agg(F.size(F.collect_set("event_id")).cast("long").alias("events"))
-        .select(F.col("w.start").alias("window_start"), "lac5", "cell5", "events")
+        .groupBy("window_start", "lac5", "cell5")
+        .agg(F.count(F.lit(1)).alias("events"))
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(updates))
-    return _start(writer, checkpoint, available_now).start()
 
 
-def current_cell_load(spark: SparkSession, updates: str, cells: DataFrame) -> DataFrame:
-    current = latest_by_key(spark, updates, ["window_start", "lac5", "cell5"])
+def current_cell_load(spark: SparkSession, increments: str, cells: DataFrame) -> DataFrame:
+    """Events per (window, cell) so far, with the cell's province (NULL for unknown cells)."""
+    totals = (
+        spark.read.parquet(increments)
+        .groupBy("window_start", "lac5", "cell5")
+        .agg(F.sum("events").cast("long").alias("events"))
+    )
     ref = broadcast_if_small(cells.select(F.col("lac").alias("lac5"), F.col("cell").alias("cell5"), "province"))
-    return current.join(ref, ["lac5", "cell5"], "left").select("window_start", "lac5", "cell5", "province", "events")
+    return totals.join(ref, ["lac5", "cell5"], "left").select("window_start", "lac5", "cell5", "province", "events")
 
 
 # --- usage ---------------------------------------------------------------------------------------
@@ -324,11 +346,11 @@ def streaming_signalling_dedupe(spark: SparkSession, source_dir: str) -> DataFra
 
 def streaming_cell_load(spark: SparkSession, source_dir: str) -> DataFrame:
     work = new_work_dir(spark, "cell_load_stream")
-    q = cell_load(read_stream(spark, _table(source_dir, "signalling"), "signalling"), f"{work}/updates",
+    q = cell_load(read_stream(spark, _table(source_dir, "signalling"), "signalling"), f"{work}/increments",
                   f"{work}/checkpoint")
     q.awaitTermination()
     cells = spark.read.schema(SCHEMAS["cells"]).parquet(_table(source_dir, "cells"))
-    return current_cell_load(spark, f"{work}/updates", cells)
+    return current_cell_load(spark, f"{work}/increments", cells)
 
 
 def streaming_monthly_usage(spark: SparkSession, source_dir: str) -> DataFrame:
