@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.balances import balance_scan
 from ..functions.dates import activity_month, day_key_from_begin_date
+from .ingest import spread_for_row_work
 
 
 def duplicate_record_audit(tables: dict[str, DataFrame]) -> DataFrame:
@@ -41,7 +42,8 @@ def balance_parse_audit(raw_data_charges: DataFrame) -> DataFrame:
     """Per month of the ingest day key: records, empty balances, stopped scans and entries lost after a stop."""
     b = F.col("balances_info")
     return (
-        raw_data_charges.select(
+        spread_for_row_work(raw_data_charges)
+        .select(
             activity_month(day_key_from_begin_date(F.col("begin_date"))).alias("month"),
             (b.isNull() | (b == "")).alias("empty"),
             balance_scan(b).alias("_scan"),

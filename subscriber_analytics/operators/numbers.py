@@ -98,11 +98,13 @@ def heavy_hitter_numbers(calls: DataFrame, min_share: float = 0.01) -> DataFrame
     return counts.where(share >= min_share).select("number", share.alias("share_estimate"))
 
 
-def approx_distinct_contacts(calls: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct numbers each canonical caller called or texted (HyperLogLog++).
+def approx_distinct_contacts(calls: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct numbers each canonical caller called or texted.
 
-    Sketches merge map-side, so a bulk sender costs one sketch per task rather
-    than a shuffle of all its distinct contacts.
+    DataSketches HLL sketches keep an exact list for small counts and switch to
+    registers only for large ones, so the many light callers cost a few bytes
+    each, and a bulk sender's sketch merges map-side instead of shuffling all of
+    its contacts.
     """
     rows = calls.where(F.col("call_type").isin(CALL_OUT, SMS_OUT)).select(
         canonical_number(F.col("a_subs")).alias("number"), canonical_number(F.col("b_subs")).alias("contact")
@@ -110,5 +112,5 @@ def approx_distinct_contacts(calls: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (
         rows.where(F.col("number").isNotNull() & F.col("contact").isNotNull())
         .groupBy("number")
-        .agg(F.approx_count_distinct("contact", rsd).cast("double").alias("contacts_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("contact", lg_config_k)).cast("double").alias("contacts_estimate"))
     )

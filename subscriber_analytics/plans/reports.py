@@ -317,17 +317,24 @@ def top_spenders_by_province(months: DataFrame, dim: DataFrame, n: int = 10) ->
 
 
 def spend_band_transitions(months: DataFrame) -> DataFrame:
-    """Counts of subscribers moving from one band to another between consecutive calendar months."""
+    """Counts of subscribers moving from one band to another between consecutive calendar months.
+
+    One windowed pass per subscriber (at most one row per month, so groups are
+    small) pairs each month with the subscriber's previous one; a pair counts
+    only when the two months are consecutive.
+    """
     real = months.where(F.substring(F.col("month"), 5, 2).isin([f"{m:02d}" for m in range(1, 13)])).select(
         "msisdn", "month", "band"
     )
-    before = real.select("msisdn", "month", F.col("band").alias("from_band"),
-                         month_after(F.col("month")).alias("next_month"))
-    after = real.select("msisdn", F.col("month").alias("next_month"), F.col("band").alias("to_band"))
-    return (
-        before.join(after, ["msisdn", "next_month"], "inner")
-        .groupBy("month", "from_band", "to_band")
-        .agg(F.count(F.lit(1)).alias("subscribers"))
+    w = Window.partitionBy("msisdn").orderBy("month")
+    pairs = real.select(
+        F.lag("month").over(w).alias("from_month"),
+        F.lag("band").over(w).alias("from_band"),
+        "month",
+        F.col("band").alias("to_band"),
+    ).where(month_after(F.col("from_month")) == F.col("month"))
+    return pairs.groupBy(F.col("from_month").alias("month"), "from_band", "to_band").agg(
+        F.count(F.lit(1)).alias("subscribers")
     )
 
 
