@@ -48,44 +48,59 @@ def locate_events(signalling: DataFrame, cells: DataFrame, max_broadcast_rows: i
     )
 
 
-def _trace_order():
-    return Window.partitionBy("imsi").orderBy("ts", "event_id")
-
-
 def located_trace(located: DataFrame) -> DataFrame:
     """Events with coordinates, each event id once."""
     return located.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).dropDuplicates(["event_id"])
 
 
-def movement_hops(located: DataFrame) -> DataFrame:
+def movement_hops(located: DataFrame, bucket: str = "hour") -> DataFrame:
     """Distance and speed from each event to the one before it in its subscriber's trace.
 
-    Copies of one event are adjacent in the trace order, so they are removed by
-    the same windowed pass that finds the previous event: one shuffle by imsi.
+    The trace is cut into time buckets (``bucket`` is a ``date_trunc`` unit), so
+    a subscriber with a very long trace is spread over many tasks: hops inside a
+    bucket come from a window over (imsi, bucket); the hop into the first event
+    of a bucket comes from the last event of the subscriber's previous non-empty
+    bucket, found on a small table of bucket boundaries. Copies of one event sort
+    next to each other and are dropped in the same windowed pass.
     """
-    w = _trace_order()
     ev = located.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
-        "event_id", "imsi", "ts", "lat", "lon"
+        "event_id", "imsi", "ts", "lat", "lon", F.date_trunc(bucket, F.col("ts")).alias("_bucket")
     )
+    w = Window.partitionBy("imsi", "_bucket").orderBy("ts", "event_id")
     ev = ev.withColumn("_prev_id", F.lag("event_id").over(w)).where(
         F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("event_id"))
     )
-    hops = ev.select(
+    point = F.struct("ts", "event_id", "lat", "lon")
+    inside = ev.select(
         "event_id",
         "imsi",
         "ts",
         "lat",
         "lon",
-        F.lag("event_id").over(w).alias("prev_event_id"),
-        F.lag("ts").over(w).alias("prev_ts"),
-        F.lag("lat").over(w).alias("prev_lat"),
-        F.lag("lon").over(w).alias("prev_lon"),
-    ).where(F.col("prev_event_id").isNotNull())
-    elapsed = F.unix_micros(F.col("ts")) / 1e6 - F.unix_micros(F.col("prev_ts")) / 1e6
-    dist = haversine_km(F.col("prev_lat"), F.col("prev_lon"), F.col("lat"), F.col("lon"))
+        F.lag(point).over(w).alias("prev"),
+    ).where(F.col("prev").isNotNull())
+    bounds = ev.groupBy("imsi", "_bucket").agg(F.min(point).alias("first"), F.max(point).alias("last"))
+    wb = Window.partitionBy("imsi").orderBy("_bucket")
+    across = bounds.select(
+        F.col("first.event_id").alias("event_id"),
+        "imsi",
+        F.col("first.ts").alias("ts"),
+        F.col("first.lat").alias("lat"),
+        F.col("first.lon").alias("lon"),
+        F.lag("last").over(wb).alias("prev"),
+    ).where(F.col("prev").isNotNull())
+    hops = inside.unionByName(across)
+    elapsed = (F.unix_micros(F.col("ts")) - F.unix_micros(F.col("prev.ts"))) / 1e6
+    dist = haversine_km(F.col("prev.lat"), F.col("prev.lon"), F.col("lat"), F.col("lon"))
     speed = F.when(F.col("elapsed_s") != 0, F.col("_dist") / (F.col("elapsed_s") / 3600.0))
     return (
-        hops.select("event_id", "imsi", "prev_event_id", elapsed.alias("elapsed_s"), dist.alias("_dist"))
+        hops.select(
+            "event_id",
+            "imsi",
+            F.col("prev.event_id").alias("prev_event_id"),
+            elapsed.alias("elapsed_s"),
+            dist.alias("_dist"),
+        )
         .select(
             "event_id",
             "imsi",
@@ -125,13 +140,14 @@ def _trace_cleaner(jump_km: float, fast_km: float, fast_kmh: float, radius_km: f
         a = np.sin(dlat / 2) ** 2 + np.cos(lat1 * r) * np.cos(lat2 * r) * np.sin(dlon / 2) ** 2
         return float(radius_km * 2 * np.arctan2(np.sqrt(a), np.sqrt(1 - a)))
 
-    def jumps(lat1: float, lon1: float, t1: float, lat2: float, lon2: float, t2: float) -> bool:
+    def jumps(lat1: float, lon1: float, t1: int, lat2: float, lon2: float, t2: int) -> bool:
+        """Whether the move between two points is implausible; times are epoch microseconds."""
         d = distance(lat1, lon1, lat2, lon2)
         if d > jump_km:
             return True
         if d <= fast_km:
             return False
-        hours = (t2 - t1) / 3600.0
+        hours = (t2 - t1) / 3.6e9
         return (np.inf if hours == 0 else d / hours) > fast_kmh
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,7 +169,7 @@ def _trace_cleaner(jump_km: float, fast_km: float, fast_kmh: float, radius_km: f
             tmsi = pdf["tmsi"].to_numpy(dtype=object)
             lat = pdf["lat"].to_numpy(dtype=float)
             lon = pdf["lon"].to_numpy(dtype=float)
-            t = pdf["_us"].to_numpy(dtype="int64") / 1e6
+            t = pdf["_us"].to_numpy(dtype="int64")
             checked = pdf["is_checked"].to_numpy(dtype=bool)
             keep = np.zeros(len(pdf), dtype=bool)
             hop_km = np.full(len(pdf), np.nan)
@@ -178,7 +194,7 @@ def _trace_cleaner(jump_km: float, fast_km: float, fast_kmh: float, radius_km: f
                 if k:
                     if last is not None:
                         hop_km[i] = distance(last[0], last[1], lat[i], lon[i])
-                        hop_s[i] = t[i] - last[2]
+                        hop_s[i] = (t[i] - last[2]) / 1e6
                     last = (lat[i], lon[i], t[i])
                 keep[i] = k
                 prev = (tmsi[i], lat[i], lon[i], t[i])

@@ -82,11 +82,25 @@ def test_hops_match_pandas(spark, data_root):
     source = os.path.join(data_root, "sf0.01")
     pdf = jobs.locate_events(spark, source).toPandas()
     pdf = pdf[pdf.lat.notna()].drop_duplicates("event_id").sort_values(["imsi", "ts", "event_id"])
-    pdf["prev_id"] = pdf.groupby("imsi").event_id.shift()
-    assert pdf.prev_id.notna().sum() == jobs.movement_hops(spark, source).count()
+    prev = pdf.groupby("imsi")[["event_id", "ts", "lat", "lon"]].shift()
+    pdf = pdf.assign(prev_id=prev.event_id, prev_ts=prev.ts, prev_lat=prev.lat, prev_lon=prev.lon)
+    pdf = pdf[pdf.prev_id.notna()]
     got = {r.event_id: r for r in jobs.movement_hops(spark, source).collect()}
-    for row in pdf[pdf.prev_id.notna()].head(300).itertuples():
-        assert got[row.event_id].prev_event_id == int(row.prev_id)
+    assert len(got) == len(pdf)
+    r = math.pi / 180
+    for row in pdf.itertuples():
+        hop = got[row.event_id]
+        assert hop.prev_event_id == int(row.prev_id)
+        elapsed = (row.ts - row.prev_ts).total_seconds()
+        assert abs(hop.elapsed_s - elapsed) < 1e-6
+        a = math.sin((row.lat - row.prev_lat) * r / 2) ** 2 + math.cos(row.prev_lat * r) * math.cos(
+            row.lat * r) * math.sin((row.lon - row.prev_lon) * r / 2) ** 2
+        km = 6371 * 2 * math.atan2(math.sqrt(a), math.sqrt(1 - a))
+        assert abs(hop.distance_km - math.floor(km * 100 + 0.5) / 100) <= 0.01 + 1e-9
+        if elapsed == 0:
+            assert hop.speed_kmh is None
+        else:
+            assert abs(hop.speed_kmh - math.floor(km / (elapsed / 3600) * 100 + 0.5) / 100) <= 0.01 + 1e-6
 
 
 def test_components_match_union_find(spark):
