@@ -1,9 +1,10 @@
 """The call graph: communities and influence ranks of phone numbers.
 
-Both algorithms iterate DataFrame joins and aggregates. Every iteration is
-written to the session's checkpoint folder, which cuts the lineage (plans stay
-small, and a lost executor recomputes at most one iteration); convergence
-figures are gathered by an ``Observation`` on that same pass.
+Both algorithms iterate DataFrame joins and aggregates. Each iteration is
+cached, and every few iterations written to the session's checkpoint folder,
+which cuts the lineage (plans stay small, and a lost executor recomputes only
+the iterations since the last checkpoint); convergence figures are gathered
+by an ``Observation`` on the pass that computes the iteration.
 """
 
 from __future__ import annotations
@@ -15,6 +16,31 @@ from ..functions.numbers import canonical_number
 from ..sources.warehouse import materialize
 from .usage import CALL_OUT, SMS_OUT
 
+# Iterations between checkpoints; in between, iterations are cached and a lost
+# executor recomputes at most this many from the last checkpoint.
+CHECKPOINT_EVERY = 4
+
+
+class _Iterations:
+    """Holds the current iteration's rows: cached each step, checkpointed every few steps."""
+
+    def __init__(self, first: DataFrame):
+        self.current = materialize(first)
+        self.steps = 0
+
+    def advance(self, nxt: DataFrame) -> DataFrame:
+        """Compute ``nxt`` (one job, which also fills its observations) and make it current."""
+        self.steps += 1
+        previous = self.current
+        if self.steps % CHECKPOINT_EVERY == 0:
+            self.current = materialize(nxt)
+        else:
+            nxt.persist()
+            nxt.count()
+            self.current = nxt
+        previous.unpersist()
+        return self.current
+
 
 def call_graph_rows(calls: DataFrame) -> DataFrame:
     """(src, dst) canonical numbers of every outgoing call or SMS with both numbers known."""
@@ -44,7 +70,8 @@ def connected_components(rows: DataFrame, max_iterations: int = 200) -> DataFram
             edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
         )
     )
-    labels = materialize(graph_vertices(rows).select("v", F.col("v").alias("label")))
+    steps = _Iterations(graph_vertices(rows).select("v", F.col("v").alias("label")))
+    labels = steps.current
     for _ in range(max_iterations):
         offers = (
             both.join(labels.withColumnRenamed("v", "src"), "src", "inner")
@@ -58,7 +85,7 @@ def connected_components(rows: DataFrame, max_iterations: int = 200) -> DataFram
         )
         seen = Observation()
         updated = updated.observe(seen, F.count(F.when(F.col("_changed"), 1)).alias("changed"))
-        labels = materialize(updated.select("v", "label"))
+        labels = steps.advance(updated.select("v", "label"))
         if seen.get["changed"] == 0:
             break
     return labels.select(F.col("v").alias("number"), F.col("label").alias("component"))
@@ -85,7 +112,8 @@ def page_rank(
     )
     n = vertices.count()
     dangling_mass = vertices.where(F.col("dangling")).count() / n
-    ranks = vertices.select("v", "dangling", F.lit(1.0 / n).alias("rank"))
+    steps = _Iterations(vertices.select("v", "dangling", F.lit(1.0 / n).alias("rank")))
+    ranks = steps.current
     base = (1.0 - damping) / n
     for _ in range(max_iterations):
         incoming = (
@@ -103,7 +131,7 @@ def page_rank(
             F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("_old")).alias("change"),
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("dangling_mass"),
         )
-        ranks = materialize(updated.select("v", "dangling", "rank"))
+        ranks = steps.advance(updated.select("v", "dangling", "rank"))
         metrics = seen.get
         dangling_mass = metrics["dangling_mass"]
         if metrics["change"] < tolerance:
