@@ -14,6 +14,7 @@ from ..functions.balances import BALANCE_COLUMNS, balance_scan
 from ..functions.dates import day_key_from_begin_date, day_key_from_update_time
 from ..functions.text import is_digits, strip_control
 from ..sources.tables import DATA_CHARGE_COLUMNS, DEVICE_COLUMNS, SUBSCRIBER_COLUMNS
+from ..sources.warehouse import replace_partitions
 
 
 def _as_text(df: DataFrame, columns: list[str]) -> list:
@@ -86,3 +87,12 @@ def data_charge_reasons(raw: DataFrame) -> DataFrame:
         F.when(bad_number, F.lit("bad_number")),
     )
     return raw.withColumn("reasons", F.array_sort(F.array_compact(codes)))
+
+
+def reload_data_charge_days(rows: DataFrame, table: str) -> None:
+    """Replace the day partitions of the warehouse ``table`` that ingested ``rows`` touch; other days stay.
+
+    Safe to re-run, including after a run that stopped half way: whole day
+    partitions are swapped at commit.
+    """
+    replace_partitions(rows, table)

@@ -48,11 +48,6 @@ def locate_events(signalling: DataFrame, cells: DataFrame, max_broadcast_rows: i
     )
 
 
-def located_trace(located: DataFrame) -> DataFrame:
-    """Events with coordinates, each event id once."""
-    return located.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).dropDuplicates(["event_id"])
-
-
 def movement_hops(located: DataFrame, bucket: str = "hour") -> DataFrame:
     """Distance and speed from each event to the one before it in its subscriber's trace.
 

@@ -479,7 +479,3 @@ def spend_band_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 def subscriber_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.subscriber_segmentation(subscriber_month_summary(spark, source_dir))
 
-
-def reload_data_charge_days(rows: DataFrame, table: str) -> None:
-    """Replace the day partitions of ``table`` that the ingested ``rows`` touch; other days stay."""
-    warehouse.replace_partitions(rows, table)

@@ -12,7 +12,7 @@ from subscriber_analytics.plans import jobs
 WRITING = {
     "charge_segment_report", "publish_report_table", "backup_table", "ingest_subscribers", "ingest_devices",
     "ingest_data_charges", "quarantine_raw_data_charges", "call_graph_components", "call_graph_rank",
-    "churn_prediction", "subscriber_segmentation", "reload_data_charge_days", "conform_columns",
+    "churn_prediction", "subscriber_segmentation", "conform_columns",
 }
 PYTHON_ALLOWED = {"clean_location_traces", "subscriber_mobility_daily"}
 PLANNED = sorted(
