@@ -76,6 +76,19 @@ def _in_target_order(df: DataFrame, target_columns: list[str]) -> DataFrame:
     return df.select(*[f"`{by_lower[c.lower()]}`" for c in target_columns])
 
 
+def _spread_partitions(df: DataFrame, table_columns: list[str]) -> DataFrame:
+    """Cluster a small input by the partition column over all cores before a partitioned write.
+
+    An input read as a few large splits would otherwise have one task write a
+    file into every day folder in turn. Inputs with at least one partition per
+    core (any large load) are written as they are, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, table_columns[-1])
+
+
 def append_partitioned(df: DataFrame, table: str) -> None:
     """Append rows to a partitioned warehouse table, columns matched by name.
 
@@ -84,7 +97,7 @@ def append_partitioned(df: DataFrame, table: str) -> None:
     """
     spark = df.sparkSession
     target = spark.table(check_identifier(table)).columns
-    _in_target_order(df, target).write.mode("append").insertInto(table)
+    _spread_partitions(_in_target_order(df, target), target).write.mode("append").insertInto(table)
 
 
 def replace_partitions(df: DataFrame, table: str) -> None:
@@ -97,7 +110,7 @@ def replace_partitions(df: DataFrame, table: str) -> None:
     spark = df.sparkSession
     target = spark.table(check_identifier(table)).columns
     (
-        _in_target_order(df, target)
+        _spread_partitions(_in_target_order(df, target), target)
         .write.option("partitionOverwriteMode", "dynamic")
         .insertInto(table, overwrite=True)
     )
