@@ -15,8 +15,8 @@ def top_n_per_group(
     group_cols: Sequence[str],
     order: Sequence[Column],
     n: int,
+    salt_of: Column,
     rank_name: str = "rank",
-    salt_of: Column | None = None,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
 ) -> DataFrame:
     """Rows ranked 1..n within each group by ``order`` (ranks are unique when ``order`` is total).
@@ -25,10 +25,11 @@ def top_n_per_group(
     ``salt_of`` and the top ``n`` of every sub-group is kept; the global top
     ``n`` of a group is always among those candidates. The second ranking then
     sorts at most ``n * salt_buckets`` rows per group, so a group holding a
-    large share of the rows is spread over many tasks.
+    large share of the rows is spread over many tasks. ``salt_of`` must be a
+    column of the rows (not a generated id) so that a retried task salts the
+    same way.
     """
-    salt_src = salt_of if salt_of is not None else F.monotonically_increasing_id()
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(salt_src), F.lit(salt_buckets)))
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(salt_of), F.lit(salt_buckets)))
     w1 = Window.partitionBy(*group_cols, "_salt").orderBy(*order)
     candidates = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= n).drop("_r", "_salt")
     w2 = Window.partitionBy(*group_cols).orderBy(*order)
