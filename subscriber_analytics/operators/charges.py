@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.bands import spend_band
 from ..functions.dates import activity_month, bill_month, month_of_year
-from ..functions.numbers import parse_amount
+from ..functions.numeric_text import parse_amount
 
 CALL_ATTEMPT = "OutgoingCallAttempt"
 SMS_ORIGINATING = "Cap3OriginatingSms"

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ..functions.numbers import canonical_number
+from ..functions.numeric_text import canonical_number
 from ..sources.warehouse import materialize
 from .usage import CALL_OUT, SMS_OUT
 

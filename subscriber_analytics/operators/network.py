@@ -123,10 +123,30 @@ _CLEAN_SCHEMA = StructType(
     ]
 )
 
+# Rows of the first, chunk-parallel pass: decided events, events left for the second pass, and
+# one summary per chunk with the walk's state at its end.
+_CHUNK_SCHEMA = StructType(
+    _CLEAN_SCHEMA.fields
+    + [
+        StructField("_us", LongType()),
+        StructField("_chunk", TimestampType()),
+        StructField("_kind", StringType()),
+        StructField("_synced", BooleanType()),
+        StructField("_p_tmsi", StringType()),
+        StructField("_p_lat", DoubleType()),
+        StructField("_p_lon", DoubleType()),
+        StructField("_p_us", LongType()),
+        StructField("_l_lat", DoubleType()),
+        StructField("_l_lon", DoubleType()),
+        StructField("_l_us", LongType()),
+    ]
+)
+KEPT, PENDING, SUMMARY = "kept", "pending", "summary"
+
 
-def _trace_cleaner(jump_km: float, fast_km: float, fast_kmh: float, radius_km: float, columns: list[str]):
-    """Build the per-partition walker; it only closes over numbers and names so that
-    Python workers can run it without importing this package."""
+def _trace_walkers(jump_km: float, fast_km: float, fast_kmh: float, radius_km: float, dtypes: dict[str, str]):
+    """Build the two per-partition walkers; they close over numbers and names only, so
+    Python workers can run them without importing this package."""
 
     def distance(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
         r = np.pi / 180.0
@@ -135,79 +155,137 @@ def _trace_cleaner(jump_km: float, fast_km: float, fast_kmh: float, radius_km: f
         a = np.sin(dlat / 2) ** 2 + np.cos(lat1 * r) * np.cos(lat2 * r) * np.sin(dlon / 2) ** 2
         return float(radius_km * 2 * np.arctan2(np.sqrt(a), np.sqrt(1 - a)))
 
-    def jumps(lat1: float, lon1: float, t1: int, lat2: float, lon2: float, t2: int) -> bool:
-        """Whether the move between two points is implausible; times are epoch microseconds."""
-        d = distance(lat1, lon1, lat2, lon2)
+    names = list(dtypes)
+
+    def jumps(a: tuple, b: tuple) -> bool:
+        """Whether moving from point a to point b (lat, lon, epoch microseconds) is implausible."""
+        d = distance(a[0], a[1], b[0], b[1])
         if d > jump_km:
             return True
         if d <= fast_km:
             return False
-        hours = (t2 - t1) / 3.6e9
+        hours = (b[2] - a[2]) / 3.6e9
         return (np.inf if hours == 0 else d / hours) > fast_kmh
 
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Walk traces sorted by (imsi, ts, event_id), carrying state across Arrow batches.
-
-        Memory is one batch plus the last kept and previous event of the current
-        subscriber, however long its trace is. Copies of an event (same event id)
-        sort next to each other and are passed over.
+    def decide(checked: bool, tmsi, point: tuple, prev, last) -> bool:
+        """The keep rule for one event given the previous event (tmsi, point) and the last kept point."""
+        if not checked:
+            return True
+        if prev is None or prev[0] != tmsi:
+            return False
+        if last is None:
+            return True
+        return not (jumps(last, point) or jumps(prev[1], point))
+
+    def event_row(r: dict, kind: str, hop=(None, None)) -> dict:
+        out = {k: r[k] for k in ("event_id", "imsi", "ts", "message", "tmsi", "province", "lat", "lon",
+                                 "is_checked", "_us", "_chunk")}
+        out.update(hop_km=hop[0], hop_s=hop[1], _kind=kind)
+        return out
+
+    def frame(rows: list[dict]) -> pd.DataFrame:
+        pdf = pd.DataFrame(rows, columns=names)
+        for c, kind in dtypes.items():
+            if kind == "long":
+                pdf[c] = pd.array(pdf[c], dtype="Int64")
+            elif kind == "double":
+                pdf[c] = pd.to_numeric(pdf[c], errors="coerce").astype("float64")
+            elif kind == "boolean":
+                pdf[c] = pd.array(pdf[c], dtype="boolean")
+            elif kind == "timestamp":
+                pdf[c] = pd.to_datetime(pdf[c])
+            else:
+                pdf[c] = pdf[c].astype(object)
+        return pdf
+
+    def first_pass(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Walk each (imsi, chunk) from its first unchecked event on.
+
+        An unchecked event is always kept, so from there the walk no longer
+        depends on earlier chunks; events up to it are handed to the second pass.
         """
-        cur = None
-        prev_id = None
-        prev = None  # (tmsi, lat, lon, t) of the previous event, kept or not
-        last = None  # (lat, lon, t) of the last kept event
+        key = None
+        state = {}
+
+        def summary() -> dict:
+            prev, last = state["prev"], state["last"]
+            return {
+                "imsi": key[0], "_chunk": key[1], "_kind": SUMMARY, "_synced": state["synced"],
+                "_p_tmsi": prev[0] if prev else None, "_p_lat": prev[1][0] if prev else None,
+                "_p_lon": prev[1][1] if prev else None, "_p_us": prev[1][2] if prev else None,
+                "_l_lat": last[0] if last else None, "_l_lon": last[1] if last else None,
+                "_l_us": last[2] if last else None,
+            }
+
         for pdf in batches:
-            if pdf.empty:
-                continue
-            ids = pdf["event_id"].to_numpy()
-            imsi = pdf["imsi"].to_numpy(dtype=object)
-            tmsi = pdf["tmsi"].to_numpy(dtype=object)
-            lat = pdf["lat"].to_numpy(dtype=float)
-            lon = pdf["lon"].to_numpy(dtype=float)
-            t = pdf["_us"].to_numpy(dtype="int64")
-            checked = pdf["is_checked"].to_numpy(dtype=bool)
-            keep = np.zeros(len(pdf), dtype=bool)
-            hop_km = np.full(len(pdf), np.nan)
-            hop_s = np.full(len(pdf), np.nan)
-            for i in range(len(pdf)):
-                if imsi[i] != cur:
-                    cur, prev_id, prev, last = imsi[i], None, None, None
-                elif ids[i] == prev_id:
+            out = []
+            for r in pdf.to_dict("records"):
+                k = (r["imsi"], r["_chunk"])
+                if k != key:
+                    if key is not None:
+                        out.append(summary())
+                    key = k
+                    state = {"synced": False, "prev": None, "last": None, "prev_id": None}
+                if r["event_id"] == state["prev_id"]:
                     continue  # a re-delivered copy sorts right after its original
-                prev_id = ids[i]
-                if not checked[i]:
-                    k = True
-                elif prev is None or prev[0] != tmsi[i]:
-                    k = False
-                elif last is None:
-                    k = True
-                else:
-                    k = not (
-                        jumps(last[0], last[1], last[2], lat[i], lon[i], t[i])
-                        or jumps(prev[1], prev[2], prev[3], lat[i], lon[i], t[i])
-                    )
-                if k:
+                state["prev_id"] = r["event_id"]
+                point = (r["lat"], r["lon"], int(r["_us"]))
+                if not state["synced"]:
+                    out.append(event_row(r, PENDING))
+                    if not r["is_checked"]:
+                        state.update(synced=True, prev=(r["tmsi"], point), last=point)
+                    continue
+                if decide(r["is_checked"], r["tmsi"], point, state["prev"], state["last"]):
+                    last = state["last"]
+                    hop = (distance(last[0], last[1], point[0], point[1]), (point[2] - last[2]) / 1e6)
+                    out.append(event_row(r, KEPT, hop))
+                    state["last"] = point
+                state["prev"] = (r["tmsi"], point)
+            if out:
+                yield frame(out)
+        if key is not None:
+            yield frame([summary()])
+
+    def second_pass(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Walk each subscriber's pending events in order, taking the state at the end of
+        every chunk that had an unchecked event from that chunk's summary."""
+        imsi = None
+        prev = last = None
+        for pdf in batches:
+            out = []
+            for r in pdf.to_dict("records"):
+                if r["imsi"] != imsi:
+                    imsi, prev, last = r["imsi"], None, None
+                if r["_kind"] == SUMMARY:
+                    if r["_synced"]:
+                        prev = (r["_p_tmsi"], (r["_p_lat"], r["_p_lon"], int(r["_p_us"])))
+                        last = (r["_l_lat"], r["_l_lon"], int(r["_l_us"]))
+                    continue
+                point = (r["lat"], r["lon"], int(r["_us"]))
+                if decide(r["is_checked"], r["tmsi"], point, prev, last):
+                    hop = (None, None)
                     if last is not None:
-                        hop_km[i] = distance(last[0], last[1], lat[i], lon[i])
-                        hop_s[i] = (t[i] - last[2]) / 1e6
-                    last = (lat[i], lon[i], t[i])
-                keep[i] = k
-                prev = (tmsi[i], lat[i], lon[i], t[i])
-            out = pdf.loc[keep].copy()
-            out["hop_km"] = hop_km[keep]
-            out["hop_s"] = hop_s[keep]
-            yield out[columns]
+                        hop = (distance(last[0], last[1], point[0], point[1]), (point[2] - last[2]) / 1e6)
+                    out.append(event_row(r, KEPT, hop))
+                    last = point
+                prev = (r["tmsi"], point)
+            if out:
+                yield frame(out)
 
-    return walk
+    return first_pass, second_pass
 
 
-def clean_trace_with_hops(located: DataFrame) -> DataFrame:
+def clean_trace_with_hops(located: DataFrame, chunk: str = "day") -> DataFrame:
     """Kept events of every trace, each with the distance and time from the previous kept event.
 
-    Rows are clustered by imsi and sorted by (imsi, ts, event_id) within each
-    partition; a pandas function then walks the sorted stream once. The
-    decision for an event depends on the last kept one, so a trace is walked
-    in order by one task; memory stays constant however long the trace is.
+    The walk is sequential by nature (each decision depends on the last kept
+    event), but an unchecked event is always kept and so resets that
+    dependency. The trace is cut into (imsi, ``chunk``) pieces walked in
+    parallel from their first unchecked event; only the events up to that
+    point, and pieces with no unchecked event at all, go through a second,
+    per-subscriber pass together with each piece's end state. A subscriber
+    with a very long trace is therefore spread over many tasks, and every
+    walk uses constant memory.
     """
     checked = F.col("message").rlike(CHECKED_MESSAGE) & F.col("tmsi").isNotNull() & (
         F.trim(F.col("tmsi")) != "null"
@@ -216,10 +294,24 @@ def clean_trace_with_hops(located: DataFrame) -> DataFrame:
         *TRACE_COLUMNS,
         F.coalesce(checked, F.lit(False)).alias("is_checked"),
         F.unix_micros(F.col("ts")).alias("_us"),
+        F.date_trunc(chunk, F.col("ts")).alias("_chunk"),
+    )
+    dtypes = {f.name: f.dataType.typeName() for f in _CHUNK_SCHEMA.fields}
+    first_pass, second_pass = _trace_walkers(JUMP_KM, FAST_KM, FAST_KMH, EARTH_RADIUS_KM, dtypes)
+    walked = (
+        trace.repartition("imsi", "_chunk")
+        .sortWithinPartitions("imsi", "_chunk", "ts", "event_id")
+        .mapInPandas(first_pass, _CHUNK_SCHEMA)
+    )
+    kind_order = F.when(F.col("_kind") == PENDING, 0).otherwise(1)
+    finished = (
+        walked.where(F.col("_kind") != KEPT)
+        .repartition("imsi")
+        .sortWithinPartitions("imsi", "_chunk", kind_order, "ts", "event_id")
+        .mapInPandas(second_pass, _CHUNK_SCHEMA)
     )
-    ordered = trace.repartition("imsi").sortWithinPartitions("imsi", "ts", "event_id")
-    walker = _trace_cleaner(JUMP_KM, FAST_KM, FAST_KMH, EARTH_RADIUS_KM, [f.name for f in _CLEAN_SCHEMA.fields])
-    return ordered.mapInPandas(walker, _CLEAN_SCHEMA)
+    columns = [f.name for f in _CLEAN_SCHEMA.fields]
+    return walked.where(F.col("_kind") == KEPT).select(*columns).unionByName(finished.select(*columns))
 
 
 def clean_location_traces(located: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.numbers import canonical_number, digits_only
+from ..functions.numeric_text import canonical_number, digits_only
 from .usage import CALL_OUT, SMS_OUT
 
 

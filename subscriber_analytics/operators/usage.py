@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import activity_month, is_weekend, lenient_day
 from ..functions.hashing import java_string_hash
-from ..functions.numbers import parse_amount
+from ..functions.numeric_text import parse_amount
 from ..sources.tables import scan_warehouse
 
 CALL_OUT = "MOC"

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import audits, charges, cohorts, export, graph, ingest, models, network, numbers, profiles, usage
+from ..operators import audits, charges, cohorts, export, graph, ingest, models, network, phone_numbers, profiles, usage
 from ..sources import jdbc, warehouse
 from ..sources.tables import Tables, scan_source, scan_warehouse, table_path
 from . import reports
@@ -269,26 +269,26 @@ def billing_charge_reconciliation(spark: SparkSession, source_dir: str) -> DataF
 
 
 def consolidate_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return numbers.consolidate_numbers(Tables(spark, source_dir).calls, "a_subs")
+    return phone_numbers.consolidate_numbers(Tables(spark, source_dir).calls, "a_subs")
 
 
 def subscriber_key_unification(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
-    feeds = {name: t[name] for name, _ in numbers.KEY_COLUMNS if name != "data_charges"}
+    feeds = {name: t[name] for name, _ in phone_numbers.KEY_COLUMNS if name != "data_charges"}
     feeds["data_charges"] = t.raw_data_charges
-    return numbers.subscriber_key_unification(feeds)
+    return phone_numbers.subscriber_key_unification(feeds)
 
 
 def top_callers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return numbers.top_callers(Tables(spark, source_dir).calls)
+    return phone_numbers.top_callers(Tables(spark, source_dir).calls)
 
 
 def heavy_hitter_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return numbers.heavy_hitter_numbers(Tables(spark, source_dir).calls)
+    return phone_numbers.heavy_hitter_numbers(Tables(spark, source_dir).calls)
 
 
 def approx_distinct_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return numbers.approx_distinct_contacts(Tables(spark, source_dir).calls)
+    return phone_numbers.approx_distinct_contacts(Tables(spark, source_dir).calls)
 
 
 # --- network -----------------------------------------------------------------------------------

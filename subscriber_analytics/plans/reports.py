@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import activity_month, bill_month, month_after
-from ..functions.numbers import canonical_number, parse_amount
+from ..functions.numeric_text import canonical_number, parse_amount
 from ..functions.text import int_or_null
 from ..operators.charges import (
     DATA_CHARGE_COLUMNS,

@@ -26,7 +26,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from ..functions.dates import activity_month
 from ..functions.geo import pad_code
-from ..functions.numbers import parse_amount
+from ..functions.numeric_text import parse_amount
 from ..operators.ingest import ingest_data_charges
 from ..operators.network import clean_trace_with_hops, locate_events
 from ..operators.usage import CALL_OUT, SMS_OUT

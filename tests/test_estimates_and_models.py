@@ -5,7 +5,7 @@ import os
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from subscriber_analytics.functions.numbers import canonical_number
+from subscriber_analytics.functions.numeric_text import canonical_number
 from subscriber_analytics.operators import models
 from subscriber_analytics.plans import jobs
 from subscriber_analytics.sources.tables import Tables

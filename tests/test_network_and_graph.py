@@ -166,3 +166,42 @@ def test_page_rank_matches_power_iteration(spark, data_root):
     assert abs(sum(got.values()) - 1.0) < 1e-6
     for v, i in idx.items():
         assert math.isclose(got[v], r[i], rel_tol=1e-3)
+
+
+def test_chunked_walk_on_made_up_multi_day_traces(spark):
+    """Made-up traces over several days: some days hold only checked events, with copies and equal times."""
+    import random
+
+    rng = random.Random(5)
+    rows = []
+    eid = 0
+    for sim in range(6):
+        imsi = f"45204{sim:010d}"
+        t = T0
+        for day in range(5):
+            only_checked = (sim + day) % 2 == 0
+            for _ in range(rng.randint(0, 7)):
+                eid += 1
+                t += dt.timedelta(minutes=rng.choice([0, 3, 40, 300]))
+                checked = only_checked or rng.random() < 0.6
+                msg = rng.choice(["BSSAP_SRV_REQ", "RANAP_LU_REQ", "BSSAP_IMSI_DETACH"]) if checked else "BSSAP_PAGING"
+                tmsi = rng.choice(["T1", "T1", "T1", "T2", None, " null"]) if not only_checked else rng.choice(["T1", "T2"])
+                km = rng.choice([0, 1, 5, 15, 30, 80])
+                row = (eid, imsi, t, msg, tmsi, "7", "1", "P", 10.0, km / KM_PER_DEG)
+                rows.append(row)
+                if rng.random() < 0.2:
+                    rows.append(row)
+            t = T0 + dt.timedelta(days=day + 1, hours=rng.randint(0, 20))
+    df = located(spark, rows)
+    got = sorted(r.event_id for r in network.clean_location_traces(df).collect())
+    by_sim = {}
+    seen = set()
+    for r in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        if r[0] in seen:
+            continue
+        seen.add(r[0])
+        by_sim.setdefault(r[1], []).append(dict(zip(["event_id", "imsi", "ts", "message", "tmsi", "lac", "cell",
+                                                      "province", "lat", "lon"], r)))
+    want = sorted(e for trace in by_sim.values() for e in _walk(trace))
+    assert got == want
+    assert len(want) > 10

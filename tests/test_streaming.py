@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from subscriber_analytics.functions.numbers import parse_amount
+from subscriber_analytics.functions.numeric_text import parse_amount
 from subscriber_analytics.plans import jobs
 from subscriber_analytics.sources.tables import SCHEMAS, Tables
 from subscriber_analytics.streaming import jobs as streaming

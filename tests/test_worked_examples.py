@@ -7,7 +7,7 @@ from subscriber_analytics.functions.bands import spend_band
 from subscriber_analytics.functions.dates import day_key_from_update_time, lenient_day, is_weekend
 from subscriber_analytics.functions.geo import haversine_km, pad_code, round_half_up
 from subscriber_analytics.functions.hashing import java_string_hash
-from subscriber_analytics.functions.numbers import canonical_number
+from subscriber_analytics.functions.numeric_text import canonical_number
 from subscriber_analytics.operators.export import conform_name
 from subscriber_analytics.operators.ingest import ingest_data_charges
 from subscriber_analytics.plans import reports
