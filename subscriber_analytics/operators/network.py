@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 
 from ..functions.geo import EARTH_RADIUS_KM, haversine_km, pad_code, round_half_up
 from ..sources.broadcast import broadcast_if_small
+from ..sources.warehouse import materialize
 
 # Message kinds whose position is checked for implausible jumps.
 CHECKED_MESSAGE = r"\A(BSSAP|RANAP)_(SRV_REQ|LU_REQ|IMSI_ATTACH|IMSI_DETACH)\z"
@@ -149,11 +150,11 @@ def _trace_walkers(jump_km: float, fast_km: float, fast_kmh: float, radius_km: f
     Python workers can run them without importing this package."""
 
     def distance(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
-        r = np.pi / 180.0
+        r = math.pi / 180.0
         dlat = (lat2 - lat1) * r
         dlon = (lon2 - lon1) * r
-        a = np.sin(dlat / 2) ** 2 + np.cos(lat1 * r) * np.cos(lat2 * r) * np.sin(dlon / 2) ** 2
-        return float(radius_km * 2 * np.arctan2(np.sqrt(a), np.sqrt(1 - a)))
+        a = math.sin(dlat / 2) ** 2 + math.cos(lat1 * r) * math.cos(lat2 * r) * math.sin(dlon / 2) ** 2
+        return radius_km * 2 * math.atan2(math.sqrt(a), math.sqrt(1 - a))
 
     names = list(dtypes)
 
@@ -165,7 +166,7 @@ def _trace_walkers(jump_km: float, fast_km: float, fast_kmh: float, radius_km: f
         if d <= fast_km:
             return False
         hours = (b[2] - a[2]) / 3.6e9
-        return (np.inf if hours == 0 else d / hours) > fast_kmh
+        return (math.inf if hours == 0 else d / hours) > fast_kmh
 
     def decide(checked: bool, tmsi, point: tuple, prev, last) -> bool:
         """The keep rule for one event given the previous event (tmsi, point) and the last kept point."""
@@ -298,7 +299,8 @@ def clean_trace_with_hops(located: DataFrame, chunk: str = "day") -> DataFrame:
     )
     dtypes = {f.name: f.dataType.typeName() for f in _CHUNK_SCHEMA.fields}
     first_pass, second_pass = _trace_walkers(JUMP_KM, FAST_KM, FAST_KMH, EARTH_RADIUS_KM, dtypes)
-    walked = (
+    # Written once to the checkpoint folder: both the kept rows and the second pass read it.
+    walked = materialize(
         trace.repartition("imsi", "_chunk")
         .sortWithinPartitions("imsi", "_chunk", "ts", "event_id")
         .mapInPandas(first_pass, _CHUNK_SCHEMA)
