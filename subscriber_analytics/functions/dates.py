@@ -67,6 +67,7 @@ def lenient_day(c: Column) -> Column:
 
 
 def is_weekend(day: Column) -> Column:
+    """Saturday or Sunday."""
     return F.dayofweek(day).isin(1, 7)
 
 

@@ -37,4 +37,5 @@ def canonical_number(c: Column, country: str = COUNTRY_CODE) -> Column:
 
 
 def digits_only(c: Column) -> Column:
+    """True when a number is ASCII digits only; NULL for NULL."""
     return is_digits(c)

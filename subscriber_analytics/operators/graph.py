@@ -52,6 +52,7 @@ def call_graph_rows(calls: DataFrame) -> DataFrame:
 
 
 def graph_vertices(rows: DataFrame) -> DataFrame:
+    """Distinct numbers at either end of a call-graph row."""
     return rows.select(F.col("src").alias("v")).unionByName(rows.select(F.col("dst").alias("v"))).distinct()
 
 

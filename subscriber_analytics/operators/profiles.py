@@ -18,6 +18,7 @@ PROFILE_OUTPUT = SUBSCRIBER_COLUMNS + ["version_time"]
 
 
 def with_version_time(subscribers: DataFrame) -> DataFrame:
+    """Adds the parsed profile ``version_time``."""
     return subscribers.withColumn("version_time", version_time(F.col("update_time")))
 
 
@@ -130,4 +131,5 @@ def upsert_profiles(batch: DataFrame, table: str, buckets: int = PROFILE_BUCKETS
 
 
 def read_profile_table(spark, table: str) -> DataFrame:
+    """The current-profile table without its bucket column."""
     return spark.table(table).select(*PROFILE_OUTPUT)

@@ -20,29 +20,35 @@ from . import reports
 
 
 def monthly_voice_charges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Core and promotional voice/SMS spend per subscriber and yyyyMM month."""
     return charges.monthly_voice_charges(Tables(spark, source_dir).voice_charges)
 
 
 def monthly_voice_charges_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Voice/SMS spend per subscriber and MM month, years merged (original numbers)."""
     return charges.monthly_voice_charges_compat(Tables(spark, source_dir).voice_charges)
 
 
 def monthly_data_charges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Core data spend and its non unit-based part per subscriber and yyyyMM of the ingest day key."""
     return charges.monthly_data_charges(ingest.ingest_data_charges(Tables(spark, source_dir).raw_data_charges))
 
 
 def monthly_data_charges_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data spend per subscriber and MM month of the ingest day key, years merged."""
     data = ingest.ingest_data_charges(Tables(spark, source_dir).raw_data_charges)
     return charges.monthly_data_charges_compat(data)
 
 
 def combine_charges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly voice and data charges merged per (msisdn, month), one side possibly missing."""
     t = Tables(spark, source_dir)
     data = ingest.ingest_data_charges(t.raw_data_charges)
     return charges.combine_charges(charges.monthly_voice_charges(t.voice_charges), charges.monthly_data_charges(data))
 
 
 def spend_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscriber-months with core and other totals and the 22-way spend band."""
     t = Tables(spark, source_dir)
     return reports.subscriber_months(t.voice_charges, t.raw_data_charges).select(
         "msisdn", "month", "core_total", "other_total", "band"
@@ -50,10 +56,12 @@ def spend_bands(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_billing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billed amount per subscriber and bill month."""
     return charges.monthly_billing(Tables(spark, source_dir).billing)
 
 
 def monthly_billing_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billed amount per subscriber and bill file."""
     return charges.monthly_billing_compat(Tables(spark, source_dir).billing)
 
 
@@ -61,32 +69,39 @@ def monthly_billing_compat(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def registration_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest 2017 registration month (yyyyMM) of every subscriber registered in 2017."""
     return cohorts.registration_cohorts(Tables(spark, source_dir).subscribers)
 
 
 def cohort_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscribers per 2017 registration cohort."""
     return cohorts.cohort_sizes(cohorts.registration_cohorts(Tables(spark, source_dir).subscribers))
 
 
 def cohort_sizes_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohort sizes under the stricter registration-date test of the original usage report."""
     return cohorts.cohort_sizes_compat(Tables(spark, source_dir).subscribers)
 
 
 def attach_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly billing facts of 2017 cohort members with their cohort."""
     t = Tables(spark, source_dir)
     return cohorts.attach_cohort(charges.monthly_billing(t.billing), cohorts.registration_cohorts(t.subscribers))
 
 
 def line_status_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every line status row with snapshot month and cancelled/barred flags."""
     return cohorts.line_status_flags(Tables(spark, source_dir).line_status)
 
 
 def subscriber_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One province and registration year per subscriber."""
     t = Tables(spark, source_dir)
     return cohorts.subscriber_dimension(t.line_status, t.subscribers)
 
 
 def subscriber_dimension_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every (line status row, profile row) pair of a subscriber with an in-range year."""
     t = Tables(spark, source_dir)
     return cohorts.subscriber_dimension_compat(t.line_status, t.subscribers)
 
@@ -95,41 +110,50 @@ def subscriber_dimension_compat(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def monthly_voice_sms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SMS sent and call seconds per subscriber-month of 2017, total and on/off-net."""
     return usage.monthly_voice_sms(Tables(spark, source_dir).calls)
 
 
 def monthly_data_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Downlink and uplink per subscriber-month of 2017."""
     return usage.monthly_data_usage(Tables(spark, source_dir).data_sessions)
 
 
 def monthly_data_usage_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Downlink and uplink per subscriber and day of 2017, labelled with the month."""
     return usage.monthly_data_usage_compat(Tables(spark, source_dir).data_sessions)
 
 
 def combine_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cohort members' monthly voice/SMS and data usage merged per (msisdn, cohort, month)."""
     t = Tables(spark, source_dir)
     rows, _ = reports.cohort_usage_rows(t.calls, t.data_sessions, t.subscribers)
     return rows
 
 
 def weekend_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outgoing call seconds per subscriber on weekdays and weekends."""
     return usage.weekend_activity(Tables(spark, source_dir).calls)
 
 
 def usage_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Smallest and largest data session downlink per subscriber."""
     return usage.usage_extremes(Tables(spark, source_dir).data_sessions)
 
 
 def keyed_daily_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscriber-day data totals with the 32-bit key of the pair."""
     return usage.keyed_daily_usage(Tables(spark, source_dir).data_sessions)
 
 
 def daily_usage_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outgoing calls, call seconds, SMS sent and data volume per subscriber and day."""
     t = Tables(spark, source_dir)
     return usage.daily_usage_rollup(t.calls, t.data_sessions)
 
 
 def on_net_traffic_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly SMS and call seconds to on-net and off-net numbers with on-net shares."""
     return usage.on_net_traffic_share(Tables(spark, source_dir).calls)
 
 
@@ -153,6 +177,7 @@ def charge_segment_report_frame(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def charge_segment_report_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The charge segment report with the original numbers as written."""
     t = Tables(spark, source_dir)
     return reports.charge_segment_report_compat(t.voice_charges, t.raw_data_charges, t.line_status, t.subscribers)
 
@@ -177,26 +202,31 @@ def publish_report_table(
 
 
 def cohort_revenue_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and payer histogram per registration cohort and bill month."""
     t = Tables(spark, source_dir)
     return reports.cohort_revenue_report(t.billing, t.subscribers)
 
 
 def cohort_revenue_report_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The revenue report counting each bill file separately."""
     t = Tables(spark, source_dir)
     return reports.cohort_revenue_report_compat(t.billing, t.subscribers)
 
 
 def cohort_status_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cancelled and barred lines per registration cohort and snapshot month."""
     t = Tables(spark, source_dir)
     return reports.cohort_status_report(t.line_status, t.subscribers)
 
 
 def cohort_usage_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active and inactive members and their traffic per cohort and month."""
     t = Tables(spark, source_dir)
     return reports.cohort_usage_report(t.calls, t.data_sessions, t.subscribers)
 
 
 def cohort_usage_report_compat(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The usage report with data joined per day and the stricter cohort size."""
     t = Tables(spark, source_dir)
     return reports.cohort_usage_report_compat(t.calls, t.data_sessions, t.subscribers)
 
@@ -206,35 +236,41 @@ def _active_months(t: Tables) -> DataFrame:
 
 
 def province_activity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each province's subscribers active per month."""
     t = Tables(spark, source_dir)
     dim = cohorts.subscriber_dimension(t.line_status, t.subscribers)
     return reports.province_activity_report(dim, _active_months(t))
 
 
 def approx_active_subscribers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch estimate of the active members per province and month."""
     t = Tables(spark, source_dir)
     dim = cohorts.subscriber_dimension(t.line_status, t.subscribers)
     return reports.approx_active_subscribers(dim, t.calls, t.data_sessions, t.voice_charges, t.raw_data_charges)
 
 
 def province_spend_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Charged and paying subscribers, total, mean and largest core spend per province and month."""
     t = Tables(spark, source_dir)
     months = reports.subscriber_months(t.voice_charges, t.raw_data_charges)
     return reports.province_spend_summary(months, cohorts.subscriber_dimension(t.line_status, t.subscribers))
 
 
 def top_spenders_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten highest core spenders of each province and month."""
     t = Tables(spark, source_dir)
     months = reports.subscriber_months(t.voice_charges, t.raw_data_charges)
     return reports.top_spenders_by_province(months, cohorts.subscriber_dimension(t.line_status, t.subscribers))
 
 
 def spend_band_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscribers moving between spend bands from one calendar month to the next."""
     t = Tables(spark, source_dir)
     return reports.spend_band_transitions(reports.subscriber_months(t.voice_charges, t.raw_data_charges))
 
 
 def subscriber_month_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One wide row per subscriber-month with usage, spend, band and billing."""
     t = Tables(spark, source_dir)
     return reports.subscriber_month_summary(
         usage.monthly_voice_sms(t.calls),
@@ -245,22 +281,26 @@ def subscriber_month_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cohort_churn_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cumulative cancellations of each 2017 cohort by months since registration."""
     t = Tables(spark, source_dir)
     return reports.cohort_churn_curve(t.line_status, t.subscribers)
 
 
 def device_mix_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Handset brand shares per province among subscribers with a current device."""
     t = Tables(spark, source_dir)
     dim = cohorts.subscriber_dimension(t.line_status, t.subscribers)
     return reports.device_mix_report(dim, profiles.latest_device_per_subscriber(t.devices))
 
 
 def dormant_subscribers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profiles with no activity from October 2017 on."""
     t = Tables(spark, source_dir)
     return reports.dormant_subscribers(t.subscribers, _active_months(t))
 
 
 def billing_charge_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billed versus charged per canonical number and month."""
     t = Tables(spark, source_dir)
     return reports.billing_charge_reconciliation(t.billing, t.voice_charges, t.raw_data_charges)
 
@@ -269,10 +309,12 @@ def billing_charge_reconciliation(spark: SparkSession, source_dir: str) -> DataF
 
 
 def consolidate_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Canonical caller numbers of the switch records with row and spelling counts."""
     return phone_numbers.consolidate_numbers(Tables(spark, source_dir).calls, "a_subs")
 
 
 def subscriber_key_unification(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every canonical number across all feeds with spelling count and rows per feed."""
     t = Tables(spark, source_dir)
     feeds = {name: t[name] for name, _ in phone_numbers.KEY_COLUMNS if name != "data_charges"}
     feeds["data_charges"] = t.raw_data_charges
@@ -280,14 +322,17 @@ def subscriber_key_unification(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def top_callers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty numbers with the most switch records and their share."""
     return phone_numbers.top_callers(Tables(spark, source_dir).calls)
 
 
 def heavy_hitter_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Numbers with at least one percent of the switch records."""
     return phone_numbers.heavy_hitter_numbers(Tables(spark, source_dir).calls)
 
 
 def approx_distinct_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch estimate of distinct numbers each caller called or texted."""
     return phone_numbers.approx_distinct_contacts(Tables(spark, source_dir).calls)
 
 
@@ -299,27 +344,33 @@ def _located(t: Tables) -> DataFrame:
 
 
 def locate_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every signalling event with its cell's province and coordinates."""
     return _located(Tables(spark, source_dir))
 
 
 def movement_hops(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distance and speed from each located event to the previous one of its SIM."""
     return network.movement_hops(_located(Tables(spark, source_dir)))
 
 
 def clean_location_traces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Signalling events kept after removing implausible location jumps."""
     return network.clean_location_traces(_located(Tables(spark, source_dir)))
 
 
 def subscriber_mobility_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kept events, distance, top speed and provinces per SIM and day."""
     return network.subscriber_mobility_daily(network.clean_trace_with_hops(_located(Tables(spark, source_dir))))
 
 
 def cell_traffic_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events and distinct SIMs per cell and day."""
     t = Tables(spark, source_dir)
     return network.cell_traffic_daily(t.signalling, t.cells)
 
 
 def home_province(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Most frequent province of each SIM and the phone number of its latest handset row."""
     t = Tables(spark, source_dir)
     return network.home_province(_located(t), t.devices)
 
@@ -328,14 +379,17 @@ def home_province(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_subscriber_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest profile version of every number."""
     return profiles.latest_subscriber_profile(Tables(spark, source_dir).subscribers)
 
 
 def subscriber_profile_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validity intervals of each number's profile versions."""
     return profiles.subscriber_profile_history(Tables(spark, source_dir).subscribers)
 
 
 def latest_device_per_subscriber(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each number's most recent handset row."""
     return profiles.latest_device_per_subscriber(Tables(spark, source_dir).devices)
 
 
@@ -345,11 +399,13 @@ AUDITED_TABLES = ["calls", "data_sessions", "voice_charges", "raw_data_charges",
 
 
 def duplicate_record_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, distinct rows and largest copy count of each raw activity table."""
     t = Tables(spark, source_dir)
     return audits.duplicate_record_audit({name: t[name] for name in AUDITED_TABLES})
 
 
 def balance_parse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: records, empty balances, stopped balance scans and entries lost after a stop."""
     return audits.balance_parse_audit(Tables(spark, source_dir).raw_data_charges)
 
 
@@ -362,10 +418,12 @@ def scan_source_columns(
     table: str = "raw_data_charges",
     columns: tuple[str, ...] = ("a_subs", "begin_date", "activity_type", "balances_info", "usage"),
 ) -> DataFrame:
+    """Named columns of a source table in the given order, every row."""
     return scan_source(spark, "parquet", {"path": table_path(source_dir, table)}, list(columns))
 
 
 def scan_warehouse_year(spark: SparkSession, source_dir: str, year: str = "2017") -> DataFrame:
+    """Rows of the calls table whose activity day starts with the year."""
     return scan_warehouse(Tables(spark, source_dir).calls, year)
 
 
@@ -384,12 +442,14 @@ def ingest_subscribers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_devices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all handset rows into a new day-partitioned warehouse table and read it back."""
     rows = ingest.ingest_devices(Tables(spark, source_dir).devices)
     table = _load_into_new_table(spark, rows, "devices_wh")
     return spark.table(table).select(*rows.columns)
 
 
 def ingest_data_charges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all data charging rows, balances unpacked, into a new day-partitioned table and read it back."""
     rows = ingest.ingest_data_charges(Tables(spark, source_dir).raw_data_charges)
     table = _load_into_new_table(spark, rows, "data_charges_wh")
     return spark.table(table).select(*rows.columns)
@@ -414,6 +474,7 @@ def quarantine_raw_data_charges(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def conform_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Relational target name of every column of the source tables."""
     t = Tables(spark, source_dir)
     names = ["subscribers", "devices", "line_status", "billing", "calls", "data_sessions", "voice_charges",
              "raw_data_charges", "signalling", "cells"]
@@ -424,6 +485,7 @@ CONFORMED_VALUE_COLUMNS = ["msisdn", "address", "name", "registdate", "lac", "ce
 
 
 def conform_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile and cell rows with relational-safe types, defaults and cut text."""
     t = Tables(spark, source_dir)
     subs = export.conform_values(t.subscribers).select(F.lit("subscribers").alias("table_name"), "msisdn", "address",
                                                         "name", "registdate")
@@ -453,29 +515,35 @@ def backup_table(
 
 
 def call_graph_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Community (smallest reachable number) of every number in the call graph."""
     return graph.connected_components(graph.call_graph_rows(Tables(spark, source_dir).calls))
 
 
 def call_graph_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PageRank of every number in the directed call graph."""
     return graph.page_rank(graph.call_graph_rows(Tables(spark, source_dir).calls))
 
 
 def approx_spend_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: subscriber-months and the 50th, 90th and 99th percentile of core spend."""
     t = Tables(spark, source_dir)
     return reports.spend_quantiles(reports.subscriber_months(t.voice_charges, t.raw_data_charges))
 
 
 def churn_prediction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn score of every line not cancelled before June 2017."""
     t = Tables(spark, source_dir)
     feats = models.churn_features(t.line_status, t.calls, t.data_sessions, t.voice_charges, t.billing)
     return models.churn_prediction(feats)
 
 
 def spend_band_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted December 2017 spend band per subscriber."""
     t = Tables(spark, source_dir)
     return models.spend_band_forecast(reports.subscriber_months(t.voice_charges, t.raw_data_charges))
 
 
 def subscriber_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Behavioural segment of every subscriber."""
     return models.subscriber_segmentation(subscriber_month_summary(spark, source_dir))
 

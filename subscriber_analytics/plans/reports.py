@@ -188,6 +188,7 @@ def _usage_report(rows: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def cohort_usage_rows(calls: DataFrame, data_sessions: DataFrame, subscribers: DataFrame, year: str = "2017"):
+    """Merged monthly voice/SMS and data usage of cohort members, and the cohorts."""
     cohorts = registration_cohorts(subscribers, year)
     voice = attach_cohort(monthly_voice_sms(calls, year), cohorts)
     data = attach_cohort(monthly_data_usage(data_sessions, year), cohorts)

@@ -72,6 +72,7 @@ SCHEMAS: dict[str, StructType] = {
 
 
 def table_path(source_dir: str, name: str) -> str:
+    """Path of table ``name`` in a folder of ``<name>.parquet`` source tables."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -198,6 +198,7 @@ def monthly_usage(stream: DataFrame, updates: str, checkpoint: str, available_no
 
 
 def current_monthly_usage(spark: SparkSession, updates: str) -> DataFrame:
+    """Current monthly totals: each subscriber-month's row from the latest batch that changed it."""
     return latest_by_key(spark, updates, ["msisdn", "month"]).select(
         "msisdn", "month", "calls_out", "sms_out", "seconds_out"
     )
@@ -267,6 +268,7 @@ def spend_alerts(
 
 
 def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """Alerts written so far (only committed batches are read)."""
     return spark.read.schema(ALERT_SCHEMA).parquet(sink)
 
 
@@ -337,6 +339,7 @@ STREAMED_CHARGE_COLUMNS = [
 
 
 def streaming_signalling_dedupe(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream ``signalling`` once through de-duplication and read the event table back."""
     work = new_work_dir(spark, "signalling_dedupe_stream")
     q = signalling_dedupe(read_stream(spark, _table(source_dir, "signalling"), "signalling"), f"{work}/events",
                           f"{work}/checkpoint")
@@ -345,6 +348,7 @@ def streaming_signalling_dedupe(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def streaming_cell_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream ``signalling`` into windowed cell load and read the current loads with provinces."""
     work = new_work_dir(spark, "cell_load_stream")
     q = cell_load(read_stream(spark, _table(source_dir, "signalling"), "signalling"), f"{work}/increments",
                   f"{work}/checkpoint")
@@ -354,6 +358,7 @@ def streaming_cell_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def streaming_monthly_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream ``calls`` into running monthly totals and read the current totals."""
     work = new_work_dir(spark, "monthly_usage_stream")
     q = monthly_usage(read_stream(spark, _table(source_dir, "calls"), "calls"), f"{work}/updates",
                       f"{work}/checkpoint")
@@ -362,6 +367,7 @@ def streaming_monthly_usage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def streaming_spend_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream ``voice_charges`` through the daily spend alert (threshold 100000) and read the alerts."""
     work = new_work_dir(spark, "spend_alert_stream")
     q = spend_alerts(read_stream(spark, _table(source_dir, "voice_charges"), "voice_charges"), f"{work}/alerts",
                      f"{work}/checkpoint")
@@ -370,6 +376,7 @@ def streaming_spend_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def streaming_trace_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream ``signalling`` through continuous trace cleaning and read the current kept events."""
     work = new_work_dir(spark, "trace_stream")
     cells = spark.read.schema(SCHEMAS["cells"]).parquet(_table(source_dir, "cells"))
     q = trace_cleaning(read_stream(spark, _table(source_dir, "signalling"), "signalling"), cells,
