@@ -198,7 +198,7 @@ def publish_report_table(
     back = jdbc.read_jdbc(spark, url, table, props)
     return back.select(
         *[F.col(c).cast(report.schema[c].dataType).alias(c) for c in reports.REPORT_CHARGE_COLUMNS]
-    )
+    ).orderBy("month", "province", "band", "reg_year")
 
 
 def cohort_revenue_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -91,3 +91,9 @@ def test_conform_values_keeps_every_row(spark, data_root):
     out = jobs.conform_values(spark, os.path.join(data_root, "odd"))
     assert out.where(F.col("table_name") == "subscribers").where(F.col("msisdn").isNull()).count() == 0
     assert out.agg(F.max(F.length("address"))).first()[0] <= 255
+
+
+def test_published_report_keeps_its_order(spark, data_root):
+    back = jobs.publish_report_table(spark, os.path.join(data_root, "sf0.01"), url=_url())
+    keys = [(r.month, r.province or "", r.band, r.reg_year or "") for r in back.collect()]
+    assert keys == sorted(keys)
