@@ -223,3 +223,33 @@ def on_net_traffic_share(calls: DataFrame) -> DataFrame:
         F.when(sms_known != 0, F.col("sms_on_net") / sms_known).alias("sms_on_net_share"),
         F.when(secs_known != 0, F.col("seconds_on_net") / secs_known).alias("seconds_on_net_share"),
     )
+
+
+def called_network_traffic(calls: DataFrame) -> DataFrame:
+    """Per month and called network prefix: outgoing calls, their seconds, SMS sent and distinct callers.
+
+    Interconnect pricing starts from this table. A NULL prefix (unknown network)
+    is its own row. Distinct callers are counted exactly: the (month, prefix,
+    caller) pairs are reduced map-side first, so a bulk sender adds one pair
+    per task rather than all its rows.
+    """
+    t = F.col("call_type")
+    p = F.col("b_subs_type")
+    return (
+        calls.where(t.isin(CALL_OUT, SMS_OUT))
+        .select(
+            activity_month(F.col("activity_date")).alias("month"),
+            p.alias("called_prefix"),
+            F.col("a_subs").alias("caller"),
+            "call_type",
+            F.when(t == CALL_OUT, parse_amount(F.col("call_duration"))).alias("secs"),
+        )
+        .groupBy("month", "called_prefix")
+        .agg(
+            F.count(F.when(t == CALL_OUT, 1)).alias("calls"),
+            F.coalesce(F.sum("secs"), F.lit(0.0)).alias("call_seconds"),
+            F.count(F.when(t == SMS_OUT, 1)).alias("sms"),
+            F.countDistinct("caller").alias("callers"),
+        )
+        .withColumn("on_net", F.coalesce(_on_net(F.col("called_prefix")), F.lit(False)))
+    )

@@ -152,6 +152,11 @@ def daily_usage_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return usage.daily_usage_rollup(t.calls, t.data_sessions)
 
 
+def called_network_traffic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outgoing calls, seconds, SMS and distinct callers per month and called network prefix."""
+    return usage.called_network_traffic(Tables(spark, source_dir).calls)
+
+
 def on_net_traffic_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly SMS and call seconds to on-net and off-net numbers with on-net shares."""
     return usage.on_net_traffic_share(Tables(spark, source_dir).calls)
