@@ -389,3 +389,30 @@ def home_province(located: DataFrame, devices: DataFrame) -> DataFrame:
         .agg(F.min("msisdn").alias("msisdn"))
     )
     return homes.join(owner, "imsi", "left").select("imsi", "msisdn", "home", F.col("events").cast("long"), "share")
+
+
+def cell_busy_windows(signalling: DataFrame, cells: DataFrame, window: str = "15 minutes") -> DataFrame:
+    """Per cell and day: the busiest ``window`` of distinct events (earliest on ties) and the day's events.
+
+    Events are de-duplicated and counted per (cell, window) with partial
+    aggregates; a cell-day has at most 96 quarter-hour windows, so the ranking
+    window per cell-day is small however busy the cell is.
+    """
+    ev = signalling.dropDuplicates(["event_id"]).select(
+        F.to_date("ts").alias("day"),
+        F.window("ts", window).start.alias("window_start"),
+        pad_code(F.col("lac")).alias("lac5"),
+        pad_code(F.col("cell")).alias("cell5"),
+    )
+    counts = ev.groupBy("day", "lac5", "cell5", "window_start").agg(F.count(F.lit(1)).alias("events"))
+    per_day = Window.partitionBy("day", "lac5", "cell5")
+    ranked = counts.select(
+        "*",
+        F.sum("events").over(per_day).alias("day_events"),
+        F.row_number().over(per_day.orderBy(F.col("events").desc(), F.col("window_start").asc())).alias("_r"),
+    ).where(F.col("_r") == 1)
+    ref = broadcast_if_small(cells.select(F.col("lac").alias("lac5"), F.col("cell").alias("cell5"), "province"))
+    return ranked.join(ref, ["lac5", "cell5"], "left").select(
+        "day", "lac5", "cell5", "province", F.col("window_start").alias("busiest_window_start"),
+        F.col("events").alias("busiest_events"), "day_events",
+    )

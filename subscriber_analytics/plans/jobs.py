@@ -285,6 +285,12 @@ def subscriber_month_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def data_bundle_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data volume, core data spend and bytes per currency unit per subscriber-month."""
+    t = Tables(spark, source_dir)
+    return reports.data_bundle_usage(t.data_sessions, t.raw_data_charges)
+
+
 def cohort_churn_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cumulative cancellations of each 2017 cohort by months since registration."""
     t = Tables(spark, source_dir)
@@ -374,6 +380,12 @@ def cell_traffic_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return network.cell_traffic_daily(t.signalling, t.cells)
 
 
+def cell_busy_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The busiest quarter-hour of each cell and day, with the day's events, for capacity planning."""
+    t = Tables(spark, source_dir)
+    return network.cell_busy_windows(t.signalling, t.cells)
+
+
 def home_province(spark: SparkSession, source_dir: str) -> DataFrame:
     """Most frequent province of each SIM and the phone number of its latest handset row."""
     t = Tables(spark, source_dir)

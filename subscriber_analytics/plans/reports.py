@@ -487,3 +487,37 @@ def spend_quantiles(months: DataFrame, accuracy: int = 10000) -> DataFrame:
         .select("month", "subscriber_months", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                 F.col("_q")[2].alias("p99"))
     )
+
+
+def data_bundle_usage(data_sessions: DataFrame, raw_data_charges: DataFrame) -> DataFrame:
+    """Per subscriber-month: data volume, core data spend and bytes per currency unit.
+
+    Volume is downlink plus uplink of the data sessions; spend is the unpacked
+    account-1 total of the data charges (month of the ingest day key). The two
+    feeds are stacked and grouped once; bytes per unit is NULL unless spend is
+    positive.
+    """
+    data = ingest_data_charges(raw_data_charges)
+    volume = data_sessions.select(
+        F.col("a_subs").alias("msisdn"),
+        activity_month(F.col("activity_date")).alias("month"),
+        (F.coalesce(parse_amount(F.col("downlink")), F.lit(0.0)) + F.coalesce(parse_amount(F.col("uplink")),
+                                                                               F.lit(0.0))).alias("bytes"),
+        F.lit(None).cast("double").alias("spend"),
+    )
+    spend = data.select(
+        F.col("a_subs").alias("msisdn"),
+        activity_month(F.col("activity_date")).alias("month"),
+        F.lit(None).cast("double").alias("bytes"),
+        F.col("core_balance").alias("spend"),
+    )
+    agg = volume.unionByName(spend).groupBy("msisdn", "month").agg(
+        F.sum("bytes").alias("data_bytes"), F.sum("spend").alias("data_core")
+    )
+    return agg.select(
+        "msisdn",
+        "month",
+        "data_bytes",
+        "data_core",
+        F.when(F.col("data_core") > 0, F.col("data_bytes") / F.col("data_core")).alias("bytes_per_unit"),
+    )
