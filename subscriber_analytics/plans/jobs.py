@@ -291,6 +291,11 @@ def data_bundle_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.data_bundle_usage(t.data_sessions, t.raw_data_charges)
 
 
+def subscriber_tenure_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines per province and months since first snapshot, with the share ever cancelled."""
+    return reports.subscriber_tenure_report(Tables(spark, source_dir).line_status)
+
+
 def cohort_churn_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cumulative cancellations of each 2017 cohort by months since registration."""
     t = Tables(spark, source_dir)

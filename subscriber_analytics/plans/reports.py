@@ -521,3 +521,32 @@ def data_bundle_usage(data_sessions: DataFrame, raw_data_charges: DataFrame) ->
         "data_core",
         F.when(F.col("data_core") > 0, F.col("data_bytes") / F.col("data_core")).alias("bytes_per_unit"),
     )
+
+
+def subscriber_tenure_report(line_status: DataFrame, as_of: str = "201712") -> DataFrame:
+    """Lines per province and tenure (months from a line's first snapshot to ``as_of``), with the cancelled share.
+
+    Each line is reduced to one row (first and latest snapshot, province of the
+    latest snapshot as in the subscriber dimension, ever cancelled) by a partial
+    aggregate, so repeated snapshots never count twice. Snapshot months that are
+    not numbers are left out.
+    """
+    flags = line_status_flags(line_status).where(F.col("month").rlike(r"\A[0-9]{6}\z"))
+    latest = F.struct(F.col("month").alias("m"), F.col("last_updated_file").alias("f"), F.col("ma_tinh").alias("p"))
+    lines = flags.groupBy("so_tb").agg(
+        F.min("month").alias("first_month"),
+        F.max(latest)["p"].alias("province"),
+        F.max("cancelled").alias("cancelled"),
+    )
+
+    def index(ym: F.Column) -> F.Column:
+        v = ym.cast("int")
+        return F.floor(v / 100) * 12 + F.pmod(v, F.lit(100))
+
+    tenure = F.greatest(index(F.lit(as_of)) - index(F.col("first_month")), F.lit(0)).cast("int")
+    return (
+        lines.select("province", tenure.alias("tenure_months"), "cancelled")
+        .groupBy("province", "tenure_months")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("cancelled").cast("long").alias("cancelled"))
+        .withColumn("cancelled_share", F.col("cancelled") / F.col("lines"))
+    )
