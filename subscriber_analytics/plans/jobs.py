@@ -25,7 +25,7 @@ def monthly_voice_charges(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_voice_charges_compat(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Voice/SMS spend per subscriber and MM month, years merged (original numbers)."""
+    """Voice/SMS spend per subscriber and MM month, years merged, as the legacy report defined it."""
     return charges.monthly_voice_charges_compat(Tables(spark, source_dir).voice_charges)
 
 
@@ -79,7 +79,7 @@ def cohort_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cohort_sizes_compat(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cohort sizes under the stricter registration-date test of the original usage report."""
+    """Cohort sizes under the stricter registration-date test of the legacy usage report."""
     return cohorts.cohort_sizes_compat(Tables(spark, source_dir).subscribers)
 
 
@@ -182,7 +182,7 @@ def charge_segment_report_frame(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def charge_segment_report_compat(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The charge segment report with the original numbers as written."""
+    """The charge segment report as the legacy report definition computes it."""
     t = Tables(spark, source_dir)
     return reports.charge_segment_report_compat(t.voice_charges, t.raw_data_charges, t.line_status, t.subscribers)
 

@@ -91,7 +91,7 @@ def charge_segment_report(
 def charge_segment_report_compat(
     voice_charges: DataFrame, raw_data_charges: DataFrame, line_status: DataFrame, subscribers: DataFrame
 ) -> DataFrame:
-    """The charge report with the original numbers: month ``MM`` with years merged, the voice
+    """The charge report as the legacy definition computes it: month ``MM`` with years merged, the voice
     total counted twice (also reported as data spend), and every (line status row, profile
     row) pair of a subscriber counted.
 
@@ -207,7 +207,7 @@ def cohort_usage_report_compat(
     calls: DataFrame, data_sessions: DataFrame, subscribers: DataFrame, year: str = "2017"
 ) -> DataFrame:
     """The usage report with data joined per day (voice figures repeat per data day) and the
-    stricter cohort size, as originally written."""
+    stricter cohort size, as the legacy definition computes it."""
     cohorts = registration_cohorts(subscribers, year)
     voice = attach_cohort(monthly_voice_sms(calls, year), cohorts)
     data = attach_cohort(monthly_data_usage_compat(data_sessions, year).drop("day"), cohorts)

@@ -10,15 +10,15 @@ tagged AS (
            trim(string_split(s, '~')[3], chr(0)||chr(1)||chr(2)||chr(3)||chr(4)||chr(5)||chr(6)||chr(7)||chr(8)||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(14)||chr(15)||chr(16)||chr(17)||chr(18)||chr(19)||chr(20)||chr(21)||chr(22)||chr(23)||chr(24)||chr(25)||chr(26)||chr(27)||chr(28)||chr(29)||chr(30)||chr(31)||' ') AS amount_text
     FROM pieces
 ),
-judged AS (
+classified AS (
     SELECT *, account IN ('1', '2', '162', '4', '142', '62') AS listed,
            coalesce(regexp_full_match(amount_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'), false) AS valid
     FROM tagged
 ),
-stops AS (SELECT rid, min(idx) FILTER (WHERE listed AND NOT valid) AS stop_idx FROM judged GROUP BY rid),
+stops AS (SELECT rid, min(idx) FILTER (WHERE listed AND NOT valid) AS stop_idx FROM classified GROUP BY rid),
 lost AS (
     SELECT j.rid, count(*) FILTER (WHERE j.idx > s.stop_idx AND length(j.s) > 0) AS lost
-    FROM judged j JOIN stops s USING (rid) GROUP BY j.rid),
+    FROM classified j JOIN stops s USING (rid) GROUP BY j.rid),
 r AS (
     SELECT row_number() OVER () AS rid, balances_info,
            CASE WHEN trim(begin_date, chr(0)||chr(1)||chr(2)||chr(3)||chr(4)||chr(5)||chr(6)||chr(7)||chr(8)||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(14)||chr(15)||chr(16)||chr(17)||chr(18)||chr(19)||chr(20)||chr(21)||chr(22)||chr(23)||chr(24)||chr(25)||chr(26)||chr(27)||chr(28)||chr(29)||chr(30)||chr(31)||' ') IS NULL OR length(trim(begin_date, chr(0)||chr(1)||chr(2)||chr(3)||chr(4)||chr(5)||chr(6)||chr(7)||chr(8)||chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(14)||chr(15)||chr(16)||chr(17)||chr(18)||chr(19)||chr(20)||chr(21)||chr(22)||chr(23)||chr(24)||chr(25)||chr(26)||chr(27)||chr(28)||chr(29)||chr(30)||chr(31)||' ')) < 8 THEN '20170000'
