@@ -48,6 +48,7 @@ def test_publish_rejects_odd_names(spark, data_root, name):
 
 def test_backup_conforms_and_counts(spark):
     url = _url()
+    # made-up rows: a 255-character text, a 256-character one, NULLs, a repeated row, a name with a space
     long_text = "x" * 256
     rows = [
         ("a" * 255, None, 1, 2.5, 7),

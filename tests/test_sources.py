@@ -24,6 +24,7 @@ def test_scan_source_rejects_missing_columns(spark, data_root):
 
 
 def test_update_time_as_timestamp(spark):
+    # made-up profile rows whose update time is a timestamp rather than text
     rows = [("84910000001", dt.datetime(2017, 3, 15, 10, 0, 0)), ("84910000002", None)]
     df = spark.createDataFrame(rows, ["msisdn", "update_time"])
     for c in SUBSCRIBER_COLUMNS[2:]:

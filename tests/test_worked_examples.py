@@ -13,6 +13,7 @@ from subscriber_analytics.operators.ingest import ingest_data_charges
 from subscriber_analytics.plans import reports
 from subscriber_analytics.sources.tables import SCHEMAS
 
+# A made-up phone number for the hand-built rows below.
 A = "84910000001"
 
 
