@@ -265,9 +265,10 @@ def approx_active_subscribers(
 ) -> DataFrame:
     """Estimated distinct active members per (province, month) from mergeable HLL sketches.
 
-    Each feed is reduced to one sketch per (province, month) with no global
-    de-duplication of (subscriber, month) pairs; the sketches of the four feeds
-    are then unioned. Sketches can be stored and merged with later loads.
+    Each feed is first reduced to its distinct (subscriber, month) pairs (map-side,
+    so the join sees one row per pair rather than per record), then to one sketch
+    per (province, month); the four feeds' sketches are unioned without a global
+    de-duplication across feeds. Sketches can be stored and merged with later loads.
     """
     data = ingest_data_charges(raw_data_charges)
     members = dim.select("msisdn", "province")
@@ -275,6 +276,7 @@ def approx_active_subscribers(
     def sketches(df: DataFrame) -> DataFrame:
         return (
             df.select(F.col("a_subs").alias("msisdn"), activity_month(F.col("activity_date")).alias("month"))
+            .distinct()
             .join(members, "msisdn", "inner")
             .groupBy("province", "month")
             .agg(F.hll_sketch_agg("msisdn", lg_config_k).alias("sketch"))
