@@ -56,40 +56,56 @@ def graph_vertices(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("src").alias("v")).unionByName(rows.select(F.col("dst").alias("v"))).distinct()
 
 
-def connected_components(rows: DataFrame, max_iterations: int = 200) -> DataFrame:
-    """(number, component): component is the smallest number reachable from it, direction ignored.
-
-    Min-label propagation: every vertex takes the smallest label among itself
-    and its neighbours until no label changes. Edges are de-duplicated first, so
-    a hot number costs one row per distinct neighbour, and the neighbour minimum
-    is a partial aggregate.
+def link_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every end of the two-column ``links``: the smallest node reachable from it.
+
+    Alternating star contraction: each round hangs every node's larger
+    neighbours on its smallest neighbour, then every node's smaller neighbours
+    on the smallest of them. Paths at least halve per round, so long chains
+    finish in about the logarithm of their length, and the links only shrink.
+    Rounds go on until the links no longer change. Self links and rows with a
+    null end are ignored; nodes without links do not appear.
     """
-    pairs = rows.where(F.col("src") != F.col("dst"))
-    edges = pairs.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
-    both = materialize(
-        edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-            edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-        )
+    first, second = (F.col(f"`{c}`") for c in links.columns)
+    stars = materialize(
+        links.where(first != second).select(F.greatest(first, second).alias("hi"), F.least(first, second).alias("lo")).distinct()
     )
-    steps = _Iterations(graph_vertices(rows).select("v", F.col("v").alias("label")))
-    labels = steps.current
-    for _ in range(max_iterations):
-        offers = (
-            both.join(labels.withColumnRenamed("v", "src"), "src", "inner")
-            .groupBy(F.col("dst").alias("v"))
-            .agg(F.min("label").alias("offer"))
-        )
-        updated = labels.join(offers, "v", "left").select(
-            "v",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
+    before = None
+    while True:
+        ends = stars.unionByName(stars.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+        smallest = ends.groupBy(F.col("hi").alias("lo")).agg(F.min("lo").alias("m"))
+        large = stars.join(smallest, "lo").select("hi", F.least("lo", "m").alias("lo")).distinct()
+        roots = large.groupBy("hi").agg(F.min("lo").alias("m"))
+        small = (
+            large.join(roots, "hi")
+            .select(F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo")).alias("hi"), F.col("m").alias("lo"))
+            .distinct()
         )
         seen = Observation()
-        updated = updated.observe(seen, F.count(F.when(F.col("_changed"), 1)).alias("changed"))
-        labels = steps.advance(updated.select("v", "label"))
-        if seen.get["changed"] == 0:
+        nxt = materialize(
+            small.observe(
+                seen, F.count(F.lit(1)).alias("n"), F.sum(F.shiftright(F.xxhash64("hi", "lo"), 24)).alias("checksum")
+            )
+        )
+        after = (seen.get["n"], seen.get["checksum"])
+        stars = nxt
+        if after == before or after[0] == 0:
             break
-    return labels.select(F.col("v").alias("number"), F.col("label").alias("component"))
+        before = after
+    roots = stars.select(F.col("lo").alias("node")).distinct()
+    return stars.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(
+        roots.select("node", F.col("node").alias("component"))
+    )
+
+
+def connected_components(rows: DataFrame) -> DataFrame:
+    """(number, component): component is the smallest number reachable from it, direction ignored."""
+    linked = link_components(rows.select("src", "dst"))
+    return (
+        graph_vertices(rows)
+        .join(linked.withColumnRenamed("node", "v"), "v", "left")
+        .select(F.col("v").alias("number"), F.coalesce("component", "v").alias("component"))
+    )
 
 
 def page_rank(
