@@ -26,7 +26,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ..operators.graph import link_components
 from ..sources.warehouse import materialize
 from .batches import text_slices, whole_groups
-from .text import column, read_table
+from .text import column, join_groups, read_table
 
 BLOCKS = 2
 VECTORS_PER_FILTER = 64
@@ -174,7 +174,7 @@ def near_duplicate_vectors(
         .join(links, "member", "left")
         .join(link_components(pairs).withColumnRenamed("node", "member"), "member", "left")
     )
-    result = rows.select("id", same.alias("same")).join(found, "same", "left")
+    result = join_groups(rows.select("id", same.alias("same")), found, "same", "left")
     component = F.coalesce("component", "member", "id")
     return result.select(
         F.col("id").alias(id_column),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.warehouse import materialize
-from .text import ascii_lower, column, read_table
+from .text import ascii_lower, column, join_groups, read_table
 
 
 def _repeated(rows: DataFrame, keys: list[str], buckets: int) -> DataFrame:
@@ -68,7 +68,7 @@ def exact_duplicates(
     extras = [f"extra_{i}" for i in range(len(extra or {}))]
     hashed = materialize(surviving.select("id", full.alias("same"), *extras))
     groups = hashed.groupBy("same").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return hashed.join(groups, "same").select(
+    return join_groups(hashed, groups, "same").select(
         F.col("id").alias(id_column),
         "keep_id",
         "group_size",

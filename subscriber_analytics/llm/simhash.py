@@ -28,7 +28,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ..operators.graph import link_components
 from ..sources.warehouse import materialize
 from .batches import text_slices, whole_groups
-from .text import column, read_table, words
+from .text import column, join_groups, read_table, words
 
 BITS = 64
 FANOUT = 8
@@ -185,7 +185,7 @@ def near_duplicates(
     components = classes.join(found.withColumnRenamed("node", "member"), "member", "left").select(
         "fingerprint", F.coalesce("component", "member").alias("component_id")
     )
-    return prints.join(components, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
+    return join_groups(prints, components, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
