@@ -35,6 +35,8 @@ SPREAD = 3
 # Stands for the end of a text and for what lies before its start; never part of UTF-8.
 EDGE = b"\xff"
 CHUNK_BYTES = 32 << 20
+# Distinct grams of this many slices of texts are merged at a time.
+SLICES_MERGED = 16
 NO_GRAM, NO_WORD = -1, b""
 
 
@@ -160,11 +162,16 @@ class _Found:
                         self.words.update(words(text))
                 else:
                     self.words.update(dict.fromkeys(set().union(*map(words, part)), 0))
+        if len(self.grams) > SLICES_MERGED:
+            self.grams = [self._merged()]
+
+    def _merged(self) -> tuple[np.ndarray, np.ndarray]:
+        keys, place = np.unique(np.concatenate([k for k, _ in self.grams]), return_inverse=True)
+        return keys, np.bincount(place, np.concatenate([n for _, n in self.grams])).astype(np.int64)
 
     def rows(self) -> tuple[pa.Array, pa.Array, pa.Array]:
         """(gram, word, n); rows of words have no gram, and the other way round."""
-        keys, place = np.unique(np.concatenate([k for k, _ in self.grams]), return_inverse=True)
-        counts = np.bincount(place, np.concatenate([n for _, n in self.grams])).astype(np.int64)
+        keys, counts = self._merged()
         found = list(self.words)
         return (
             pa.array(np.r_[keys, np.full(len(found), NO_GRAM)]),
@@ -176,13 +183,13 @@ class _Found:
 def _occurring(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(chunk, gram, word, n) of rows (id, train, text, chunk), each gram and word once per chunk."""
     chunks: dict[int, _Found] = {}
-    for part in text_slices(batches, 1024):
+    for part in text_slices(batches, 512):
         train, texts, owners = (part.column(c).to_pylist() for c in ("train", "text", "chunk"))
         for chunk in set(owners):
             rows = [i for i, owner in enumerate(owners) if owner == chunk]
             chunks.setdefault(chunk, _Found()).add([texts[i] for i in rows], [train[i] for i in rows])
-    for chunk, found in chunks.items():
-        columns = found.rows()
+    for chunk in list(chunks):
+        columns = chunks.pop(chunk).rows()
         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), chunk, np.int64)), *columns], ["chunk", "gram", "word", "n"])
 
 
@@ -248,7 +255,8 @@ def score_texts(docs: DataFrame, train: str, id_column: str = "doc_id", text_col
         keys, chances = keys[order], value[is_gram][order]
         counts = dict(zip(known.column("word").filter(pa.array(~is_gram)).to_pylist(), value[~is_gram].tolist()))
         base, n_tokens, n_known, score = [], [], [], []
-        for part in text_slices(texts.to_batches(), 1024):
+        del known, value, is_gram, order
+        for part in text_slices(texts.to_batches(), 128):
             data = part.column("text").to_pylist()
             sizes = np.array([len(t) + 1 for t in data])
             own = chances[np.searchsorted(keys, grams(data))]
