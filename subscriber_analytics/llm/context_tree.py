@@ -17,11 +17,12 @@ joined with the grams and words that occur in it.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,6 @@ EDGE = b"\xff"
 CHUNK_BYTES = 32 << 20
 # Distinct grams of this many slices of texts are merged at a time.
 SLICES_MERGED = 16
-NO_GRAM, NO_WORD = -1, b""
 
 
 def grams(texts: list[bytes]) -> np.ndarray:
@@ -145,55 +145,62 @@ def spread_part(keys: np.ndarray, counts: np.ndarray, shared: SharedNodes | None
     return (total,) if shared else tuple(np.concatenate(x) for x in zip(*sums))
 
 
-class _Found:
-    """Distinct grams and words of texts, with how often the training texts have them."""
-
-    def __init__(self):
-        self.grams: list[tuple[np.ndarray, np.ndarray]] = []
-        self.words: Counter[bytes] = Counter()
-
-    def add(self, texts: list[bytes], train: list[bool]) -> None:
-        for chosen in (True, False):
-            if part := [t for t, own in zip(texts, train) if own == chosen]:
-                keys, counts = np.unique(grams(part), return_counts=True)
-                self.grams.append((keys, counts * chosen))
-                if chosen:
-                    for text in part:
-                        self.words.update(words(text))
-                else:
-                    self.words.update(dict.fromkeys(set().union(*map(words, part)), 0))
-        if len(self.grams) > SLICES_MERGED:
-            self.grams = [self._merged()]
-
-    def _merged(self) -> tuple[np.ndarray, np.ndarray]:
-        keys, place = np.unique(np.concatenate([k for k, _ in self.grams]), return_inverse=True)
-        return keys, np.bincount(place, np.concatenate([n for _, n in self.grams])).astype(np.int64)
-
-    def rows(self) -> tuple[pa.Array, pa.Array, pa.Array]:
-        """(gram, word, n); rows of words have no gram, and the other way round."""
-        keys, counts = self._merged()
-        found = list(self.words)
-        return (
-            pa.array(np.r_[keys, np.full(len(found), NO_GRAM)]),
-            pa.array([NO_WORD] * len(keys) + found, pa.binary()),
-            pa.array(np.r_[counts, np.fromiter(self.words.values(), np.int64, len(found))]),
-        )
+def word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A negative number for every folded word of the texts, and how many words each text has.
+
+    It holds 63 bits of the word's hash: among a million distinct words, two
+    share a number with a chance of one in ten million.
+    """
+    split = [words(t) for t in texts]
+    sizes = np.array([len(s) for s in split], np.int64)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(split)), np.uint64, int(sizes.sum()))
+    return ~(hashes >> np.uint64(1)).astype(np.int64), sizes
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    return keys, np.bincount(place, np.concatenate([n for _, n in parts])).astype(np.int64)
 
 
 def _occurring(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(chunk, gram, word, n) of rows (id, train, text, chunk), each gram and word once per chunk."""
-    chunks: dict[int, _Found] = {}
+    """(chunk, key, n) of rows (id, train, text, chunk): each gram and word of a chunk once, with its count in training texts."""
+    chunks: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
     for part in text_slices(batches, 512):
         train, texts, owners = (part.column(c).to_pylist() for c in ("train", "text", "chunk"))
-        for chunk in set(owners):
-            rows = [i for i, owner in enumerate(owners) if owner == chunk]
-            chunks.setdefault(chunk, _Found()).add([texts[i] for i in rows], [train[i] for i in rows])
+        for chunk, learned in set(zip(owners, train)):
+            own = [t for t, owner, is_train in zip(texts, owners, train) if owner == chunk and is_train == learned]
+            keys, counts = np.unique(np.concatenate([grams(own), word_keys(own)[0]]), return_counts=True)
+            found = chunks.setdefault(chunk, [])
+            found.append((keys, counts * learned))
+            if len(found) > SLICES_MERGED:
+                found[:] = [_merged(found)]
     for chunk in list(chunks):
-        columns = chunks.pop(chunk).rows()
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(columns[0]), chunk, np.int64)), *columns], ["chunk", "gram", "word", "n"])
+        keys, counts = _merged(chunks.pop(chunk))
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), chunk)), pa.array(keys), pa.array(counts)], ["chunk", "key", "n"])
+
+
+_OCCURRING = "chunk long, key long, n long"
 
 
-_OCCURRING = "chunk long, gram long, word binary, n long"
+class _Lookup:
+    """Values by key. A hash table holds one key per slot; keys that lost theirs are found by bisection."""
+
+    BITS = 22
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order]
+        self.slots = np.zeros(1 << self.BITS, np.int32)
+        self.slots[self._slot(self.keys)] = np.arange(len(keys))
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.BITS)
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        place = self.slots[self._slot(keys)]
+        lost = np.flatnonzero(self.keys[place] != keys)
+        place[lost] = np.searchsorted(self.keys, keys[lost])
+        return self.values[place]
 
 
 def gram_scores(counted: DataFrame) -> DataFrame:
@@ -235,40 +242,36 @@ def score_texts(docs: DataFrame, train: str, id_column: str = "doc_id", text_col
     size = rows.agg(F.sum(F.octet_length("text") + 1).alias("bytes"), F.count(F.when(F.col("train"), 1)).alias("ends")).first()
     ends = size["ends"]
     counted = materialize(
-        rows.withColumn("chunk", F.lit(0).cast("long")).mapInArrow(_occurring, _OCCURRING).groupBy("gram", "word").agg(F.sum("n").alias("n"))
+        rows.withColumn("chunk", F.lit(0).cast("long")).mapInArrow(_occurring, _OCCURRING).groupBy("key").agg(F.sum("n").alias("n"))
     )
-    counted_words = counted.where(F.col("gram") == NO_GRAM)
+    counted_words = counted.where("key < 0")
     totals = counted_words.agg(F.sum("n").alias("n"), F.count(F.when(F.col("n") > 0, 1)).alias("distinct")).first()
     tokens = (totals["n"] or 0) + ends
     divisor = tokens + totals["distinct"] + bool(ends) + 1
-    values = gram_scores(counted.where(F.col("gram") != NO_GRAM).select("gram", "n")).select("gram", F.lit(NO_WORD).alias("word"), "value")
-    values = values.unionByName(counted_words.select("gram", "word", F.col("n").cast("double").alias("value")))
+    values = gram_scores(counted.where("key >= 0").select(F.col("key").alias("gram"), "n")).toDF("key", "value")
+    values = values.unionByName(counted_words.select("key", F.col("n").cast("double").alias("value")))
 
     chunks = max(1, -(-(size["bytes"] or 0) // CHUNK_BYTES))
     chunked = rows.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks))).repartition(chunks, "chunk")
-    needed = chunked.mapInArrow(_occurring, _OCCURRING).join(values, ["gram", "word"]).select("chunk", "gram", "word", "value")
+    needed = chunked.mapInArrow(_occurring, _OCCURRING).join(values, "key").select("chunk", "key", "value")
 
     def scored(texts: pa.Table, known: pa.Table) -> pa.Table:
-        is_gram = known.column("gram").to_numpy() != NO_GRAM
-        keys, value = known.column("gram").to_numpy()[is_gram], known.column("value").to_numpy()
-        order = np.argsort(keys)
-        keys, chances = keys[order], value[is_gram][order]
-        counts = dict(zip(known.column("word").filter(pa.array(~is_gram)).to_pylist(), value[~is_gram].tolist()))
+        value_of = _Lookup(known.column("key").to_numpy(), known.column("value").to_numpy())
         base, n_tokens, n_known, score = [], [], [], []
-        del known, value, is_gram, order
         for part in text_slices(texts.to_batches(), 128):
             data = part.column("text").to_pylist()
             sizes = np.array([len(t) + 1 for t in data])
-            own = chances[np.searchsorted(keys, grams(data))]
-            score.append(np.add.reduceat(own, np.cumsum(sizes) - sizes))
-            for one in data:
-                found = np.array([*map(counts.__getitem__, words(one)), ends])
-                base.append(np.log10((found + 1) / divisor).sum())
-                n_tokens.append(len(found))
-                n_known.append(int((found > 0).sum()))
-        columns = [texts.column("id"), texts.column("train"), pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64())]
-        columns += [pa.array(np.full(len(base), tokens, np.int64)), pa.array(base, pa.float64()), pa.array(np.concatenate(score))]
-        return pa.table(columns, names)
+            score.append(np.add.reduceat(value_of[grams(data)], np.cumsum(sizes) - sizes))
+            keys, sizes = word_keys(data)
+            # Every text ends with a token that training saw once per text.
+            counts = np.insert(value_of[keys], np.cumsum(sizes), ends)
+            starts = np.cumsum(sizes + 1) - (sizes + 1)
+            base.append(np.add.reduceat(np.log10((counts + 1) / divisor), starts))
+            n_known.append(np.add.reduceat((counts > 0).astype(np.int64), starts))
+            n_tokens.append(sizes + 1)
+        columns = [pa.array(np.concatenate(x)) for x in (n_tokens, n_known, base, score)]
+        columns.insert(2, pa.array(np.full(texts.num_rows, tokens, np.int64)))
+        return pa.table([texts.column("id"), texts.column("train"), *columns], names)
 
     names = ["id", "train", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kind = rows.schema["id"].dataType.simpleString()
