@@ -15,6 +15,7 @@ import zlib
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ from .text import column, read_table
 END_OF_DOCUMENT = 0
 VOCABULARY = "byte_bpe_50k.json"
 SALTS = 64
-# Words whose ids a task keeps at hand.
-CACHED_WORDS = 400_000
+# Words whose ids a worker keeps at hand. Frequent words come early, so the first ones stay.
+CACHED_WORDS = 1_000_000
 
 # A space beside other white space, or at either end of the text.
 _ODD_SPACE = regex.compile(r" (?:(?=\s)|(?<=\s )|$|(?<=^ ))")
@@ -46,10 +47,9 @@ class _WordIds(dict):
         self.tokenizer, self.before = tokenizer, before
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = np.array(self.tokenizer.encode(self.before + word, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
+        ids = array("I", self.tokenizer.encode(self.before + word, add_special_tokens=False).ids).tobytes()
+        if len(self) < CACHED_WORDS:
+            self[word] = ids
         return ids
 
 
@@ -70,6 +70,12 @@ class Encoder:
         return self.first[parts[0]] + b"".join(map(self.later.__getitem__, parts[1:]))
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> Encoder:
+    """One encoder per worker, so that later tasks find the words of earlier ones."""
+    return Encoder(path)
+
+
 def cut_documents(
     docs: DataFrame, vocabulary: str, capacity: int = 2048, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -82,7 +88,7 @@ def cut_documents(
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(vocabulary)
+        encode = _encoder(vocabulary)
         for part in text_slices(batches):
             owner, piece, start, length, crc = (array("q") for _ in range(5))
             for row, text in enumerate(part.column(1).to_pylist()):
