@@ -141,7 +141,7 @@ def train_language_model(docs: DataFrame, documents_per_language: int = 400, id_
     known = rows.where("language is not null and length(text) > 0")
     order = F.xxhash64("id")
     # The best of each of a few salts first, so that a common language is not sorted in one task.
-    salted = known.select("id", "language", F.pmod(order, F.lit(64)).alias("salt"))
+    salted = known.select("id", "language", F.pmod(order, F.lit(16)).alias("salt"))
     per_salt = F.row_number().over(Window.partitionBy("language", "salt").orderBy(order, "id"))
     per_language = F.row_number().over(Window.partitionBy("language").orderBy(order, "id"))
     drawn = salted.withColumn("place", per_salt).where(F.col("place") <= documents_per_language)
