@@ -72,6 +72,6 @@ def is_weekend(day: Column) -> Column:
 
 
 def month_after(month: Column) -> Column:
-    """The calendar month after a ``yyyyMM`` month."""
-    first = F.to_date(F.concat(month, F.lit("01")), "yyyyMMdd")
+    """The calendar month after a ``yyyyMM`` month; NULL for any other text."""
+    first = F.try_to_date(F.when(month.rlike(r"\A[0-9]{6}\z"), F.concat(month, F.lit("01"))), "yyyyMMdd")
     return F.date_format(F.add_months(first, 1), "yyyyMM")

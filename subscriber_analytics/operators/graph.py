@@ -153,4 +153,6 @@ def page_rank(
         dangling_mass = metrics["dangling_mass"]
         if metrics["change"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tolerance} after {max_iterations} iterations")
     return ranks.select(F.col("v").alias("number"), "rank")

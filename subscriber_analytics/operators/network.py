@@ -126,11 +126,12 @@ _CLEAN_SCHEMA = StructType(
 
 # Rows of the first, chunk-parallel pass: decided events, events left for the second pass, and
 # one summary per chunk with the walk's state at its end.
+# Times pass through Python as epoch microseconds, which no session time zone can shift.
 _CHUNK_SCHEMA = StructType(
-    _CLEAN_SCHEMA.fields
+    [f for f in _CLEAN_SCHEMA.fields if f.name != "ts"]
     + [
         StructField("_us", LongType()),
-        StructField("_chunk", TimestampType()),
+        StructField("_chunk", LongType()),
         StructField("_kind", StringType()),
         StructField("_synced", BooleanType()),
         StructField("_p_tmsi", StringType()),
@@ -179,7 +180,7 @@ def _trace_walkers(jump_km: float, fast_km: float, fast_kmh: float, radius_km: f
         return not (jumps(last, point) or jumps(prev[1], point))
 
     def event_row(r: dict, kind: str, hop=(None, None)) -> dict:
-        out = {k: r[k] for k in ("event_id", "imsi", "ts", "message", "tmsi", "province", "lat", "lon",
+        out = {k: r[k] for k in ("event_id", "imsi", "message", "tmsi", "province", "lat", "lon",
                                  "is_checked", "_us", "_chunk")}
         out.update(hop_km=hop[0], hop_s=hop[1], _kind=kind)
         return out
@@ -193,8 +194,6 @@ def _trace_walkers(jump_km: float, fast_km: float, fast_kmh: float, radius_km: f
                 pdf[c] = pd.to_numeric(pdf[c], errors="coerce").astype("float64")
             elif kind == "boolean":
                 pdf[c] = pd.array(pdf[c], dtype="boolean")
-            elif kind == "timestamp":
-                pdf[c] = pd.to_datetime(pdf[c])
             else:
                 pdf[c] = pdf[c].astype(object)
         return pdf
@@ -211,7 +210,8 @@ def _trace_walkers(jump_km: float, fast_km: float, fast_kmh: float, radius_km: f
         def summary() -> dict:
             prev, last = state["prev"], state["last"]
             return {
-                "imsi": key[0], "_chunk": key[1], "_kind": SUMMARY, "_synced": state["synced"],
+                # Not NULL, which would turn the column, and with it large event ids, into floats.
+                "event_id": 0, "imsi": key[0], "_chunk": key[1], "_kind": SUMMARY, "_synced": state["synced"],
                 "_p_tmsi": prev[0] if prev else None, "_p_lat": prev[1][0] if prev else None,
                 "_p_lon": prev[1][1] if prev else None, "_p_us": prev[1][2] if prev else None,
                 "_l_lat": last[0] if last else None, "_l_lon": last[1] if last else None,
@@ -292,27 +292,27 @@ def clean_trace_with_hops(located: DataFrame, chunk: str = "day") -> DataFrame:
         F.trim(F.col("tmsi")) != "null"
     )
     trace = located.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
-        *TRACE_COLUMNS,
+        *[c for c in TRACE_COLUMNS if c != "ts"],
         F.coalesce(checked, F.lit(False)).alias("is_checked"),
         F.unix_micros(F.col("ts")).alias("_us"),
-        F.date_trunc(chunk, F.col("ts")).alias("_chunk"),
+        F.unix_micros(F.date_trunc(chunk, F.col("ts"))).alias("_chunk"),
     )
     dtypes = {f.name: f.dataType.typeName() for f in _CHUNK_SCHEMA.fields}
     first_pass, second_pass = _trace_walkers(JUMP_KM, FAST_KM, FAST_KMH, EARTH_RADIUS_KM, dtypes)
     # Written once to the checkpoint folder: both the kept rows and the second pass read it.
     walked = materialize(
         trace.repartition("imsi", "_chunk")
-        .sortWithinPartitions("imsi", "_chunk", "ts", "event_id")
+        .sortWithinPartitions("imsi", "_chunk", "_us", "event_id")
         .mapInPandas(first_pass, _CHUNK_SCHEMA)
     )
     kind_order = F.when(F.col("_kind") == PENDING, 0).otherwise(1)
     finished = (
         walked.where(F.col("_kind") != KEPT)
         .repartition("imsi")
-        .sortWithinPartitions("imsi", "_chunk", kind_order, "ts", "event_id")
+        .sortWithinPartitions("imsi", "_chunk", kind_order, "_us", "event_id")
         .mapInPandas(second_pass, _CHUNK_SCHEMA)
     )
-    columns = [f.name for f in _CLEAN_SCHEMA.fields]
+    columns = [F.timestamp_micros("_us").alias("ts") if c == "ts" else F.col(c) for c in _CLEAN_SCHEMA.names]
     return walked.where(F.col("_kind") == KEPT).select(*columns).unionByName(finished.select(*columns))
 
 

@@ -460,21 +460,21 @@ def ingest_subscribers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load all profile rows into a new day-partitioned warehouse table and read it back."""
     rows = ingest.ingest_subscribers(Tables(spark, source_dir).subscribers)
     table = _load_into_new_table(spark, rows, "subscribers_wh")
-    return spark.table(table).select(*rows.columns)
+    return warehouse.read_partitioned(spark, table).select(*rows.columns)
 
 
 def ingest_devices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load all handset rows into a new day-partitioned warehouse table and read it back."""
     rows = ingest.ingest_devices(Tables(spark, source_dir).devices)
     table = _load_into_new_table(spark, rows, "devices_wh")
-    return spark.table(table).select(*rows.columns)
+    return warehouse.read_partitioned(spark, table).select(*rows.columns)
 
 
 def ingest_data_charges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load all data charging rows, balances unpacked, into a new day-partitioned table and read it back."""
     rows = ingest.ingest_data_charges(Tables(spark, source_dir).raw_data_charges)
     table = _load_into_new_table(spark, rows, "data_charges_wh")
-    return spark.table(table).select(*rows.columns)
+    return warehouse.read_partitioned(spark, table).select(*rows.columns)
 
 
 def quarantine_raw_data_charges(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -496,11 +496,10 @@ def quarantine_raw_data_charges(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def conform_columns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Relational target name of every column of the source tables."""
-    t = Tables(spark, source_dir)
+    """Relational target name of every column that the source tables have."""
     names = ["subscribers", "devices", "line_status", "billing", "calls", "data_sessions", "voice_charges",
              "raw_data_charges", "signalling", "cells"]
-    return export.conform_columns_frame(spark, {n: t[n] for n in names})
+    return export.conform_columns_frame(spark, {n: spark.read.parquet(table_path(source_dir, n)) for n in names})
 
 
 CONFORMED_VALUE_COLUMNS = ["msisdn", "address", "name", "registdate", "lac", "cell", "lat", "lon"]
@@ -522,12 +521,13 @@ def backup_table(
     url: str = jdbc.LOCAL_JDBC_URL,
     properties: dict[str, str] | None = None,
     num_partitions: int = 8,
+    names: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Copy the whole ``table`` to a relational table of the same name and read it back."""
+    """Copy the whole ``table``, every column that its files have, to a relational table of the same name and read it back."""
     props = dict(jdbc.LOCAL_JDBC_PROPERTIES if properties is None else properties)
-    source = Tables(spark, source_dir)[table]
-    export.backup_table(source, url, table, props, num_partitions=num_partitions)
-    conformed = export.conform_table(source)
+    source = spark.read.parquet(table_path(source_dir, table))
+    export.backup_table(source, url, table, props, num_partitions=num_partitions, names=names)
+    conformed = export.conform_table(source, names=names)
     back = jdbc.read_jdbc(spark, url, table, props)
     return back.select(*[F.col(c).cast(conformed.schema[c].dataType).alias(c) for c in conformed.columns])
 

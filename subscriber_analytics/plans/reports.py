@@ -326,7 +326,7 @@ def spend_band_transitions(months: DataFrame) -> DataFrame:
     small) pairs each month with the subscriber's previous one; a pair counts
     only when the two months are consecutive.
     """
-    real = months.where(F.substring(F.col("month"), 5, 2).isin([f"{m:02d}" for m in range(1, 13)])).select(
+    real = months.where(F.col("month").rlike(r"\A[0-9]{4}(0[1-9]|1[0-2])\z")).select(
         "msisdn", "month", "band"
     )
     w = Window.partitionBy("msisdn").orderBy("month")

@@ -13,6 +13,13 @@ LOCAL_JDBC_URL = "jdbc:derby:memory:subscriber_reports;create=true"
 LOCAL_JDBC_PROPERTIES = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
 
+def check_reachable(spark: SparkSession, url: str) -> None:
+    """Refuse the in-process database on a cluster, where every executor would open an empty one of its own."""
+    master = spark.sparkContext.master
+    if url == LOCAL_JDBC_URL and not (master == "local" or master.startswith("local[")):
+        raise ValueError(f"the in-process database only serves a local master, not {master}; give the target's JDBC URL")
+
+
 def publish_jdbc(
     df: DataFrame,
     url: str,
@@ -30,6 +37,7 @@ def publish_jdbc(
     connections.
     """
     check_identifier(table)
+    check_reachable(df.sparkSession, url)
     ready = materialize(df)
     if num_partitions is not None:
         ready = ready.coalesce(num_partitions)

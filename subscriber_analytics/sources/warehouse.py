@@ -11,6 +11,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 PARTITION_COLUMN = "activity_date"
@@ -77,16 +78,18 @@ def _in_target_order(df: DataFrame, target_columns: list[str]) -> DataFrame:
 
 
 def _spread_partitions(df: DataFrame, table_columns: list[str]) -> DataFrame:
-    """Cluster a small input by the partition column over all cores before a partitioned write.
+    """Bring the rows of each partition together before a partitioned write, at any size.
 
-    An input read as a few large splits would otherwise have one task write a
-    file into every day folder in turn. Inputs with at least one partition per
-    core (any large load) are written as they are, with no extra shuffle.
+    Small partitions are merged into few files and large ones split over tasks,
+    so the number of files follows the amount of data.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, table_columns[-1])
+    return df if df.isStreaming else df.hint("rebalance", F.col(f"`{table_columns[-1]}`"))
+
+
+def read_partitioned(spark: SparkSession, table: str) -> DataFrame:
+    """A partitioned warehouse table. Partition folders cannot hold empty text; the NULL they give becomes empty again."""
+    rows = spark.table(check_identifier(table))
+    return rows.withColumn(rows.columns[-1], F.coalesce(rows.columns[-1], F.lit("")))
 
 
 def append_partitioned(df: DataFrame, table: str) -> None:
