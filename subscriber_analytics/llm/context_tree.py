@@ -35,7 +35,7 @@ DEPTH = 5
 SPREAD = 3
 # Stands for the end of a text and for what lies before its start; never part of UTF-8.
 EDGE = b"\xff"
-CHUNK_BYTES = 32 << 20
+CHUNK_BYTES = 24 << 20
 # Distinct grams of this many slices of texts are merged at a time.
 SLICES_MERGED = 16
 
