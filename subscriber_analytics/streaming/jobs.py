@@ -3,8 +3,10 @@
 Every job reads its feed with the fixed source schema, keeps its progress in a
 checkpoint folder and writes so that a restart neither loses nor repeats rows:
 
-* stateless ingest and de-duplication write through the file sink, whose
-  commit log makes each micro-batch visible exactly once;
+* stateless ingest writes through the file sink, whose commit log makes each
+  micro-batch visible exactly once;
+* de-duplicated events go to a table partitioned by event day and batch, which
+  is itself the memory of what was written, so no event id is ever forgotten;
 * running aggregates write per micro-batch with ``foreachBatch`` into a folder
   partitioned by batch id, overwriting that one partition, so a replayed batch
   replaces its own earlier attempt; a key's current value is its row from the
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from ..functions.dates import activity_month
 from ..functions.geo import pad_code
@@ -35,8 +37,6 @@ from ..sources.tables import SCHEMAS
 from ..sources.warehouse import new_work_dir
 
 BATCH = "batch_id"
-# How long an event id is remembered after it arrives; re-delivered copies follow within minutes.
-COPY_DELAY = "1 hour"
 WINDOW = "15 minutes"
 
 
@@ -44,15 +44,16 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
     """A streaming DataFrame over the Parquet files of ``path`` with the table's fixed schema.
 
     ``path`` is a folder that new files arrive in; a single file is read as a
-    one-file glob. The arrival position (file, row) is kept in ``_file`` and ``_row``.
+    one-file glob. The arrival position is kept in ``_file`` (time of arrival, then name) and ``_row``.
     """
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path.endswith(".parquet"):
         path = path[:-1] + "[" + path[-1] + "]"
+    arrived = F.unix_micros("_metadata.file_modification_time").cast("string")
     return reader.parquet(path).select(
-        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
+        "*", F.concat_ws(" ", arrived, "_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
 
 
@@ -106,48 +107,74 @@ def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
 # --- signalling ----------------------------------------------------------------------------------
 
 
-def deduplicated_events(stream: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
-    """Signalling events with re-delivered copies dropped.
+EVENT_DAY = "event_day"
+EVENT_STORE_SCHEMA = StructType(
+    [*SCHEMAS["signalling"].fields, StructField(EVENT_DAY, DateType()), StructField(BATCH, LongType())]
+)
+
+
+def read_events(spark: SparkSession, store: str) -> DataFrame:
+    """The de-duplicated signalling events written so far."""
+    return spark.read.schema(EVENT_STORE_SCHEMA).parquet(store).drop(EVENT_DAY, BATCH)
+
+
+def _create_event_store(spark: SparkSession, store: str) -> None:
+    """An event table without rows, so that the first batch can read it; appending nothing to an old one is harmless."""
+    spark.createDataFrame([], EVENT_STORE_SCHEMA).write.mode("append").partitionBy(EVENT_DAY, BATCH).parquet(store)
+
+
+def _store_new_events(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
+    """Write the events of a micro-batch that ``store`` lacks and return them, read back.
 
-    An event id is remembered for ``delay`` after it arrives; copies follow
-    their original within minutes, so state stays bounded while no event is
-    ever dropped for arriving late (event-time watermarks would drop events
-    that arrive after later ones by more than the delay).
+    Copies of an event share its time, so they can only lie in the same event
+    days: those are all that is read of the store. Rows of this batch's own
+    earlier attempt are ignored and then replaced, so a replay changes nothing.
     """
-    return (
-        stream.drop("_file", "_row")
-        .withColumn("_seen_at", F.current_timestamp())
-        .withWatermark("_seen_at", delay)
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .drop("_seen_at")
+    spark = batch.sparkSession
+    events = batch.drop("_file", "_row").withColumn(EVENT_DAY, F.to_date("ts")).dropDuplicates(["event_id"])
+    # One row per calendar day that the batch touches, however many events it has.
+    days = [r[0] for r in batch.select(F.to_date("ts")).distinct().collect()]
+    stored = spark.read.schema(EVENT_STORE_SCHEMA).parquet(store).where(F.col(EVENT_DAY).isin(days))
+    earlier = stored.where(F.col(BATCH) < batch_id).select(EVENT_DAY, "event_id")
+    new = events.join(earlier, [EVENT_DAY, "event_id"], "left_anti").withColumn(BATCH, F.lit(batch_id).cast("long"))
+    (
+        new.select(*EVENT_STORE_SCHEMA.names)
+        .hint("rebalance", F.col(EVENT_DAY))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(EVENT_DAY, BATCH)
+        .parquet(store)
     )
+    written = spark.read.schema(EVENT_STORE_SCHEMA).parquet(store)
+    return written.where(F.col(EVENT_DAY).isin(days) & (F.col(BATCH) == batch_id)).drop(EVENT_DAY, BATCH)
 
 
-def signalling_dedupe(
-    stream: DataFrame, sink: str, checkpoint: str, delay: str = COPY_DELAY, available_now: bool = True
-) -> StreamingQuery:
-    """Write each signalling event once to ``sink``."""
-    writer = deduplicated_events(stream, delay).writeStream.format("parquet").outputMode("append")
-    return _start(writer, checkpoint, available_now).start(sink)
+def signalling_dedupe(stream: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Write each signalling event once to ``store``, however late it or its copies arrive."""
+    _create_event_store(stream.sparkSession, store)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _store_new_events(batch, batch_id, store)
+
+    return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now).start()
 
 
 def cell_load(
-    stream: DataFrame, increments: str, checkpoint: str, delay: str = COPY_DELAY, available_now: bool = True
+    stream: DataFrame, store: str, increments: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Distinct events per cell in 15-minute event-time windows, updated as events arrive.
 
-    Each micro-batch of de-duplicated events adds its counts per (window, cell)
-    to an increments folder under its batch id; a window's load is the sum of
-    its increments, so late events land in their own window whenever they come
-    and no per-window state is kept.
+    Each micro-batch adds the counts of the events that ``store`` lacked to an
+    increments folder under its batch id; a window's load is the sum of its
+    increments, so late events land in their own window whenever they come and
+    no per-window state is kept.
     """
-    counts_of = _window_counts
+    _create_event_store(stream.sparkSession, store)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _batch_writer(increments)(counts_of(batch), batch_id)
+        _batch_writer(increments)(_window_counts(_store_new_events(batch, batch_id, store)), batch_id)
 
-    writer = deduplicated_events(stream, delay).writeStream.outputMode("append").foreachBatch(write)
-    return _start(writer, checkpoint, available_now).start()
+    return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now).start()
 
 
 def _window_counts(events: DataFrame) -> DataFrame:
@@ -344,14 +371,14 @@ def streaming_signalling_dedupe(spark: SparkSession, source_dir: str) -> DataFra
     q = signalling_dedupe(read_stream(spark, _table(source_dir, "signalling"), "signalling"), f"{work}/events",
                           f"{work}/checkpoint")
     q.awaitTermination()
-    return spark.read.schema(SCHEMAS["signalling"]).parquet(f"{work}/events")
+    return read_events(spark, f"{work}/events")
 
 
 def streaming_cell_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream ``signalling`` into windowed cell load and read the current loads with provinces."""
     work = new_work_dir(spark, "cell_load_stream")
-    q = cell_load(read_stream(spark, _table(source_dir, "signalling"), "signalling"), f"{work}/increments",
-                  f"{work}/checkpoint")
+    q = cell_load(read_stream(spark, _table(source_dir, "signalling"), "signalling"), f"{work}/events",
+                  f"{work}/increments", f"{work}/checkpoint")
     q.awaitTermination()
     cells = spark.read.schema(SCHEMAS["cells"]).parquet(_table(source_dir, "cells"))
     return current_cell_load(spark, f"{work}/increments", cells)

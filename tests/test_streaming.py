@@ -1,9 +1,11 @@
 """Streaming jobs fed in two runs on one checkpoint give the batch answer: nothing lost, nothing doubled."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -78,7 +80,7 @@ def test_signalling_dedupe_restarts(spark, feed):
     sink, ckpt = f"{work}/sink", f"{work}/ckpt"
     _twice(lambda p: streaming.signalling_dedupe(streaming.read_stream(spark, p, "signalling", 1), sink, ckpt),
            live, rest)
-    got = spark.read.schema(SCHEMAS["signalling"]).parquet(sink)
+    got = streaming.read_events(spark, sink)
     want = Tables(spark, source).signalling.dropDuplicates(["event_id"])
     assert_same_rows(rows(got), rows(want))
 
@@ -87,7 +89,8 @@ def test_cell_load_restarts(spark, feed):
     source, make = feed
     live, rest, work = make("signalling")
     updates, ckpt = f"{work}/updates", f"{work}/ckpt"
-    _twice(lambda p: streaming.cell_load(streaming.read_stream(spark, p, "signalling", 1), updates, ckpt), live, rest)
+    _twice(lambda p: streaming.cell_load(streaming.read_stream(spark, p, "signalling", 1), f"{work}/events", updates,
+                                         ckpt), live, rest)
     t = Tables(spark, source)
     got = streaming.current_cell_load(spark, updates, t.cells)
     located = jobs.locate_events(spark, source)
@@ -160,3 +163,35 @@ def test_trace_cleaning_revises_late_events(spark, feed):
     got = streaming.current_traces(spark, f"{work}/results", f"{work}/versions")
     want = jobs.clean_location_traces(spark, source)
     assert_same_rows(rows(got), rows(want))
+
+
+def test_late_events_are_kept_and_late_copies_dropped(spark):
+    """Made-up events: a copy that comes batches later, an event a month behind the others, and a replayed batch."""
+    store = f"{tempfile.mkdtemp(prefix='run-')}/events"
+    streaming._create_event_store(spark, store)
+
+    def batch(batch_id, *events):
+        rows = [(i, "sim", dt.datetime.fromisoformat(ts), "m", None, "1", "2") for i, ts in events]
+        new = streaming._store_new_events(spark.createDataFrame(rows, SCHEMAS["signalling"]), batch_id, store)
+        return sorted(r.event_id for r in new.collect())
+
+    assert batch(0, (1, "2017-12-30 10:00"), (1, "2017-12-30 10:00"), (2, "2017-12-31 10:00")) == [1, 2]
+    assert batch(1, (3, "2017-12-31 11:00")) == [3]
+    assert batch(2, (1, "2017-12-30 10:00"), (4, "2017-12-01 10:00")) == [4]
+    assert batch(2, (1, "2017-12-30 10:00"), (4, "2017-12-01 10:00")) == [4]
+    assert sorted(r.event_id for r in streaming.read_events(spark, store).collect()) == [1, 2, 3, 4]
+
+
+def test_alerts_follow_arrival_not_file_names(spark):
+    """Made-up charges: the file that sorts last by name arrives first."""
+    work = tempfile.mkdtemp(prefix="run-")
+    for name, amount, arrived in (("b", "70", 1_500_000_000), ("a", "50", 1_500_000_100)):
+        path = f"{work}/live/{name}.parquet"
+        os.makedirs(f"{work}/live", exist_ok=True)
+        frame = pd.DataFrame({c: [None] for c in SCHEMAS["voice_charges"].names}, dtype="object")
+        frame[["a_subs", "activity_date", "core_balance"]] = ["849", "20171201", amount]
+        pq.write_table(pa.Table.from_pandas(frame, pa.schema([(c, pa.string()) for c in frame.columns])), path)
+        os.utime(path, (arrived, arrived))
+    stream = streaming.read_stream(spark, f"{work}/live", "voice_charges")
+    streaming.spend_alerts(stream, f"{work}/alerts", f"{work}/ckpt", threshold=60.0).awaitTermination()
+    assert rows(streaming.read_alerts(spark, f"{work}/alerts")) == [("849", "20171201", 1, 70.0)]
