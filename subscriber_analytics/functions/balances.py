@@ -29,7 +29,7 @@ BALANCE_ACCOUNTS: dict[str, str] = {
 BALANCE_COLUMNS = list(BALANCE_ACCOUNTS.values())
 
 
-def _tagged_pieces(balances: Column) -> Column:
+def balance_entries(balances: Column) -> Column:
     """Array of structs (account, listed, valid, amount, nonempty), one per ']' piece.
 
     The work is split over successive ``transform`` steps so that each piece is
@@ -76,7 +76,7 @@ def balance_scan(balances: Column) -> Column:
     scan. The result is a single ``aggregate`` expression: select it once as a
     column and read its fields from that column, so that it runs once per row.
     """
-    tagged = _tagged_pieces(balances)
+    tagged = balance_entries(balances)
     init = F.struct(
         *[F.lit(0.0).alias(name) for name in BALANCE_COLUMNS],
         F.lit(False).alias("stopped"),

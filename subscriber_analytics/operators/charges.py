@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.balances import BALANCE_ACCOUNTS, balance_entries
 from ..functions.bands import spend_band
-from ..functions.dates import activity_month, bill_month, month_of_year
+from ..functions.dates import activity_month, bill_month, day_key_from_begin_date, month_of_year
 from ..functions.numeric_text import parse_amount
 
 CALL_ATTEMPT = "OutgoingCallAttempt"
@@ -134,3 +135,40 @@ def spend_bands(combined: DataFrame, edges: list[float] | None = None) -> DataFr
     )
     with_totals = combined.withColumn("core_total", core_total).withColumn("other_total", other_total)
     return with_totals.withColumn("band", spend_band(F.col("core_total"), edges))
+
+
+def balance_account_ledger(raw_data_charges: DataFrame, account_names: dict[str, str] = BALANCE_ACCOUNTS) -> DataFrame:
+    """Monthly movements on every balance account found in the packed balances, listed by ingest or not.
+
+    ``account_names`` only names accounts; one that it lacks is reported with a
+    NULL name. Entries are summed per subscriber first, which gives the distinct
+    subscribers without a second pass.
+    """
+    entry = F.col("entry")
+    per_subscriber = (
+        raw_data_charges.select(
+            "a_subs",
+            activity_month(day_key_from_begin_date(F.col("begin_date"))).alias("month"),
+            F.explode(balance_entries(F.col("balances_info"))).alias("entry"),
+        )
+        .where(entry["nonempty"])
+        .groupBy("month", entry["account"].alias("account"), "a_subs")
+        .agg(
+            F.count(F.lit(1)).alias("entries"),
+            F.count_if(~entry["valid"]).alias("unreadable"),
+            F.sum(entry["amount"]).alias("amount"),
+        )
+    )
+    name = F.lit(None).cast("string")
+    for account, label in account_names.items():
+        name = F.when(F.col("account") == account, F.lit(label)).otherwise(name)
+    return (
+        per_subscriber.groupBy("month", "account")
+        .agg(
+            F.sum("entries").alias("entries"),
+            F.sum("unreadable").alias("unreadable"),
+            F.sum("amount").alias("amount"),
+            F.count("a_subs").alias("subscribers"),
+        )
+        .select("month", "account", name.alias("account_name"), "entries", "unreadable", "amount", "subscribers")
+    )

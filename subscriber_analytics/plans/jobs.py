@@ -8,10 +8,15 @@ checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import audits, charges, cohorts, export, graph, ingest, models, network, phone_numbers, profiles, usage
+from ..operators import (
+    audits, charges, cohorts, export, graph, ingest, models, network, partners, phone_numbers, profiles, pseudonyms,
+    travel, usage,
+)
 from ..sources import jdbc, warehouse
 from ..sources.tables import Tables, scan_source, scan_warehouse, table_path
 from . import reports
@@ -379,6 +384,16 @@ def subscriber_mobility_daily(spark: SparkSession, source_dir: str) -> DataFrame
     return network.subscriber_mobility_daily(network.clean_trace_with_hops(_located(Tables(spark, source_dir))))
 
 
+def province_travel_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Journeys between provinces and distinct travellers per day, from cleaned traces."""
+    return travel.province_travel_flows(clean_location_traces(spark, source_dir))
+
+
+def locate_missing_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated province and position of cells that the cell table lacks."""
+    return travel.locate_missing_cells(_located(Tables(spark, source_dir)))
+
+
 def cell_traffic_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events and distinct SIMs per cell and day."""
     t = Tables(spark, source_dir)
@@ -431,6 +446,26 @@ def balance_parse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.balance_parse_audit(Tables(spark, source_dir).raw_data_charges)
 
 
+def balance_account_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Entries, amounts and subscribers per month and balance account, accounts that ingest skips included."""
+    return charges.balance_account_ledger(Tables(spark, source_dir).raw_data_charges)
+
+
+# --- traffic with other operators --------------------------------------------------------------
+
+
+def interconnect_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minutes and SMS exchanged with each partner network per month, and the balance owed."""
+    t = Tables(spark, source_dir)
+    return partners.interconnect_settlement(t.calls, t.tariffs)
+
+
+def roaming_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calls, SMS and data per number, visited foreign network and month."""
+    t = Tables(spark, source_dir)
+    return partners.roaming_usage(t.calls, t.raw_data_charges, t.attachments)
+
+
 # --- scans, ingest and export ------------------------------------------------------------------
 
 
@@ -532,6 +567,43 @@ def backup_table(
     return back.select(*[F.col(c).cast(conformed.schema[c].dataType).alias(c) for c in conformed.columns])
 
 
+SOURCE_TABLES = ["subscribers", "devices", "line_status", "billing", "calls", "data_sessions", "voice_charges",
+                 "raw_data_charges", "signalling", "cells", "attachments", "tariffs"]
+BACKUP_NAMES = {"cells": ["area", "cell_code", "region", "latitude", "longitude"]}
+
+
+def backup_warehouse(
+    spark: SparkSession,
+    source_dir: str,
+    url: str = jdbc.LOCAL_JDBC_URL,
+    properties: dict[str, str] | None = None,
+    names: dict[str, list[str]] | None = None,
+) -> DataFrame:
+    """Copy every source table to a relational database; per column, what the copy replaced or cut."""
+    props = dict(jdbc.LOCAL_JDBC_PROPERTIES if properties is None else properties)
+    tables = {name: spark.read.parquet(table_path(source_dir, name)) for name in SOURCE_TABLES}
+    return export.backup_tables(tables, url, props, BACKUP_NAMES if names is None else names)
+
+
+RELEASED_FEEDS = ["calls", "data_sessions", "voice_charges", "billing", "line_status"]
+# Spark hides settings with "secret" in their name from its logs and pages.
+PSEUDONYM_KEY_SETTING = "spark.subscriber_analytics.pseudonym.secret"
+
+
+def pseudonymised_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write copies of the usage feeds with keyed pseudonyms for phone numbers and return the released calls.
+
+    The key is read from the session setting ``PSEUDONYM_KEY_SETTING``. Without
+    one, a random key is made and forgotten, so the copies of this run join with
+    each other and with no other release.
+    """
+    key = (spark.conf.get(PSEUDONYM_KEY_SETTING, None) or secrets.token_hex(32)).encode()
+    release = warehouse.new_work_dir(spark, "released_feeds")
+    for name in RELEASED_FEEDS:
+        pseudonyms.pseudonymise(Tables(spark, source_dir)[name], key).write.parquet(table_path(release, name))
+    calls = spark.read.parquet(table_path(release, "calls"))
+    return calls.withColumnsRenamed({"a_subs": "caller", "b_subs": "called"})
+
 
 # --- graph, sketches and models ----------------------------------------------------------------
 

@@ -71,7 +71,14 @@ def charge_segment_report(
     voice_charges: DataFrame, raw_data_charges: DataFrame, line_status: DataFrame, subscribers: DataFrame
 ) -> DataFrame:
     """Subscribers and spend by province, registration year, month and spend band."""
-    months = subscriber_months(voice_charges, raw_data_charges)
+    return charge_segments_of_ingested(voice_charges, ingest_data_charges(raw_data_charges), line_status, subscribers)
+
+
+def charge_segments_of_ingested(
+    voice_charges: DataFrame, data_charges: DataFrame, line_status: DataFrame, subscribers: DataFrame
+) -> DataFrame:
+    """The charge segment report over data charges that are already ingested, by their stored account totals."""
+    months = spend_bands(combine_charges(monthly_voice_charges(voice_charges), monthly_data_charges(data_charges)))
     dim = subscriber_dimension(line_status, subscribers)
     rows = months.join(dim, "msisdn", "inner")
     return (

@@ -50,3 +50,9 @@ def publish_jdbc(
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
     return spark.read.jdbc(url, check_identifier(table), properties=dict(properties or {}))
+
+
+def count_rows(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> int:
+    """Rows of a relational table, counted by the database."""
+    query = f"SELECT count(*) AS n FROM {check_identifier(table)}"
+    return int(spark.read.format("jdbc").options(url=url, query=query, **(properties or {})).load().first()[0])

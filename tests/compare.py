@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "subscribers", "devices", "line_status", "billing", "calls", "data_sessions", "voice_charges",
-    "raw_data_charges", "signalling", "cells",
+    "raw_data_charges", "signalling", "cells", "attachments", "tariffs",
 ]
 
 
