@@ -12,9 +12,9 @@ from subscriber_analytics.plans import jobs
 WRITING = {
     "charge_segment_report", "publish_report_table", "backup_table", "ingest_subscribers", "ingest_devices",
     "ingest_data_charges", "quarantine_raw_data_charges", "call_graph_components", "call_graph_rank",
-    "churn_prediction", "subscriber_segmentation", "conform_columns",
+    "churn_prediction", "subscriber_segmentation", "conform_columns", "backup_warehouse", "pseudonymised_feeds",
 }
-PYTHON_ALLOWED = {"clean_location_traces", "subscriber_mobility_daily"}
+PYTHON_ALLOWED = {"clean_location_traces", "subscriber_mobility_daily", "province_travel_flows"}
 PLANNED = sorted(
     n for n in dir(jobs)
     if not n.startswith("_") and callable(getattr(jobs, n)) and getattr(jobs, n).__module__ == jobs.__name__
