@@ -7,12 +7,14 @@ many versions never needs its rows gathered and sorted in one place.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import version_time
 from ..sources.tables import DEVICE_COLUMNS, SUBSCRIBER_COLUMNS
-from ..sources.warehouse import check_identifier, checkpoint_root, materialize, replace_partitions
+from ..sources.warehouse import check_identifier
 
 PROFILE_OUTPUT = SUBSCRIBER_COLUMNS + ["version_time"]
 
@@ -90,6 +92,7 @@ def latest_device_per_subscriber(devices: DataFrame) -> DataFrame:
 
 
 PROFILE_BUCKETS = 64
+_BUCKETS_PROPERTY = "profile.buckets"
 
 
 def profile_bucket(msisdn: F.Column, buckets: int = PROFILE_BUCKETS) -> F.Column:
@@ -97,37 +100,50 @@ def profile_bucket(msisdn: F.Column, buckets: int = PROFILE_BUCKETS) -> F.Column
     return F.pmod(F.xxhash64(msisdn), F.lit(buckets)).cast("int")
 
 
-def create_profile_table(spark, table: str, location: str) -> str:
-    """An empty current-profile table partitioned by :func:`profile_bucket`."""
+def create_profile_table(spark, table: str, location: str, buckets: int = PROFILE_BUCKETS) -> str:
+    """An empty current-profile table partitioned by :func:`profile_bucket`.
+
+    ``buckets`` is kept with the table. A merge rewrites whole buckets, so
+    choose it such that a bucket is a file or two.
+    """
     check_identifier(table)
     cols = ", ".join(
         [f"`{c}` string" for c in SUBSCRIBER_COLUMNS] + ["`version_time` timestamp", "`bucket` int"]
     )
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet PARTITIONED BY (bucket) "
-              f"LOCATION '{location}'")
+              f"LOCATION '{location}' TBLPROPERTIES ('{_BUCKETS_PROPERTY}' = '{int(buckets)}')")
     return table
 
 
-def upsert_profiles(batch: DataFrame, table: str, buckets: int = PROFILE_BUCKETS) -> None:
+def upsert_profiles(batch: DataFrame, table: str) -> None:
     """Merge a batch of raw profile rows into the current-profile ``table``.
 
-    Only the partitions holding numbers of the batch are read, merged (a number
-    keeps the higher-ranked of its current row and the batch's best row) and
-    replaced. The merged partitions are checkpointed first, which both cuts the
-    read of the table out of the plan that overwrites it and makes a re-run
-    after a failure start from a consistent table. Applying a batch twice
-    changes nothing.
+    Only the partitions holding numbers of the batch are read and merged (a
+    number keeps the higher-ranked of its current row and the batch's best row).
+    The merged partitions are written to a new folder of their own, and then
+    each partition is pointed at its new files. A run stopped at any point
+    leaves every partition whole, old or new, and applying the batch again gives
+    the same table. Replaced files stay for readers that still use them; remove
+    them as the warehouse's retention allows.
     """
     spark = batch.sparkSession
-    checkpoint_root(spark)
-    incoming = with_version_time(batch).select(*PROFILE_OUTPUT).withColumn("bucket", profile_bucket(F.col("msisdn"),
-                                                                                                    buckets))
-    touched = incoming.select("bucket").distinct()
-    current = spark.table(table).join(touched, "bucket", "left_semi")
-    merged = _best_profile(current.unionByName(incoming), ["msisdn"]).withColumn(
-        "bucket", profile_bucket(F.col("msisdn"), buckets)
-    )
-    replace_partitions(materialize(merged), table)
+    details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {check_identifier(table)}").collect()}
+    buckets = int(spark.sql(f"SHOW TBLPROPERTIES {table} ('{_BUCKETS_PROPERTY}')").first()["value"])
+    bucket = profile_bucket(F.col("msisdn"), buckets)
+    incoming = with_version_time(batch).select(*PROFILE_OUTPUT, bucket.alias("bucket"))
+    # At most one row per bucket.
+    touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    current = spark.table(table).where(F.col("bucket").isin(touched))
+    merged = _best_profile(current.unionByName(incoming), ["msisdn"]).withColumn("bucket", bucket)
+    written = f"{details['Location'].rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
+    merged.hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(written)
+    known = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    for n in touched:
+        place = f"PARTITION (bucket = {n})"
+        change = f"{place} SET LOCATION" if f"bucket={n}" in known else f"ADD {place} LOCATION"
+        spark.sql(f"ALTER TABLE {table} {change} '{written}/bucket={n}'")
 
 
 def read_profile_table(spark, table: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import activity_month, bill_month, month_after
+from ..functions.dates import activity_month, bill_month, day_key_from_begin_date, month_after
 from ..functions.numeric_text import canonical_number, parse_amount
 from ..functions.text import int_or_null
 from ..operators.charges import (
@@ -222,6 +222,20 @@ def cohort_usage_report_compat(
     return _usage_report(rows, cohort_sizes_compat(subscribers, year))
 
 
+def _activity(
+    calls: DataFrame, data_sessions: DataFrame, voice_charges: DataFrame, raw_data_charges: DataFrame
+) -> DataFrame:
+    """(msisdn, month) of every row of the four usage and charge feeds."""
+    def months(df: DataFrame, day: F.Column) -> DataFrame:
+        return df.select(F.col("a_subs").alias("msisdn"), activity_month(day).alias("month"))
+
+    dated = [months(df, F.col("activity_date")) for df in (calls, data_sessions, voice_charges)]
+    rows = months(raw_data_charges, day_key_from_begin_date(F.col("begin_date")))
+    for feed in dated:
+        rows = rows.unionByName(feed)
+    return rows
+
+
 def activity_months(
     calls: DataFrame, data_sessions: DataFrame, voice_charges: DataFrame, raw_data_charges: DataFrame
 ) -> DataFrame:
@@ -230,17 +244,7 @@ def activity_months(
     The month is the first six characters of the day key, so a data charge with
     the fallback day counts in month ``201700``.
     """
-    def months(df: DataFrame, number: str, day: F.Column) -> DataFrame:
-        return df.select(F.col(number).alias("msisdn"), activity_month(day).alias("month"))
-
-    data = ingest_data_charges(raw_data_charges)
-    return (
-        months(calls, "a_subs", F.col("activity_date"))
-        .unionByName(months(data_sessions, "a_subs", F.col("activity_date")))
-        .unionByName(months(voice_charges, "a_subs", F.col("activity_date")))
-        .unionByName(months(data, "a_subs", F.col("activity_date")))
-        .distinct()
-    )
+    return _activity(calls, data_sessions, voice_charges, raw_data_charges).distinct()
 
 
 def _join_on_province(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -268,33 +272,20 @@ def approx_active_subscribers(
     data_sessions: DataFrame,
     voice_charges: DataFrame,
     raw_data_charges: DataFrame,
-    lg_config_k: int = 14,
+    relative_error: float = 0.015,
 ) -> DataFrame:
-    """Estimated distinct active members per (province, month) from mergeable HLL sketches.
+    """Estimated distinct active members per (province, month) from HyperLogLog++ sketches.
 
-    Each feed is first reduced to its distinct (subscriber, month) pairs (map-side,
-    so the join sees one row per pair rather than per record), then to one sketch
-    per (province, month); the four feeds' sketches are unioned without a global
-    de-duplication across feeds. Sketches can be stored and merged with later loads.
+    The stacked feeds meet the members in one join and are sketched right after
+    it, so activity is never de-duplicated exactly and only one sketch per task,
+    province and month is shuffled. Spark keeps these sketches in its hash
+    aggregate at any number of groups, so the rows are not sorted for them.
     """
-    data = ingest_data_charges(raw_data_charges)
-    members = dim.select("msisdn", "province")
-
-    def sketches(df: DataFrame) -> DataFrame:
-        return (
-            df.select(F.col("a_subs").alias("msisdn"), activity_month(F.col("activity_date")).alias("month"))
-            .distinct()
-            .join(members, "msisdn", "inner")
-            .groupBy("province", "month")
-            .agg(F.hll_sketch_agg("msisdn", lg_config_k).alias("sketch"))
-        )
-
-    stacked = (
-        sketches(calls).unionByName(sketches(data_sessions)).unionByName(sketches(voice_charges))
-        .unionByName(sketches(data))
-    )
-    return stacked.groupBy("province", "month").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("active_estimate")
+    active = _activity(calls, data_sessions, voice_charges, raw_data_charges)
+    return (
+        active.join(dim.select("msisdn", "province"), "msisdn", "inner")
+        .groupBy("province", "month")
+        .agg(F.approx_count_distinct("msisdn", relative_error).cast("double").alias("active_estimate"))
     )
 
 

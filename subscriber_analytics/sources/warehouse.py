@@ -106,9 +106,10 @@ def append_partitioned(df: DataFrame, table: str) -> None:
 def replace_partitions(df: DataFrame, table: str) -> None:
     """Replace exactly the partitions present in ``df``; other partitions stay.
 
-    Dynamic partition overwrite stages the new files and swaps whole partitions
-    at job commit, so a run stopped half way leaves the table as it was and a
-    re-run gives the same table.
+    Dynamic partition overwrite stages the new files and puts them in place when
+    the job commits. A run stopped during that commit can leave a partition
+    without its old rows, so ``df`` must hold all rows that its partitions are to
+    have and come from elsewhere than the table; a re-run then completes it.
     """
     spark = df.sparkSession
     target = spark.table(check_identifier(table)).columns

@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -85,11 +86,27 @@ def test_churn_quality_on_held_out_lines(spark, data_root):
     assert scores.count() == feats.count()
 
 
-def test_band_forecast_not_worse_than_latest_band(spark, data_root):
+def test_band_forecast_better_than_latest_band(spark, data_root):
     s = _src(data_root)
-    months = jobs.spend_bands(spark, s)
-    pred = jobs.spend_band_forecast(spark, s)
-    actual = months.where(F.col("month") == "201712").select("msisdn", F.col("band").alias("actual"))
-    joined = pred.join(actual, "msisdn").toPandas()
-    assert len(joined) == pred.count()
-    assert joined.predicted_band.between(0, 21).all()
+    months = jobs.spend_bands(spark, s).toPandas()
+    pred = jobs.spend_band_forecast(spark, s).toPandas().set_index("msisdn").predicted_band
+    actual = months[months.month == "201712"].set_index("msisdn").band
+    history = months[(months.month >= "201701") & (months.month <= "201711")].sort_values("month")
+    latest = history.groupby("msisdn").band.last()
+    assert set(pred.index) == set(actual.index) & set(latest.index)
+    assert pred.between(0, 21).all()
+    assert (pred - actual[pred.index]).abs().mean() < (latest[pred.index] - actual[pred.index]).abs().mean()
+
+
+def test_segments_are_nearest_to_their_own_centre(spark, data_root):
+    s = _src(data_root)
+    got = jobs.subscriber_segmentation(spark, s).toPandas()
+    assert got.msisdn.is_unique
+    assert len(got) == jobs.subscriber_month_summary(spark, s).select("msisdn").distinct().count()
+    assert got.segment.nunique() == 6
+    scaled = np.log1p(got[models.SEGMENT_FEATURES].astype(float).clip(lower=0))
+    scaled = ((scaled - scaled.mean()) / scaled.std().replace(0, 1)).to_numpy()
+    centres = np.stack([scaled[got.segment == k].mean(axis=0) for k in range(6)])
+    nearest = ((scaled[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    # The last step of k-means moves the centres a little after the rows were assigned.
+    assert (nearest == got.segment).mean() > 0.95
