@@ -36,7 +36,10 @@ class ByteGru:
     def __init__(self, languages: list[str], seed: int = 3):
         random = np.random.default_rng(seed)
         self.languages = languages
-        draw = lambda *shape, scale: (random.standard_normal(shape) * scale).astype(np.float32)
+
+        def draw(*shape: int, scale: float) -> np.ndarray:
+            return (random.standard_normal(shape) * scale).astype(np.float32)
+
         self.weights = {}
         for side in "fb":
             self.weights["x" + side] = draw(256, 3 * HIDDEN, scale=0.3)

@@ -91,14 +91,18 @@ def write_archives(records: DataFrame, folder: str, date: Column | None = None,
     Line ends are taken out of URIs so that they cannot add headers.
     """
     end = F.lit("\r\n")
-    when = F.date_format(F.coalesce(date, F.current_timestamp()) if date is not None else F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    written = F.current_timestamp() if date is None else F.coalesce(date, F.current_timestamp())
+    when = F.date_format(F.to_utc_timestamp(written, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     payload = F.coalesce(F.col("payload"), F.lit(b""))
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
         F.col("payload_bytes").cast("string"),
         F.lit("\r\n\r\n"),
     )
-    header = lambda name, value: F.concat(F.lit(f"{name}: "), value)
+
+    def header(name: str, value: Column) -> Column:
+        return F.concat(F.lit(f"{name}: "), value)
+
     revisit = F.col("payload").isNull()
     headers = F.concat_ws(
         "\r\n",
@@ -133,7 +137,9 @@ def parse_archive(stream: io.BufferedIOBase) -> Iterator[tuple]:
             found[name.lower()] = value.strip()
         return found
 
-    urn = lambda value: value and value.removeprefix("<urn:record:").removesuffix(">")
+    def urn(value: str | None) -> str | None:
+        return value and value.removeprefix("<urn:record:").removesuffix(">")
+
     while line := stream.readline():
         if not line.strip():
             continue

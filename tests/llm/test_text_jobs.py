@@ -47,6 +47,19 @@ def test_archives_round_trip(spark, tmp_path):
         assert r["payload"] == (data if first == i else None)
 
 
+def test_archive_dates_are_utc(spark, tmp_path):
+    pages = spark.createDataFrame([(1, "http://x", "a")], "page_id long, url string, html string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        date = F.timestamp_seconds(F.lit(1_500_000_000))
+        warc.write_archives(warc.page_records(pages), str(tmp_path / "dated"), date, compression="none")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    lines = [r["value"].strip() for r in spark.read.text(str(tmp_path / "dated")).collect()]
+    assert "WARC-Date: 2017-07-14T02:40:00Z" in lines
+
+
 def test_context_tree_probabilities_add_up_and_match_word_baseline(spark):
     texts = sentences(40) + [None, "", "é"]
     docs = made_up(spark, texts).withColumn("train", F.col("doc_id") % 3 != 0)
@@ -111,7 +124,10 @@ def test_network_gradients_match_differences():
     model = language.ByteGru(["a", "b"])
     model.weights = {k: v.astype(np.float64) for k, v in model.weights.items()}
     data, labels = np.random.default_rng(1).integers(0, 256, (6, 4)), np.array([0, 1, 1, 0])
-    loss = lambda: -np.log(model.positions(data)[:, np.arange(4), labels]).mean()
+
+    def loss():
+        return -np.log(model.positions(data)[:, np.arange(4), labels]).mean()
+
     slopes = model.gradients(data, labels)
     for name, place in (("hf", (1, 2)), ("hb", (3, 20)), ("xf", (data[2, 1], 9)), ("out", (4, 1)), ("xb", (data[0, 0], 17))):
         weight = model.weights[name]
