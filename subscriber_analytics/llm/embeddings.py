@@ -9,7 +9,9 @@ without looking at every direction. Vectors are joined on filters, and only
 pairs that share one are compared, exactly and in double precision.
 
 The number of filters grows with the number of vectors, and the height of the
-caps with it, so that the vectors per filter stay about as many at any size.
+caps with it. The height is set so that all but one in a hundred pairs at the
+wanted cosine share a filter, whatever the number of vectors; several
+independent codes keep a pair that one code serves badly from being missed.
 """
 
 from __future__ import annotations
@@ -29,36 +31,61 @@ from .batches import text_slices, whole_groups
 from .text import column, join_groups, read_table
 
 BLOCKS = 2
-VECTORS_PER_FILTER = 64
+CODES = 8
+VECTORS_PER_DIRECTION = 10
+# The share of pairs with exactly the wanted cosine that meet in a filter; nearer pairs meet more often.
+RECALL = 0.99
+SAMPLED_PAIRS = 1_000
 COMPARED_AT_ONCE = 1024
 
 
-def cap_height(similarity: float, directions: int, common: float) -> float:
-    """The height, in standard deviations, at which similar vectors share ``common`` of the directions on average."""
-    x = np.linspace(0, 9, 4001)
-    density = np.exp(-x * x / 2) / math.sqrt(2 * math.pi)
-    erfc = np.vectorize(math.erfc)
-    low, high = 0.0, 8.0
-    for _ in range(40):
-        height = (low + high) / 2
-        second = erfc((height - similarity * x) / math.sqrt(2 * (1 - similarity**2))) / 2
-        both = np.where(x >= height, density * second, 0).sum() * (x[1] - x[0])
-        low, high = (height, high) if directions * both > common else (low, height)
-    return low
+def random_pairs(dimensions: int, similarity: float, pairs: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors and, for each, another at exactly this cosine."""
+    one, other = random.standard_normal((2, pairs, dimensions))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(1, keepdims=True) * one
+    other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-12)
+    return one, similarity * one + math.sqrt(max(0.0, 1 - similarity**2)) * other
+
+
+def _undominated(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The points (a, b) that no other point reaches in both."""
+    order = np.lexsort((-b, -a))
+    b = b[order]
+    kept = np.r_[True, b[1:] > np.maximum.accumulate(b)[:-1]]
+    return a[order[kept]], b[kept]
 
 
 class CapFilters:
-    """A random product code and its list decoder."""
+    """Random product codes, each with its own rotation, and their list decoder.
+
+    The height of the caps is measured, not derived: it is the one that
+    ``RECALL`` of random pairs reach together in some direction of these codes.
+    As the rotations are random, that holds for any pair of vectors.
+    """
 
-    def __init__(self, dimensions: int, vectors: int, similarity: float, common: float = 12.0, seed: int = 7):
+    def __init__(self, dimensions: int, vectors: int, similarity: float, seed: int = 7):
         random = np.random.default_rng(seed)
-        self.rotation = np.linalg.qr(random.standard_normal((dimensions, dimensions)))[0]
-        self.words = max(16, math.ceil((vectors / VECTORS_PER_FILTER * common) ** (1 / BLOCKS)))
-        self.parts = np.array_split(np.arange(dimensions), BLOCKS)
-        self.codes = [random.standard_normal((self.words, len(part))) for part in self.parts]
-        for code, part in zip(self.codes, self.parts):
-            code *= math.sqrt(len(part) / dimensions) / np.maximum(np.linalg.norm(code, axis=1, keepdims=True), 1e-12)
-        self.height = cap_height(similarity, self.words**BLOCKS, common) / math.sqrt(dimensions)
+        self.words = max(16, math.ceil((vectors / VECTORS_PER_DIRECTION) ** (1 / BLOCKS)))
+        parts = np.array_split(np.arange(dimensions), BLOCKS)
+        # One matrix per code and block, with the rotation worked in.
+        self.codes = []
+        for _ in range(CODES):
+            rotation = np.linalg.qr(random.standard_normal((dimensions, dimensions)))[0]
+            blocks = []
+            for part in parts:
+                code = random.standard_normal((self.words, len(part)))
+                code *= math.sqrt(len(part) / dimensions) / np.maximum(np.linalg.norm(code, axis=1, keepdims=True), 1e-12)
+                blocks.append(rotation[:, part] @ code.T)
+            self.codes.append(blocks)
+        reached = np.full(SAMPLED_PAIRS, -np.inf)
+        one, other = random_pairs(dimensions, similarity, SAMPLED_PAIRS, random)
+        for blocks in self.codes:
+            scores = [(one @ block, other @ block) for block in blocks]
+            for pair in range(SAMPLED_PAIRS):
+                (a, b), (c, d) = (_undominated(x[pair], y[pair]) for x, y in scores)
+                reached[pair] = max(reached[pair], np.minimum(a[:, None] + c, b[:, None] + d).max())
+        self.height = float(np.quantile(reached, 1 - RECALL, method="lower"))
 
     def passed(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(row, filter) for every filter that each unit vector passes.
@@ -66,17 +93,16 @@ class CapFilters:
         Code words of the second block are sorted by score, so for a word of the
         first block the ones that reach the height are a prefix of the list.
         """
-        turned = units @ self.rotation
-        first, second = (turned[:, part] @ code.T for part, code in zip(self.parts, self.codes))
         rows, filters = [], []
-        for row, (a, b) in enumerate(zip(first, second)):
-            order = np.argsort(-b)
-            reach = np.searchsorted(-b[order], a - self.height, "right")
-            hit = np.flatnonzero(reach)
-            count = reach[hit]
-            place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            filters.append(np.repeat(hit, count) * self.words + order[place])
-            rows.append(np.full(len(place), row))
+        for code, blocks in enumerate(self.codes):
+            for row, (a, b) in enumerate(zip(*(units @ block for block in blocks))):
+                order = np.argsort(-b)
+                reach = np.searchsorted(-b[order], a - self.height, "right")
+                hit = np.flatnonzero(reach)
+                count = reach[hit]
+                place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                filters.append((code * self.words + np.repeat(hit, count)) * self.words + order[place])
+                rows.append(np.full(len(place), row))
         return np.concatenate(rows or [np.zeros(0, int)]), np.concatenate(filters or [np.zeros(0, int)])
 
 

@@ -112,6 +112,19 @@ def test_similar_vectors_match_all_pairs(spark):
         assert (found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) == (0, i, True)
 
 
+@pytest.mark.parametrize("vectors", [5_000, 1_000_000, 100_000_000])
+def test_pairs_at_the_least_cosine_share_a_filter_at_any_table_size(vectors):
+    caps = embeddings.CapFilters(64, vectors, 0.9)
+    random_ = np.random.default_rng(3)
+    one, apart = random_.standard_normal((2, 500, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    apart -= (apart * one).sum(1, keepdims=True) * one
+    other = 0.9 * one + 0.19**0.5 * apart / np.linalg.norm(apart, axis=1, keepdims=True)
+    first, second = (set(zip(*map(np.ndarray.tolist, caps.passed(x)))) for x in (one, other))
+    assert len({row for row, _ in first & second}) >= 0.97 * 500
+    assert len(first) <= 100 * 500
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert exact_dedup.exact_duplicates(none).count() == 0
