@@ -1,117 +1,201 @@
 """Toxicity from the nearest labelled examples.
 
-Texts are TF-IDF vectors over word beginnings that tell the labels apart, and
-the labelled examples with the highest cosine vote on a document. The search
-is exact: examples stand in blocks, the index knows the highest weight of each
-term in each block, and blocks are read from the most promising on until no
-other can hold a nearer example.
+Texts are TF-IDF vectors over all terms of the labelled examples, and the
+examples with the highest cosine vote on a document. Terms found more often in
+toxic examples weigh more, by their relevance frequency; none is left out, so
+a wording or language with few examples still counts. Terms in no example
+would lower all cosines of a document alike and are not looked up.
+
+The search is exact: each document is compared with every example, by a matrix
+product over the common terms and by lists of examples over the others.
 
 The classifier is fitted on at most ``max_examples`` labelled rows, half of
 them toxic if there are enough; votes are weighted back to the shares that the
-labels have. Terms, weights and index then have a fixed size, and every text
-is scored whole.
+labels have. Document frequencies are those of the whole corpus.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
 from ..sources.warehouse import materialize
 from .batches import text_slices
-from .text import column, read_table, remainder_of_id, words
+from .text import column, read_table, remainder_of_id
 
-# Inflected forms share their beginning.
 TERM_BYTES = (4, 6)
-MAX_TERMS = 2_000
-# A term tells the labels apart if its chi-squared statistic is at least this high (one degree of freedom).
-MIN_CHI_SQUARED = 30.0
-# ... and if at least this share of the toxic examples has it.
-MIN_SHARE = 0.01
-BLOCK = 64
+PIECE_BYTES = 1 << 20
+# Terms that at least this share of the examples has are compared by a matrix product.
+COMMON = 0.1
 EVIDENCE = 3
 
+SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+BYTE_CODES = np.random.default_rng(11).integers(0, 2**64, 256, dtype=np.uint64)
+BASE = 0x9E3779B97F4A7C15
+
+
+@cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash's base and of its inverse, modulo 2**64."""
+    up, down = (np.full(size, base, np.uint64) for base in (BASE, pow(BASE, -1, 2**64)))
+    up[0] = down[0] = 1
+    return np.multiply.accumulate(up), np.multiply.accumulate(down)
+
+
+def _piece_terms(piece: bytes) -> np.ndarray:
+    data = np.frombuffer(piece.lower(), np.uint8)
+    up, down = _powers(1 << max(16, len(data).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(BYTE_CODES[data] * up[: len(data)], out=sums[1:])
+    edges = np.flatnonzero(np.diff(np.r_[True, SPACE[data], True]))
+    starts, ends = edges[::2], edges[1::2]
+    # Inflected forms share their beginning.
+    return np.concatenate([(sums[np.minimum(starts + n, ends)] - sums[starts]) * down[starts] for n in TERM_BYTES])
 
-def terms(text: bytes | None) -> list[bytes]:
-    """The beginnings of a text's folded words, repeats included."""
-    tokens = words(text)
-    return [w[:n] for n in TERM_BYTES for w in tokens]
+
+def term_counts(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of a text's terms, ascending, and how often each occurs.
+
+    Terms are the beginnings of the folded words.
+    """
+    found, at = [], 0
+    while text and at < len(text):
+        # Long texts are read in pieces that end between words.
+        space = re.compile(rb"\s").search(text, at + PIECE_BYTES)
+        end = space.end() if space else len(text)
+        found.append(np.unique(_piece_terms(text[at:end]), return_counts=True))
+        at = end
+    if len(found) == 1:
+        return found[0]
+    hashes, places = np.unique(np.concatenate([h for h, _ in found] or [np.zeros(0, np.uint64)]), return_inverse=True)
+    return hashes, np.bincount(places, np.concatenate([n for _, n in found] or [np.zeros(0)]), len(hashes)).astype(np.int64)
+
+
+def _known(vocabulary: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the sorted vocabulary of the hashes that it holds, and which those are."""
+    if not len(vocabulary):
+        return np.zeros(0, np.int64), np.zeros(len(hashes), bool)
+    places = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+    held = vocabulary[places] == hashes
+    return places[held], held
 
 
 class NearestExamples:
-    """A block-max inverted index of labelled examples."""
+    """An inverted index of labelled examples; ``importance`` is each term's weight at one occurrence."""
 
-    def __init__(self, vocabulary: list[bytes], idf: np.ndarray, ids: list[int], counts: list[dict[int, int]], labels: list[int], shares: tuple[float, float], neighbours: int = 15):
-        self.vocabulary, self.idf, self.neighbours = {t: i for i, t in enumerate(vocabulary)}, idf, neighbours
+    def __init__(self, vocabulary: np.ndarray, importance: np.ndarray, ids: list[int], counts: Iterable[dict[int, int]], labels: list[int], shares: tuple[float, float], neighbours: int = 15):
+        self.vocabulary, self.importance, self.neighbours = vocabulary, importance, neighbours
         labels_ = np.array(labels, np.int64)
         drawn = np.maximum(np.bincount(labels_, minlength=2), 1)
         vote = np.array([shares[0] / drawn[0], shares[1] / drawn[1]])[labels_] if len(labels) else np.zeros(0)
-        known = np.array([bool(c) for c in counts], bool)
+        vectors = [self._weights(c) for c in counts]
+        known = np.array([len(found) > 0 for found, _ in vectors], bool)
         # Texts without any term are all alike: their score is the toxic share of such examples.
         rest = vote[~known]
         self.without_terms = float((rest * labels_[~known]).sum() / rest.sum()) if rest.sum() else 0.0
         self.prior = float(shares[1] / max(sum(shares), 1e-12))
-        vectors = [self._weights(c) for c, k in zip(counts, known) if k]
-        order = sorted(range(len(vectors)), key=lambda i: tuple(vectors[i][0]))  # similar examples share blocks
-        kept = np.flatnonzero(known)[order]
+        kept = np.flatnonzero(known)
         self.ids, self.labels = np.array(ids, np.int64)[kept], labels_[kept]
         self.votes = vote[kept] / (vote[kept].mean() if len(kept) else 1)
-        self.blocks = -(-len(kept) // BLOCK)
-        self.highest = np.zeros((len(vocabulary), self.blocks))
-        postings: list[list[list[tuple[int, float]]]] = [[[] for _ in range(self.blocks)] for _ in vocabulary]
-        for place, i in enumerate(order):
-            for term, weight in zip(*vectors[i]):
-                postings[term][place // BLOCK].append((place % BLOCK, weight))
-                self.highest[term, place // BLOCK] = max(self.highest[term, place // BLOCK], weight)
-        self.postings = [
-            [(np.array([p for p, _ in b], np.int64), np.array([w for _, w in b])) if b else None for b in row]
-            for row in postings
-        ]
+        # The examples of each term stand together, from its start to that of the next term.
+        terms = np.concatenate([vectors[i][0] for i in kept] or [np.zeros(0, np.int64)])
+        order = np.argsort(terms, kind="stable")
+        self.places = np.repeat(np.arange(len(kept), dtype=np.int32), [len(vectors[i][0]) for i in kept])[order]
+        self.weights = np.concatenate([vectors[i][1] for i in kept] or [np.zeros(0)])[order]
+        self.starts = np.r_[0, np.cumsum(np.bincount(terms, minlength=len(vocabulary)))]
 
     def _weights(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        found = np.array(sorted(counts), np.int64)
-        weights = (1 + np.log([counts[t] for t in found])) * self.idf[found]
-        return found, weights / np.linalg.norm(weights)
+        found = np.fromiter(counts, np.int64, len(counts))
+        weights = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * self.importance[found]
+        return found, weights / max(np.linalg.norm(weights), 1e-300)
+
+    @cached_property
+    def _common(self) -> tuple[np.ndarray, np.ndarray]:
+        """The row of each common term, or -1, and the matrix of their weights in the examples."""
+        sizes = np.diff(self.starts)
+        terms = np.flatnonzero(sizes > COMMON * len(self.ids))
+        rows = np.full(len(sizes), -1)
+        rows[terms] = np.arange(len(terms))
+        matrix = np.zeros((len(terms), len(self.ids)))
+        for row, term in enumerate(terms):
+            part = slice(self.starts[term], self.starts[term + 1])
+            matrix[row, self.places[part]] = self.weights[part]
+        return rows, matrix
 
     def count(self, text: bytes | None) -> dict[int, int]:
         """How often each term of the vocabulary occurs."""
-        counts: dict[int, int] = {}
-        for term in terms(text):
-            if (known := self.vocabulary.get(term)) is not None:
-                counts[known] = counts.get(known, 0) + 1
-        return counts
+        hashes, times = term_counts(text)
+        places, held = _known(self.vocabulary, hashes)
+        return dict(zip(places.tolist(), times[held].tolist()))
+
+    def cosines(self, texts: list[dict[int, int]]) -> np.ndarray:
+        """The cosine of each text with each example."""
+        rows, matrix = self._common
+        common, scores = np.zeros((len(texts), len(matrix))), np.zeros((len(texts), len(self.ids)))
+        for text, counts in enumerate(texts):
+            found, weights = self._weights(counts)
+            row = rows[found]
+            common[text, row[row >= 0]] = weights[row >= 0]
+            found, weights = found[row < 0], weights[row < 0]
+            sizes = self.starts[found + 1] - self.starts[found]
+            at = np.repeat(self.starts[found] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            scores[text] = np.bincount(self.places[at], self.weights[at] * np.repeat(weights, sizes), len(self.ids))
+        return scores + common @ matrix
+
+    def _best(self, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of the nearest examples, nearest first; of equal ones the first places."""
+        cosines = cosines.round(12)
+        if len(cosines) > self.neighbours:
+            places = np.flatnonzero(cosines >= max(np.partition(cosines, -self.neighbours)[-self.neighbours], 1e-12))
+        else:
+            places = np.flatnonzero(cosines)
+        places = places[np.argsort(-cosines[places], kind="stable")][: self.neighbours]
+        return places, cosines[places]
 
     def nearest(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the nearest examples, nearest first; of equal ones the first places."""
-        found, weights = self._weights(counts)
-        bounds = weights @ self.highest[found]
-        places, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(cosines) == self.neighbours and bounds[block] < cosines[-1] - 1e-12:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(found, weights):
-                if (posting := self.postings[term][block]) is not None:
-                    scores[posting[0]] += weight * posting[1]
-            hit = np.flatnonzero(scores)
-            places, cosines = np.r_[places, hit + block * BLOCK], np.r_[cosines, scores[hit]]
-            best = np.lexsort((places, -cosines))[: self.neighbours]
-            places, cosines = places[best], cosines[best]
-        return places, cosines
-
-    def score(self, counts: dict[int, int]) -> tuple[float, list[int]]:
-        """The chance that a text is toxic, and the ids of the nearest examples."""
-        if not counts:
-            return self.without_terms, []
-        places, cosines = self.nearest(counts)
-        votes = cosines**2 * self.votes[places]
-        chance = ((votes * self.labels[places]).sum() + 0.1 * self.prior) / (votes.sum() + 0.1)
-        return float(chance), self.ids[places[:EVIDENCE]].tolist()
+        """Places and cosines of the examples nearest to one text."""
+        return self._best(self.cosines([counts])[0])
+
+    def scores(self, texts: list[dict[int, int]]) -> list[tuple[float, list[int]]]:
+        """For each text the chance that it is toxic, and the ids of the nearest examples."""
+        result = []
+        for counts, cosines in zip(texts, self.cosines(texts)):
+            if not counts:
+                result.append((self.without_terms, []))
+                continue
+            places, near = self._best(cosines)
+            votes = near**2 * self.votes[places]
+            chance = ((votes * self.labels[places]).sum() + 0.1 * self.prior) / (votes.sum() + 0.1)
+            result.append((float(chance), self.ids[places[:EVIDENCE]].tolist()))
+        return result
+
+
+def document_frequencies(texts: DataFrame, vocabulary: np.ndarray) -> tuple[int, np.ndarray]:
+    """The number of rows of the binary column ``text``, and how many of them have each term."""
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, rows = shared.value, 0
+        having = np.zeros(len(terms), np.int64)
+        for part in text_slices(batches):
+            rows += part.num_rows
+            for text in part.column(0).to_pylist():
+                having[_known(terms, term_counts(text)[0])[0]] += 1
+        seen = np.flatnonzero(having)
+        yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, seen]), pa.array(np.r_[rows, having[seen]])], ["term", "n"])
+
+    found = texts.select("text").mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    terms, n = (found.column(c).to_numpy() for c in ("term", "n"))
+    having = np.zeros(len(vocabulary), np.int64)
+    having[terms[terms >= 0]] = n[terms >= 0]
+    return int(n[terms < 0].sum()), having
 
 
 def fit_examples(docs: DataFrame, labelled: DataFrame, max_examples: int = 4_000, id_column: str = "doc_id", text_column: str = "text") -> NearestExamples:
@@ -128,54 +212,39 @@ def fit_examples(docs: DataFrame, labelled: DataFrame, max_examples: int = 4_000
         marked.where("label = 0").orderBy(*by_hash).limit(max_examples - toxic)
     )
     texts = docs.select(column(id_column).alias("id"), column(text_column).cast("binary").alias("text"))
-    examples = materialize(texts.join(F.broadcast(drawn), "id").dropDuplicates(["text"]).select("id", "label", "text"))
+    examples = texts.join(F.broadcast(drawn), "id").dropDuplicates(["text"]).select("id", "label", "text")
 
     def example_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            found = [(label, t) for label, text in zip(part.column(1).to_pylist(), part.column(2).to_pylist()) for t in set(terms(text))]
-            yield pa.RecordBatch.from_pydict({"label": [x[0] for x in found], "term": pa.array([x[1] for x in found], pa.binary())})
-
-    toxic_rows = F.count(F.when(F.col("label") == 1, 1))
-    sizes = examples.agg(toxic_rows.alias("toxic"), F.count(F.lit(1)).alias("n")).first()
-    frequencies = examples.mapInArrow(example_terms, "label long, term binary").groupBy("term").agg(
-        toxic_rows.alias("toxic"), F.count(F.lit(1)).alias("df")
+            found = [term_counts(text) for text in part.column(2).to_pylist()]
+            packed = [pa.array([x[i].tobytes() for x in found], pa.binary()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *packed], ["id", "label", "terms", "times"])
+
+    schema = StructType([examples.schema["id"], StructField("label", LongType()), *[StructField(c, BinaryType()) for c in ("terms", "times")]])
+    rows = sorted(examples.mapInArrow(example_terms, schema).collect(), key=lambda r: r["id"])
+    terms = [np.frombuffer(r["terms"], np.uint64) for r in rows]
+    vocabulary = np.unique(np.concatenate(terms or [np.zeros(0, np.uint64)]))
+    having = np.zeros((2, len(vocabulary)))
+    for r, found in zip(rows, terms):
+        having[r["label"], np.searchsorted(vocabulary, found)] += 1
+    labels = [r["label"] for r in rows]
+    n, frequency = document_frequencies(texts, vocabulary)
+    idf = np.log((n + 1) / (frequency + 1)) + 1
+    relevance = np.log2(2 + having[1] / np.maximum(having[0], 1) * labels.count(0) / max(labels.count(1), 1))
+    counts = (
+        dict(zip(np.searchsorted(vocabulary, found).tolist(), np.frombuffer(r["times"], np.int64).tolist()))
+        for r, found in zip(rows, terms)
     )
-    n, t = float(sizes["n"]), float(sizes["toxic"])
-    expected = F.col("df") * (t / n if n else 0.0)
-    spread = expected * (1 - F.col("df") / max(n, 1.0)) * (1 - t / n if n else 0.0)
-    chi_squared = F.when(spread > 0, F.pow(F.col("toxic") - expected, 2) / spread).otherwise(0.0)
-    chosen = (
-        frequencies.withColumn("strength", chi_squared)
-        .where((F.col("strength") >= MIN_CHI_SQUARED) & (F.col("toxic") > expected) & (F.col("toxic") >= MIN_SHARE * t))
-        .orderBy(F.desc("strength"), "term")
-        .limit(MAX_TERMS)
-        .collect()
-    )
-    vocabulary = [bytes(r["term"]) for r in chosen]
-    idf = np.log((n + 1) / (np.array([r["df"] for r in chosen], float) + 1)) + 1
-    counter = NearestExamples(vocabulary, idf, [], [], [], (1.0, 0.0))
-
-    def example_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
-            counts = [counter.count(text) for text in part.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), *[pa.array([list(f(c)) for c in counts], pa.list_(pa.int64())) for f in (dict.keys, dict.values)]],
-                ["id", "label", "terms", "times"],
-            )
-
-    schema = StructType([examples.schema["id"], StructField("label", LongType()), *[StructField(c, ArrayType(LongType())) for c in ("terms", "times")]])
-    rows = sorted(examples.mapInArrow(example_counts, schema).collect(), key=lambda r: r["id"])
     return NearestExamples(
-        vocabulary, idf, [r["id"] for r in rows], [dict(zip(r["terms"], r["times"])) for r in rows], [r["label"] for r in rows],
-        (float(amounts.get(0, 0)), float(amounts.get(1, 0))),
+        vocabulary, idf * relevance, [r["id"] for r in rows], counts, labels, (float(amounts.get(0, 0)), float(amounts.get(1, 0)))
     )
 
 
 def score_toxicity(docs: DataFrame, examples: NearestExamples, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(id, score, predicted, evidence): the chance to be toxic, 1 if it is at least a half, and the nearest examples' ids.
 
-    Null, empty and other texts without a telling term get the toxic share of
-    examples without one, and no evidence.
+    Null, empty and other texts without a term of the examples get the toxic
+    share of examples without any, and no evidence.
     """
     rows = docs.select(column(id_column).alias("id"), column(text_column).cast("binary").alias("text"))
     index = docs.sparkSession.sparkContext.broadcast(examples)
@@ -183,7 +252,7 @@ def score_toxicity(docs: DataFrame, examples: NearestExamples, id_column: str =
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nearest = index.value
         for part in text_slices(batches):
-            found = [nearest.score(nearest.count(text)) for text in part.column(1).to_pylist()]
+            found = nearest.scores([nearest.count(text) for text in part.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array([x[0] for x in found], pa.float64()), pa.array([x[1] for x in found], pa.list_(pa.int64()))],
                 ["id", "score", "evidence"],

@@ -110,6 +110,16 @@ def test_toxic_texts_are_told_from_clean_ones(spark):
     assert toxicity.score_toxicity(docs, nothing).where("score between 0 and 1").count() == len(texts)
 
 
+def test_toxic_wordings_with_few_examples_are_found(spark):
+    # Made up: one in a hundred toxic texts is worded unlike all others.
+    texts = [t + (" krummel vostig" if i % 200 == 0 else " you awful nasties" if i % 2 == 0 else "") for i, t in enumerate(sentences(2000))]
+    docs = made_up(spark, texts)
+    labels = docs.where("doc_id % 1000 != 0").select("doc_id", (F.col("doc_id") % 2 == 0).cast("int"))
+    index = toxicity.fit_examples(docs, labels)
+    found = toxicity.score_toxicity(made_up(spark, ["Krummel vostig"]), index).first()
+    assert found["predicted"] == 1 and len(found["evidence"]) == 3 and all(i % 200 == 0 for i in found["evidence"])
+
+
 def test_languages_are_told_apart(spark):
     mixed = [x for pair in zip(sentences(300), sentences(300, 1, ("ein", "sch", "und", "ü", "ge"))) for x in pair]
     docs = made_up(spark, mixed + ODD + ["123 !"], langs=("en", "de"))
