@@ -30,7 +30,8 @@ from ..sources.warehouse import materialize
 from .batches import text_slices
 from .text import column, read_table, remainder_of_id
 
-TERM_BYTES = (4, 6)
+# Parts of words are the fewest whole characters with this many bytes: four Latin letters, two Chinese characters.
+PART_BYTES = 4
 PIECE_BYTES = 1 << 20
 # Terms that at least this share of the examples has are compared by a matrix product.
 COMMON = 0.1
@@ -56,14 +57,23 @@ def _piece_terms(piece: bytes) -> np.ndarray:
     np.cumsum(BYTE_CODES[data] * up[: len(data)], out=sums[1:])
     edges = np.flatnonzero(np.diff(np.r_[True, SPACE[data], True]))
     starts, ends = edges[::2], edges[1::2]
-    # Inflected forms share their beginning.
-    return np.concatenate([(sums[np.minimum(starts + n, ends)] - sums[starts]) * down[starts] for n in TERM_BYTES])
+    inside = np.r_[(data & 0xC0) == 0x80, np.zeros(PART_BYTES + 3, bool)]
+    first = np.flatnonzero(~SPACE[data])
+    word = np.repeat(np.arange(len(starts)), ends - starts)
+    first, word = first[~inside[first]], word[~inside[first]]
+    last = first + PART_BYTES
+    for _ in range(3):  # on to the end of a character of up to four bytes
+        last += inside[last]
+    part = (last <= ends[word]) & (last - first < ends[word] - starts[word])
+    starts, ends = np.r_[starts, first[part]], np.r_[ends, last[part]]
+    return (sums[ends] - sums[starts]) * down[starts]
 
 
 def term_counts(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hashes of a text's terms, ascending, and how often each occurs.
 
-    Terms are the beginnings of the folded words.
+    Terms are the folded words, and the parts of a few characters at every place
+    in them: inflected forms share parts, and so do texts written without spaces.
     """
     found, at = [], 0
     while text and at < len(text):

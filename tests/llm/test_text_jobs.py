@@ -120,6 +120,18 @@ def test_toxic_wordings_with_few_examples_are_found(spark):
     assert found["predicted"] == 1 and len(found["evidence"]) == 3 and all(i % 200 == 0 for i in found["evidence"])
 
 
+def test_all_of_a_word_counts():
+    # Made up: in text without spaces, the telling characters stand in the middle; long words differ at their end.
+    def shared(a, b):
+        return set(toxicity.term_counts(a.encode())[0].tolist()) & set(toxicity.term_counts(b.encode())[0].tolist())
+
+    assert shared("今日は馬鹿者だね", "あの馬鹿者め") and not shared("今日は晴れ", "あの馬鹿者め")
+    assert len(shared("understanding", "understandable")) < len(shared("understanding", "Understanding"))
+    assert shared("unbelievable", "believe") and not shared("a  b", "c")
+    long = "ab cde " * 300_000
+    assert toxicity.term_counts(long.encode())[1].tolist() == [300_000] * 2
+
+
 def test_languages_are_told_apart(spark):
     mixed = [x for pair in zip(sentences(300), sentences(300, 1, ("ein", "sch", "und", "ü", "ge"))) for x in pair]
     docs = made_up(spark, mixed + ODD + ["123 !"], langs=("en", "de"))
