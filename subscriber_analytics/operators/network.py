@@ -5,18 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
 
 from ..functions.geo import EARTH_RADIUS_KM, haversine_km, pad_code, round_half_up
 from ..sources.broadcast import broadcast_if_small
@@ -28,6 +19,8 @@ JUMP_KM = 20.0
 FAST_KM = 10.0
 FAST_KMH = 50.0
 
+KEEP, DROP, JUMP, OPEN = "keep", "drop", "jump", "open"
+
 TRACE_COLUMNS = ["event_id", "imsi", "ts", "message", "tmsi", "province", "lat", "lon"]
 
 
@@ -49,43 +42,35 @@ def locate_events(signalling: DataFrame, cells: DataFrame, max_broadcast_rows: i
     )
 
 
-def movement_hops(located: DataFrame, bucket: str = "hour") -> DataFrame:
-    """Distance and speed from each event to the one before it in its subscriber's trace.
+def _with_previous(located: DataFrame, *columns: str, bucket: str = "hour") -> DataFrame:
+    """Each located event once, with the event before it in its subscriber's trace as ``prev`` (null for the first).
 
     The trace is cut into time buckets (``bucket`` is a ``date_trunc`` unit), so
-    a subscriber with a very long trace is spread over many tasks: hops inside a
-    bucket come from a window over (imsi, bucket); the hop into the first event
-    of a bucket comes from the last event of the subscriber's previous non-empty
+    a subscriber with a very long trace is spread over many tasks: inside a
+    bucket a window over (imsi, bucket) finds the event before; for the first
+    event of a bucket it is the last event of the subscriber's previous non-empty
     bucket, found on a small table of bucket boundaries. Copies of one event sort
     next to each other and are dropped in the same windowed pass.
     """
+    fields = ["ts", "event_id", "lat", "lon", *columns]
     ev = located.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
-        "event_id", "imsi", "ts", "lat", "lon", F.date_trunc(bucket, F.col("ts")).alias("_bucket")
+        "imsi", *fields, F.date_trunc(bucket, F.col("ts")).alias("_bucket")
     )
     w = Window.partitionBy("imsi", "_bucket").orderBy("ts", "event_id")
     ev = ev.withColumn("_prev_id", F.lag("event_id").over(w)).where(
         F.col("_prev_id").isNull() | (F.col("_prev_id") != F.col("event_id"))
     )
-    point = F.struct("ts", "event_id", "lat", "lon")
-    inside = ev.select(
-        "event_id",
-        "imsi",
-        "ts",
-        "lat",
-        "lon",
-        F.lag(point).over(w).alias("prev"),
-    ).where(F.col("prev").isNotNull())
+    point = F.struct(*fields)
+    inside = ev.select("imsi", *fields, F.lag(point).over(w).alias("prev")).where(F.col("prev").isNotNull())
     bounds = ev.groupBy("imsi", "_bucket").agg(F.min(point).alias("first"), F.max(point).alias("last"))
     wb = Window.partitionBy("imsi").orderBy("_bucket")
-    across = bounds.select(
-        F.col("first.event_id").alias("event_id"),
-        "imsi",
-        F.col("first.ts").alias("ts"),
-        F.col("first.lat").alias("lat"),
-        F.col("first.lon").alias("lon"),
-        F.lag("last").over(wb).alias("prev"),
-    ).where(F.col("prev").isNotNull())
-    hops = inside.unionByName(across)
+    across = bounds.select("imsi", "first.*", F.lag("last").over(wb).alias("prev"))
+    return inside.unionByName(across)
+
+
+def movement_hops(located: DataFrame, bucket: str = "hour") -> DataFrame:
+    """Distance and speed from each event to the one before it in its subscriber's trace."""
+    hops = _with_previous(located, bucket=bucket).where(F.col("prev").isNotNull())
     elapsed = (F.unix_micros(F.col("ts")) - F.unix_micros(F.col("prev.ts"))) / 1e6
     dist = haversine_km(F.col("prev.lat"), F.col("prev.lon"), F.col("lat"), F.col("lon"))
     speed = F.when(F.col("elapsed_s") != 0, F.col("_dist") / (F.col("elapsed_s") / 3600.0))
@@ -108,232 +93,148 @@ def movement_hops(located: DataFrame, bucket: str = "hour") -> DataFrame:
     )
 
 
-_CLEAN_SCHEMA = StructType(
-    [
-        StructField("event_id", LongType()),
-        StructField("imsi", StringType()),
-        StructField("ts", TimestampType()),
-        StructField("message", StringType()),
-        StructField("tmsi", StringType()),
-        StructField("province", StringType()),
-        StructField("lat", DoubleType()),
-        StructField("lon", DoubleType()),
-        StructField("is_checked", BooleanType()),
-        StructField("hop_km", DoubleType()),
-        StructField("hop_s", DoubleType()),
-    ]
-)
-
-# Rows of the first, chunk-parallel pass: decided events, events left for the second pass, and
-# one summary per chunk with the walk's state at its end.
-# Times pass through Python as epoch microseconds, which no session time zone can shift.
-_CHUNK_SCHEMA = StructType(
-    [f for f in _CLEAN_SCHEMA.fields if f.name != "ts"]
-    + [
-        StructField("_us", LongType()),
-        StructField("_chunk", LongType()),
-        StructField("_kind", StringType()),
-        StructField("_synced", BooleanType()),
-        StructField("_p_tmsi", StringType()),
-        StructField("_p_lat", DoubleType()),
-        StructField("_p_lon", DoubleType()),
-        StructField("_p_us", LongType()),
-        StructField("_l_lat", DoubleType()),
-        StructField("_l_lon", DoubleType()),
-        StructField("_l_us", LongType()),
-    ]
-)
-KEPT, PENDING, SUMMARY = "kept", "pending", "summary"
-
-
-def _trace_walkers(jump_km: float, fast_km: float, fast_kmh: float, radius_km: float, dtypes: dict[str, str]):
-    """Build the two per-partition walkers; they close over numbers and names only, so
-    Python workers can run them without importing this package."""
-
-    def distance(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
-        r = math.pi / 180.0
-        dlat = (lat2 - lat1) * r
-        dlon = (lon2 - lon1) * r
-        a = math.sin(dlat / 2) ** 2 + math.cos(lat1 * r) * math.cos(lat2 * r) * math.sin(dlon / 2) ** 2
-        return radius_km * 2 * math.atan2(math.sqrt(a), math.sqrt(1 - a))
-
-    names = list(dtypes)
-
-    def jumps(a: tuple, b: tuple) -> bool:
-        """Whether moving from point a to point b (lat, lon, epoch microseconds) is implausible."""
-        d = distance(a[0], a[1], b[0], b[1])
-        if d > jump_km:
-            return True
-        if d <= fast_km:
-            return False
-        hours = (b[2] - a[2]) / 3.6e9
-        return (math.inf if hours == 0 else d / hours) > fast_kmh
-
-    def decide(checked: bool, tmsi, point: tuple, prev, last) -> bool:
-        """The keep rule for one event given the previous event (tmsi, point) and the last kept point."""
-        if not checked:
-            return True
-        if prev is None or prev[0] != tmsi:
-            return False
-        if last is None:
-            return True
-        return not (jumps(last, point) or jumps(prev[1], point))
-
-    def event_row(r: dict, kind: str, hop=(None, None)) -> dict:
-        out = {k: r[k] for k in ("event_id", "imsi", "message", "tmsi", "province", "lat", "lon",
-                                 "is_checked", "_us", "_chunk")}
-        out.update(hop_km=hop[0], hop_s=hop[1], _kind=kind)
-        return out
-
-    def frame(rows: list[dict]) -> pd.DataFrame:
-        pdf = pd.DataFrame(rows, columns=names)
-        for c, kind in dtypes.items():
-            if kind == "long":
-                pdf[c] = pd.array(pdf[c], dtype="Int64")
-            elif kind == "double":
-                pdf[c] = pd.to_numeric(pdf[c], errors="coerce").astype("float64")
-            elif kind == "boolean":
-                pdf[c] = pd.array(pdf[c], dtype="boolean")
-            else:
-                pdf[c] = pdf[c].astype(object)
-        return pdf
-
-    def first_pass(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Walk each (imsi, chunk) from its first unchecked event on.
-
-        An unchecked event is always kept, so from there the walk no longer
-        depends on earlier chunks; events up to it are handed to the second pass.
-        """
-        key = None
-        state = {}
-
-        def summary() -> dict:
-            prev, last = state["prev"], state["last"]
-            return {
-                # Not NULL, which would turn the column, and with it large event ids, into floats.
-                "event_id": 0, "imsi": key[0], "_chunk": key[1], "_kind": SUMMARY, "_synced": state["synced"],
-                "_p_tmsi": prev[0] if prev else None, "_p_lat": prev[1][0] if prev else None,
-                "_p_lon": prev[1][1] if prev else None, "_p_us": prev[1][2] if prev else None,
-                "_l_lat": last[0] if last else None, "_l_lon": last[1] if last else None,
-                "_l_us": last[2] if last else None,
-            }
-
-        for pdf in batches:
-            out = []
-            for r in pdf.to_dict("records"):
-                k = (r["imsi"], r["_chunk"])
-                if k != key:
-                    if key is not None:
-                        out.append(summary())
-                    key = k
-                    state = {"synced": False, "prev": None, "last": None, "prev_id": None}
-                if r["event_id"] == state["prev_id"]:
-                    continue  # a re-delivered copy sorts right after its original
-                state["prev_id"] = r["event_id"]
-                point = (r["lat"], r["lon"], int(r["_us"]))
-                if not state["synced"]:
-                    out.append(event_row(r, PENDING))
-                    if not r["is_checked"]:
-                        state.update(synced=True, prev=(r["tmsi"], point), last=point)
-                    continue
-                if decide(r["is_checked"], r["tmsi"], point, state["prev"], state["last"]):
-                    last = state["last"]
-                    hop = (distance(last[0], last[1], point[0], point[1]), (point[2] - last[2]) / 1e6)
-                    out.append(event_row(r, KEPT, hop))
-                    state["last"] = point
-                state["prev"] = (r["tmsi"], point)
-            if out:
-                yield frame(out)
-        if key is not None:
-            yield frame([summary()])
-
-    def second_pass(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Walk each subscriber's pending events in order, taking the state at the end of
-        every chunk that had an unchecked event from that chunk's summary."""
-        imsi = None
-        prev = last = None
-        for pdf in batches:
-            out = []
-            for r in pdf.to_dict("records"):
-                if r["imsi"] != imsi:
-                    imsi, prev, last = r["imsi"], None, None
-                if r["_kind"] == SUMMARY:
-                    if r["_synced"]:
-                        prev = (r["_p_tmsi"], (r["_p_lat"], r["_p_lon"], int(r["_p_us"])))
-                        last = (r["_l_lat"], r["_l_lon"], int(r["_l_us"]))
-                    continue
-                point = (r["lat"], r["lon"], int(r["_us"]))
-                if decide(r["is_checked"], r["tmsi"], point, prev, last):
-                    hop = (None, None)
-                    if last is not None:
-                        hop = (distance(last[0], last[1], point[0], point[1]), (point[2] - last[2]) / 1e6)
-                    out.append(event_row(r, KEPT, hop))
-                    last = point
-                prev = (r["tmsi"], point)
-            if out:
-                yield frame(out)
-
-    return first_pass, second_pass
-
-
-def clean_trace_with_hops(located: DataFrame, chunk: str = "day") -> DataFrame:
-    """Kept events of every trace, each with the distance and time from the previous kept event.
-
-    The walk is sequential by nature (each decision depends on the last kept
-    event), but an unchecked event is always kept and so resets that
-    dependency. The trace is cut into (imsi, ``chunk``) pieces walked in
-    parallel from their first unchecked event; only the events up to that
-    point, and pieces with no unchecked event at all, go through a second,
-    per-subscriber pass together with each piece's end state. A subscriber
-    with a very long trace is therefore spread over many tasks, and every
-    walk uses constant memory.
+def _jumps(start: Column, end: Column) -> Column:
+    """Whether going from one point (us, lat, lon) to another is implausible; no elapsed time means infinite speed."""
+    km = haversine_km(start["lat"], start["lon"], end["lat"], end["lon"])
+    hours = (end["us"] - start["us"]) / F.lit(3.6e9)
+    return (km > JUMP_KM) | ((km > FAST_KM) & ((hours == 0) | (km > FAST_KMH * hours)))
+
+
+def _keep_plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk undecided events from the kept event before them.
+
+    An event is kept if none was kept before, or if it jumps neither from the
+    last kept one nor from the one before it.
     """
-    checked = F.col("message").rlike(CHECKED_MESSAGE) & F.col("tmsi").isNotNull() & (
-        F.trim(F.col("tmsi")) != "null"
-    )
+
+    def jumps(start: tuple, end: tuple) -> bool:
+        (us1, lat1, lon1), (us2, lat2, lon2) = start, end
+        half = [math.sin(math.radians(x) / 2) ** 2 for x in (lat2 - lat1, lon2 - lon1)]
+        a = half[0] + math.cos(math.radians(lat1)) * math.cos(math.radians(lat2)) * half[1]
+        km = EARTH_RADIUS_KM * 2 * math.atan2(math.sqrt(a), math.sqrt(1 - a))
+        hours = (us2 - us1) / 3.6e9
+        return km > JUMP_KM or km > FAST_KM and (hours == 0 or km > FAST_KMH * hours)
+
+    walked = last = None
+    for batch in batches:
+        kept = []
+        columns = (batch.column(c).to_pylist() for c in ("imsi", "anchor", "jumped", "us", "lat", "lon"))
+        for imsi, anchor, jumped, us, lat, lon in zip(*columns):
+            if (imsi, anchor) != walked:
+                walked, last = (imsi, anchor), anchor and (anchor["us"], anchor["lat"], anchor["lon"])
+            here = (us, lat, lon)
+            kept.append(last is None or not (jumped or jumps(last, here)))
+            last = here if kept[-1] else last
+        yield batch.filter(pa.array(kept, pa.bool_()))
+
+
+def judged_events(located: DataFrame, bucket_hours: int = 1) -> DataFrame:
+    """Every located event with ``verdict`` keep, drop or open, and the latest surely kept event before it (``anchor``).
+
+    The event before decides most cases. An unchecked event is kept; a checked
+    one is dropped if it is the first, has another tmsi than the event before or
+    jumps from it. A checked event that follows a kept one is kept too, as the
+    last kept event is then the one before. Only the checked events that follow
+    a dropped one stay open: they depend on which of them are kept. So do those
+    that jump (``jumped``) while no event is surely kept yet, as the first event
+    kept may come from anywhere.
+
+    The trace is cut into buckets of ``bucket_hours``, so that a subscriber with
+    a very long trace is spread over many tasks. What a bucket
+    needs to know of earlier ones comes from a table with one row per bucket.
+    """
+    checked = F.col("message").rlike(CHECKED_MESSAGE) & (F.trim(F.col("tmsi")) != "null")
     trace = located.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
-        *[c for c in TRACE_COLUMNS if c != "ts"],
-        F.coalesce(checked, F.lit(False)).alias("is_checked"),
-        F.unix_micros(F.col("ts")).alias("_us"),
-        F.unix_micros(F.date_trunc(chunk, F.col("ts"))).alias("_chunk"),
+        *TRACE_COLUMNS,
+        F.unix_micros("ts").alias("us"),
+        F.floor(F.unix_micros("ts") / F.lit(3_600_000_000 * bucket_hours)).alias("bucket"),
+        F.coalesce(checked, F.lit(False)).alias("checked"),
+    )
+    order = Window.partitionBy("imsi", "bucket").orderBy("us", "event_id")
+    until = order.rowsBetween(Window.unboundedPreceding, 0)
+    point = F.struct("us", "event_id", "lat", "lon", "tmsi", "checked")
+
+    def kind(before: Column, here: Column) -> Column:
+        other = ~F.coalesce(before["tmsi"] == here["tmsi"], F.lit(False))
+        return F.when(~here["checked"], KEEP).when(other, DROP).when(_jumps(before, here), JUMP).otherwise(OPEN)
+
+    def known(value: Column, when: Column) -> Column:
+        return F.last(F.when(when, value), ignorenulls=True)
+
+    # Copies of an event sort side by side.
+    events = trace.withColumns({"here": point, "before": F.lag(point).over(order)}).where(
+        F.col("before").isNull() | (F.col("before.event_id") != F.col("event_id"))
     )
-    dtypes = {f.name: f.dataType.typeName() for f in _CHUNK_SCHEMA.fields}
-    first_pass, second_pass = _trace_walkers(JUMP_KM, FAST_KM, FAST_KMH, EARTH_RADIUS_KM, dtypes)
-    # Written once to the checkpoint folder: both the kept rows and the second pass read it.
-    walked = materialize(
-        trace.repartition("imsi", "_chunk")
-        .sortWithinPartitions("imsi", "_chunk", "_us", "event_id")
-        .mapInPandas(first_pass, _CHUNK_SCHEMA)
+    # In a bucket, the kind of the first event is not known yet unless it is unchecked.
+    first_known = F.when(F.col("before").isNotNull() | ~F.col("checked"), kind(F.col("before"), F.col("here")))
+    events = events.withColumn("kind", first_known).withColumn("closed", known(F.col("kind"), F.col("kind") != OPEN).over(until))
+    events = events.withColumn("anchor", known(F.col("here"), F.col("closed") == KEEP).over(until))
+    leads = F.col("closed").isNull()
+    buckets = events.groupBy("imsi", "bucket").agg(
+        F.min("here").alias("first"),
+        F.max("here").alias("last"),
+        F.max(F.when(leads, F.col("here"))).alias("lead"),
+        F.max("anchor").alias("anchor"),
+        F.max_by("closed", F.when(~leads, F.struct("us", "event_id"))).alias("closed"),
     )
-    kind_order = F.when(F.col("_kind") == PENDING, 0).otherwise(1)
-    finished = (
-        walked.where(F.col("_kind") != KEPT)
-        .repartition("imsi")
-        .sortWithinPartitions("imsi", "_chunk", kind_order, "_us", "event_id")
-        .mapInPandas(second_pass, _CHUNK_SCHEMA)
+    in_turn = Window.partitionBy("imsi").orderBy("bucket")
+    earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (
+        buckets.withColumn("first_kind", kind(F.lag("last").over(in_turn), F.col("first")))
+        .withColumn("closes", F.coalesce("closed", F.when(F.col("first_kind") != OPEN, F.col("first_kind"))))
+        .withColumn("led_by", F.when(F.col("first_kind") != OPEN, F.col("first_kind")).otherwise(F.last("closes", True).over(earlier)))
+        .withColumn("lead", F.when(F.col("led_by") == KEEP, F.col("lead")))
+        .withColumn("earlier", F.last(F.coalesce("anchor", "lead"), True).over(earlier))
+        .select("imsi", "bucket", "first_kind", "led_by", "lead", "earlier")
     )
-    columns = [F.timestamp_micros("_us").alias("ts") if c == "ts" else F.col(c) for c in _CLEAN_SCHEMA.names]
-    return walked.where(F.col("_kind") == KEPT).select(*columns).unionByName(finished.select(*columns))
+    judged = events.join(buckets, ["imsi", "bucket"]).select(
+        *TRACE_COLUMNS,
+        "us",
+        F.coalesce("kind", "first_kind").alias("kind"),
+        F.coalesce("closed", "led_by").alias("after"),
+        F.coalesce("anchor", F.when(~leads, F.col("lead")), "earlier").alias("anchor"),
+    )
+    jumped = F.col("kind") == JUMP
+    verdict = (
+        F.when((F.col("kind") == OPEN) & (F.col("after") == KEEP), KEEP)
+        .when(jumped, F.when(F.col("anchor").isNull(), OPEN).otherwise(DROP))
+        .otherwise(F.col("kind"))
+    )
+    return judged.select(*TRACE_COLUMNS, "us", verdict.alias("verdict"), "anchor", jumped.alias("jumped"))
 
 
 def clean_location_traces(located: DataFrame) -> DataFrame:
-    """Each subscriber's trace with implausible location jumps removed."""
-    return clean_trace_with_hops(located).select(*TRACE_COLUMNS)
+    """Each subscriber's trace with implausible location jumps removed.
+
+    Python sees only the events that ``judged_events`` leaves open. They are
+    dealt out by the kept event before them, from which each walk starts.
+    """
+    events = materialize(judged_events(located).where(F.col("verdict") != DROP))
+    undecided = events.where(F.col("verdict") == OPEN)
+    settled = (
+        undecided.repartition("imsi", "anchor")
+        .sortWithinPartitions("imsi", "anchor", "us", "event_id")
+        .mapInArrow(_keep_plausible, undecided.schema)
+    )
+    return events.where(F.col("verdict") == KEEP).unionByName(settled).select(*TRACE_COLUMNS)
 
 
-def subscriber_mobility_daily(kept_with_hops: DataFrame) -> DataFrame:
-    """Per subscriber and day: kept events, km travelled, top speed and provinces seen.
+def subscriber_mobility_daily(kept: DataFrame) -> DataFrame:
+    """Per subscriber and day of a cleaned trace: events, km travelled, top speed and provinces seen.
 
-    A hop belongs to the day of its later event; its distance and time come from
-    the cleaning pass, so no second window is needed.
+    A hop leads from one kept event to the next and belongs to the day of the later one.
     """
-    speed = F.when(F.col("hop_s") > 0, F.col("hop_km") / (F.col("hop_s") / 3600.0))
+    before = F.col("prev")
+    km = haversine_km(before["lat"], before["lon"], F.col("lat"), F.col("lon"))
+    hours = (F.unix_micros("ts") - F.unix_micros(before["ts"])) / F.lit(3.6e9)
     return (
-        kept_with_hops.groupBy("imsi", F.to_date("ts").alias("day"))
+        _with_previous(kept, "province")
+        .select("imsi", F.to_date("ts").alias("day"), "province", km.alias("km"), hours.alias("hours"))
+        .groupBy("imsi", "day")
         .agg(
             F.count(F.lit(1)).alias("events"),
-            F.coalesce(F.sum(F.when(~F.isnan("hop_km"), F.col("hop_km"))), F.lit(0.0)).alias("distance_km"),
-            F.max(F.when(~F.isnan("hop_km"), speed)).alias("max_speed_kmh"),
+            F.coalesce(F.sum("km"), F.lit(0.0)).alias("distance_km"),
+            F.max(F.when(F.col("hours") > 0, F.col("km") / F.col("hours"))).alias("max_speed_kmh"),
             F.countDistinct("province").alias("provinces"),
         )
     )

@@ -173,9 +173,8 @@ def on_net_traffic_share(spark: SparkSession, source_dir: str) -> DataFrame:
 def charge_segment_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The flagship report, published to the relational table ``report_charge`` and read back.
 
-    Publishing uses the in-process database of :data:`jdbc.LOCAL_JDBC_URL`;
-    use :func:`publish_report_table` with real connection options for a
-    production database.
+    The target database is the one in the session's settings (see
+    :data:`jdbc.TARGET_SETTINGS`); without any, a local run uses an in-process one.
     """
     return publish_report_table(spark, source_dir)
 
@@ -196,12 +195,12 @@ def publish_report_table(
     spark: SparkSession,
     source_dir: str,
     table: str = "report_charge",
-    url: str = jdbc.LOCAL_JDBC_URL,
+    url: str | None = None,
     properties: dict[str, str] | None = None,
     batchsize: int = jdbc.DEFAULT_BATCH_SIZE,
 ) -> DataFrame:
     """Compute the charge report, replace ``table`` with it over JDBC, and read the table back."""
-    props = dict(jdbc.LOCAL_JDBC_PROPERTIES if properties is None else properties)
+    url, props = jdbc.session_target(spark, url, properties)
     jdbc.check_identifier(table)
     report = charge_segment_report_frame(spark, source_dir)
     jdbc.publish_jdbc(report, url, table, props, batchsize=batchsize)
@@ -381,7 +380,7 @@ def clean_location_traces(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def subscriber_mobility_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Kept events, distance, top speed and provinces per SIM and day."""
-    return network.subscriber_mobility_daily(network.clean_trace_with_hops(_located(Tables(spark, source_dir))))
+    return network.subscriber_mobility_daily(clean_location_traces(spark, source_dir))
 
 
 def province_travel_flows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -553,17 +552,17 @@ def backup_table(
     spark: SparkSession,
     source_dir: str,
     table: str = "subscribers",
-    url: str = jdbc.LOCAL_JDBC_URL,
+    url: str | None = None,
     properties: dict[str, str] | None = None,
     num_partitions: int = 8,
     names: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Copy the whole ``table``, every column that its files have, to a relational table of the same name and read it back."""
-    props = dict(jdbc.LOCAL_JDBC_PROPERTIES if properties is None else properties)
+    """Copy the whole ``table``, every column that its files have, to a relational table of the same name and read it back in ranges."""
+    url, props = jdbc.session_target(spark, url, properties)
     source = spark.read.parquet(table_path(source_dir, table))
     export.backup_table(source, url, table, props, num_partitions=num_partitions, names=names)
     conformed = export.conform_table(source, names=names)
-    back = jdbc.read_jdbc(spark, url, table, props)
+    back = jdbc.read_jdbc(spark, url, table, props, split_on=conformed.columns[0], num_partitions=num_partitions)
     return back.select(*[F.col(c).cast(conformed.schema[c].dataType).alias(c) for c in conformed.columns])
 
 
@@ -575,12 +574,12 @@ BACKUP_NAMES = {"cells": ["area", "cell_code", "region", "latitude", "longitude"
 def backup_warehouse(
     spark: SparkSession,
     source_dir: str,
-    url: str = jdbc.LOCAL_JDBC_URL,
+    url: str | None = None,
     properties: dict[str, str] | None = None,
     names: dict[str, list[str]] | None = None,
 ) -> DataFrame:
     """Copy every source table to a relational database; per column, what the copy replaced or cut."""
-    props = dict(jdbc.LOCAL_JDBC_PROPERTIES if properties is None else properties)
+    url, props = jdbc.session_target(spark, url, properties)
     tables = {name: spark.read.parquet(table_path(source_dir, name)) for name in SOURCE_TABLES}
     return export.backup_tables(tables, url, props, BACKUP_NAMES if names is None else names)
 

@@ -30,7 +30,7 @@ from ..functions.dates import activity_month
 from ..functions.geo import pad_code
 from ..functions.numeric_text import parse_amount
 from ..operators.ingest import ingest_data_charges
-from ..operators.network import clean_trace_with_hops, locate_events
+from ..operators.network import clean_location_traces, locate_events
 from ..operators.usage import CALL_OUT, SMS_OUT
 from ..sources.broadcast import broadcast_if_small
 from ..sources.tables import SCHEMAS
@@ -329,7 +329,7 @@ def trace_cleaning(
         _batch_writer(versions)(stored, batch_id)
         history = spark.read.parquet(store).where(F.col(BATCH) <= batch_id).drop(BATCH)
         traces = history.join(stored, "imsi", "left_semi")
-        _batch_writer(results)(clean_trace_with_hops(traces).drop("is_checked", "hop_km", "hop_s"), batch_id)
+        _batch_writer(results)(clean_location_traces(traces), batch_id)
 
     writer = stream.writeStream.foreachBatch(process)
     return _start(writer, checkpoint, available_now).start()

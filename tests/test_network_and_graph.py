@@ -205,3 +205,18 @@ def test_chunked_walk_on_made_up_multi_day_traces(spark):
     want = sorted(e for trace in by_sim.values() for e in _walk(trace))
     assert got == want
     assert len(want) > 10
+
+
+def test_only_events_after_a_dropped_one_stay_open(spark):
+    # Made up: after the jump to km 30 the next two depend on each other, all others on the event before them.
+    kms = [0, 0, 1, 30, 1, 2, 2, 3]
+    rows = [
+        (i, "imsi", T0 + dt.timedelta(hours=i), "BSSAP_SRV_REQ" if i else "BSSAP_PAGING", "T1", "7", "1", "P", 10.0, k / KM_PER_DEG)
+        for i, k in enumerate(kms)
+    ]
+    rows.append((20, "other", T0, "BSSAP_SRV_REQ", "T1", "7", "1", "P", 10.0, 0.0))
+    for hours in (1, 3, 100):
+        judged = {r.event_id: (r.verdict, r.anchor and r.anchor.event_id) for r in network.judged_events(located(spark, rows), hours).collect()}
+        assert [judged[i][0] for i in range(8)] == ["keep", "keep", "keep", "drop", "drop", "open", "open", "open"]
+        assert {judged[i][1] for i in (5, 6, 7)} == {2}
+        assert judged[20] == ("drop", None)

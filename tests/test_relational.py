@@ -98,3 +98,33 @@ def test_published_report_keeps_its_order(spark, data_root):
     back = jobs.publish_report_table(spark, os.path.join(data_root, "sf0.01"), url=_url())
     keys = [(r.month, r.province or "", r.band, r.reg_year or "") for r in back.collect()]
     assert keys == sorted(keys)
+
+
+def test_target_comes_from_session_settings(spark, data_root):
+    url = _url()
+    settings = {"url": url, "driver": jdbc.LOCAL_JDBC_PROPERTIES["driver"], "password": "made up for the test"}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(jdbc.TARGET_SETTINGS + name, value)
+        assert jdbc.session_target(spark) == (settings.pop("url"), settings)
+        report = jobs.charge_segment_report(spark, os.path.join(data_root, "sf0.001"))
+    finally:
+        for name in ("url", *settings):
+            spark.conf.unset(jdbc.TARGET_SETTINGS + name)
+    assert jdbc.count_rows(spark, url, "report_charge", jdbc.LOCAL_JDBC_PROPERTIES) == report.count() > 0
+    assert jdbc.session_target(spark) == (jdbc.LOCAL_JDBC_URL, jdbc.LOCAL_JDBC_PROPERTIES)
+
+
+@pytest.mark.parametrize("column", ["name", "n"])
+def test_tables_are_read_in_ranges_without_loss_or_repeats(spark, column):
+    url = _url()
+    names = ["O'Hara", "ång", "b", "B", "", None, "b", "z"] * 9 + [None] * 20
+    rows = [(name, None if name is None else i % 17) for i, name in enumerate(names)]
+    spark.createDataFrame(rows, "name string, n int").write.jdbc(url, "ranged", properties=jdbc.LOCAL_JDBC_PROPERTIES)
+    back = jdbc.read_jdbc(spark, url, "ranged", jdbc.LOCAL_JDBC_PROPERTIES, split_on=column, num_partitions=5)
+    assert back.rdd.getNumPartitions() > 2
+    assert_same_rows([tuple(r) for r in back.collect()], rows)
+    assert max(back.rdd.glom().map(len).collect()) < len(rows) / 2
+    empty = back.where("1 = 0")
+    empty.write.jdbc(url, "nothing", properties=jdbc.LOCAL_JDBC_PROPERTIES)
+    assert jdbc.read_jdbc(spark, url, "nothing", jdbc.LOCAL_JDBC_PROPERTIES, split_on=column).count() == 0
