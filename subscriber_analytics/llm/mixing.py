@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.warehouse import materialize
-from .text import WORD_PATTERN, column, read_table
+from .text import ROW_KEY, WORD_PATTERN, column, read_table, with_row_key
 
 BITS = 12
 LEVELS = 3
@@ -132,17 +132,17 @@ def mix_sources(
     )
 
 
-def repeat_to_mixture(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """``docs`` as the mixture takes them: left out, once, or repeated. Documents without words stay. Ids must be unique."""
-    mixed = mix_sources(docs, id_column, **options)
+def repeat_to_mixture(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` as the mixture takes them: left out, once, or repeated, all columns unchanged. Documents without words stay.
+
+    Rows are chosen by all their columns, so null and repeated ids are taken like others, and equal rows together.
+    """
+    mixed = mix_sources(with_row_key(docs), ROW_KEY, **options)
     times = F.when(F.col("size") > 0, (F.col("taken") / F.col("size")).cast("int")).otherwise(1)
-    copies = mixed.select(F.col(id_column), F.array_repeat(F.lit(1), times).alias("mixture_copies")).where(
-        F.size("mixture_copies") > 0
-    )
-    joined = docs.select(F.struct(*[column(c) for c in docs.columns]).alias("document"), column(id_column)).join(
-        copies, id_column
-    )
-    return joined.select("document", F.explode("mixture_copies")).select("document.*")
+    copies = mixed.select(ROW_KEY, times.alias("times")).where(F.col("times") > 0).dropDuplicates([ROW_KEY])
+    document = F.struct(*[column(c) for c in docs.columns]).alias("document")
+    joined = with_row_key(docs).select(document, ROW_KEY).join(copies, ROW_KEY)
+    return joined.select("document", F.explode(F.array_repeat(F.lit(1), F.col("times")))).select("document.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,13 +28,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ..operators.graph import link_components
 from ..sources.warehouse import materialize
 from .batches import text_slices, whole_groups
-from .text import column, join_groups, read_table, words
+from .text import ROW_KEY, column, join_groups, one_row_each, read_table, with_row_key, words
 
 BITS = 64
 FANOUT = 8
 SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
 SEARCHED_AT_ONCE = 2048
+PLACE = "__place__"
 
 
 def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
@@ -188,11 +189,16 @@ def near_duplicates(
     return join_groups(prints, components, "fingerprint").select(F.col("id").alias(id_column), "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with the row of smallest id of each component, all columns unchanged."""
-    found = near_duplicates(docs, id_column, **options)
-    kept = found.where(F.col(id_column) == F.col("component_id")).select(id_column)
-    return docs.join(kept, id_column, "left_semi").select(*[column(c) for c in docs.columns])
+def drop_near_duplicates(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 3, max_bits: int = 3
+) -> DataFrame:
+    """``docs`` with one row of each component, that of the smallest id, all columns unchanged.
+
+    Rows with a null id take part like others and stay only if their component has no other id.
+    """
+    place = F.struct(column(id_column).isNull(), column(id_column), ROW_KEY)
+    found = near_duplicates(with_row_key(docs).withColumn(PLACE, place), PLACE, text_column, shingle_words, max_bits)
+    return one_row_each(docs, found.where(F.col(PLACE) == F.col("component_id")).select(f"{PLACE}.{ROW_KEY}"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,6 +34,24 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: str | list[str], how:
     return rows.join(groups.hint("rebalance"), keys, how)
 
 
+ROW_KEY = "__row_key__"
+
+
+def with_row_key(rows: DataFrame) -> DataFrame:
+    """``rows`` with the column ``ROW_KEY``, two hashes of all columns, by which decisions find their rows again.
+
+    Ids may be null or repeated; rows with equal keys are equal in every column.
+    """
+    columns = [column(c) for c in rows.columns]
+    return rows.withColumn(ROW_KEY, F.struct(F.xxhash64(*columns).alias("a"), F.hash(*columns).alias("b")))
+
+
+def one_row_each(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One of the equal ``rows`` for each key in the column ``ROW_KEY`` of ``chosen``, all columns unchanged."""
+    found = with_row_key(rows).join(chosen.select(ROW_KEY), ROW_KEY, "left_semi")
+    return found.dropDuplicates([ROW_KEY]).select(*[column(c) for c in rows.columns])
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z folded to a-z. Pure ASCII text takes Spark's fast path."""
     folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
