@@ -6,8 +6,9 @@ toxic examples weigh more, by their relevance frequency; none is left out, so
 a wording or language with few examples still counts. Terms in no example
 would lower all cosines of a document alike and are not looked up.
 
-The search is exact: each document is compared with every example, by a matrix
-product over the common terms and by lists of examples over the others.
+The search is exact and uses an inverted index with block maxima: rare terms
+have lists of examples, and what common terms can add at most to any example of
+a block decides whether the block is looked at.
 
 The classifier is fitted on at most ``max_examples`` labelled rows, half of
 them toxic if there are enough; votes are weighted back to the shares that the
@@ -18,23 +19,26 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import cache, cached_property
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from ..sources.warehouse import materialize
 from .batches import text_slices
-from .text import column, read_table, remainder_of_id
+from .text import ROW_KEY, column, read_table, remainder_of_id, with_row_key
 
 # Parts of words are the fewest whole characters with this many bytes: four Latin letters, two Chinese characters.
 PART_BYTES = 4
 PIECE_BYTES = 1 << 20
-# Terms that at least this share of the examples has are compared by a matrix product.
+# Terms that at least this share of the examples has are compared block by block.
 COMMON = 0.1
+BLOCK = 64
+# Cosines are told apart by so many digits, which single precision gives.
+DIGITS = 6
 EVIDENCE = 3
 
 SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -97,90 +101,108 @@ def _known(vocabulary: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.n
     return places[held], held
 
 
+# The places of a text's known terms in the vocabulary, and how often each occurs.
+Counts = tuple[np.ndarray, np.ndarray]
+
+
 class NearestExamples:
-    """An inverted index of labelled examples; ``importance`` is each term's weight at one occurrence."""
+    """A block-max inverted index of labelled examples; ``importance`` is each term's weight at one occurrence.
 
-    def __init__(self, vocabulary: np.ndarray, importance: np.ndarray, ids: list[int], counts: Iterable[dict[int, int]], labels: list[int], shares: tuple[float, float], neighbours: int = 15):
+    ``terms`` holds one entry per example and term: (example, place of the term, times).
+    """
+
+    def __init__(
+        self, vocabulary: np.ndarray, importance: np.ndarray, ids: np.ndarray, labels: np.ndarray,
+        terms: tuple[np.ndarray, np.ndarray, np.ndarray], shares: tuple[float, float], neighbours: int = 15,
+    ):
         self.vocabulary, self.importance, self.neighbours = vocabulary, importance, neighbours
-        labels_ = np.array(labels, np.int64)
-        drawn = np.maximum(np.bincount(labels_, minlength=2), 1)
-        vote = np.array([shares[0] / drawn[0], shares[1] / drawn[1]])[labels_] if len(labels) else np.zeros(0)
-        vectors = [self._weights(c) for c in counts]
-        known = np.array([len(found) > 0 for found, _ in vectors], bool)
+        example, term, times = terms
+        weight = (1 + np.log(times, dtype=np.float32)) * importance.astype(np.float32)[term]
+        length = np.sqrt(np.bincount(example, weight**2, len(ids)))
+        weight /= length.astype(np.float32)[example]
+        drawn = np.maximum(np.bincount(labels, minlength=2), 1)
+        vote = np.array([shares[0] / drawn[0], shares[1] / drawn[1]])[labels] if len(labels) else np.zeros(0)
         # Texts without any term are all alike: their score is the toxic share of such examples.
+        known = length > 0
         rest = vote[~known]
-        self.without_terms = float((rest * labels_[~known]).sum() / rest.sum()) if rest.sum() else 0.0
+        self.without_terms = float((rest * labels[~known]).sum() / rest.sum()) if rest.sum() else 0.0
         self.prior = float(shares[1] / max(sum(shares), 1e-12))
-        kept = np.flatnonzero(known)
-        self.ids, self.labels = np.array(ids, np.int64)[kept], labels_[kept]
+        # Examples with the same strongest common term stand together, so that the bounds of a block are tight.
+        often = np.bincount(term, minlength=len(vocabulary)) > COMMON * max(known.sum(), 1)
+        strongest = np.full(len(ids), -1, np.int64)
+        common = np.flatnonzero(often[term])
+        common = common[np.lexsort((weight[common], example[common]))]
+        strongest[example[common]] = term[common]
+        kept = np.lexsort((ids, strongest))
+        kept = kept[known[kept]]
+        place = np.zeros(len(ids), np.int32)
+        place[kept] = np.arange(len(kept))
+        self.ids, self.labels = ids[kept], labels[kept]
         self.votes = vote[kept] / (vote[kept].mean() if len(kept) else 1)
-        # The examples of each term stand together, from its start to that of the next term.
-        terms = np.concatenate([vectors[i][0] for i in kept] or [np.zeros(0, np.int64)])
-        order = np.argsort(terms, kind="stable")
-        self.places = np.repeat(np.arange(len(kept), dtype=np.int32), [len(vectors[i][0]) for i in kept])[order]
-        self.weights = np.concatenate([vectors[i][1] for i in kept] or [np.zeros(0)])[order]
-        self.starts = np.r_[0, np.cumsum(np.bincount(terms, minlength=len(vocabulary)))]
-
-    def _weights(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        found = np.fromiter(counts, np.int64, len(counts))
-        weights = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * self.importance[found]
-        return found, weights / max(np.linalg.norm(weights), 1e-300)
-
-    @cached_property
-    def _common(self) -> tuple[np.ndarray, np.ndarray]:
-        """The row of each common term, or -1, and the matrix of their weights in the examples."""
-        sizes = np.diff(self.starts)
-        terms = np.flatnonzero(sizes > COMMON * len(self.ids))
-        rows = np.full(len(sizes), -1)
-        rows[terms] = np.arange(len(terms))
-        matrix = np.zeros((len(terms), len(self.ids)))
-        for row, term in enumerate(terms):
-            part = slice(self.starts[term], self.starts[term + 1])
-            matrix[row, self.places[part]] = self.weights[part]
-        return rows, matrix
-
-    def count(self, text: bytes | None) -> dict[int, int]:
+        # Rare terms have lists of examples, from the term's start to that of the next; common ones a row of weights.
+        rare = np.flatnonzero(~often[term])
+        rare = rare[np.argsort(term[rare], kind="stable")]
+        self.places, self.weights = place[example[rare]], weight[rare]
+        self.starts = np.r_[0, np.cumsum(np.bincount(term[rare], minlength=len(vocabulary)))]
+        self.rows = np.where(often, np.cumsum(often) - 1, -1)
+        self.matrix = np.zeros((int(often.sum()), len(kept)), np.float32)
+        self.matrix[self.rows[term[common]], place[example[common]]] = weight[common]
+        self.blocks = np.arange(0, len(kept), BLOCK)
+        self.most = np.maximum.reduceat(self.matrix, self.blocks, 1) if self.matrix.size else np.zeros((len(self.matrix), len(self.blocks)))
+
+    def count(self, text: bytes | None) -> Counts:
         """How often each term of the vocabulary occurs."""
         hashes, times = term_counts(text)
         places, held = _known(self.vocabulary, hashes)
-        return dict(zip(places.tolist(), times[held].tolist()))
-
-    def cosines(self, texts: list[dict[int, int]]) -> np.ndarray:
-        """The cosine of each text with each example."""
-        rows, matrix = self._common
-        common, scores = np.zeros((len(texts), len(matrix))), np.zeros((len(texts), len(self.ids)))
-        for text, counts in enumerate(texts):
-            found, weights = self._weights(counts)
-            row = rows[found]
+        return places, times[held]
+
+    def _listed(self, texts: list[Counts]) -> tuple[np.ndarray, np.ndarray]:
+        """What rare terms add to each cosine, and the weights of common terms."""
+        scores, common = (np.zeros((len(texts), n), np.float32) for n in (len(self.ids), len(self.matrix)))
+        for text, (found, times) in enumerate(texts):
+            weights = (1 + np.log(times)) * self.importance[found]
+            weights /= max(np.linalg.norm(weights), 1e-300)
+            row = self.rows[found]
             common[text, row[row >= 0]] = weights[row >= 0]
             found, weights = found[row < 0], weights[row < 0]
             sizes = self.starts[found + 1] - self.starts[found]
             at = np.repeat(self.starts[found] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
             scores[text] = np.bincount(self.places[at], self.weights[at] * np.repeat(weights, sizes), len(self.ids))
-        return scores + common @ matrix
-
-    def _best(self, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the nearest examples, nearest first; of equal ones the first places."""
-        cosines = cosines.round(12)
-        if len(cosines) > self.neighbours:
-            places = np.flatnonzero(cosines >= max(np.partition(cosines, -self.neighbours)[-self.neighbours], 1e-12))
-        else:
-            places = np.flatnonzero(cosines)
-        places = places[np.argsort(-cosines[places], kind="stable")][: self.neighbours]
-        return places, cosines[places]
-
-    def nearest(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the examples nearest to one text."""
-        return self._best(self.cosines([counts])[0])
-
-    def scores(self, texts: list[dict[int, int]]) -> list[tuple[float, list[int]]]:
+        return scores, common
+
+    def nearest(self, texts: list[Counts]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Places and exact cosines of each text's nearest examples, nearest first; of equal ones the smaller ids.
+
+        Common terms are added block by block, and only for texts whose bound for
+        the block reaches the nearest examples found so far.
+        """
+        if not len(self.ids):
+            return [(np.zeros(0, np.int64), np.zeros(0))] * len(texts)
+        scores, common = self._listed(texts)
+        bounds = np.maximum.reduceat(scores, self.blocks, 1) + common @ self.most
+        last = max(len(self.ids) - self.neighbours, 0)
+        for turn, block in enumerate(np.argsort(-bounds.max(0))):
+            if turn % 8 == 0:
+                needed = np.partition(scores, last, 1)[:, last] - 1e-5
+            part = slice(self.blocks[block], self.blocks[block] + BLOCK)
+            open_texts = bounds[:, block] >= needed
+            scores[open_texts, part] += common[open_texts] @ self.matrix[:, part]
+            scores[~open_texts, part] = 0
+        scores = scores.astype(np.float64).round(DIGITS)
+        result = []
+        for cosines, least in zip(scores, np.partition(scores, last, 1)[:, last]):
+            places = np.flatnonzero(cosines >= max(least, 0.1**DIGITS))
+            places = places[np.lexsort((self.ids[places], -cosines[places]))][: self.neighbours]
+            result.append((places, cosines[places]))
+        return result
+
+    def scores(self, texts: list[Counts]) -> list[tuple[float, list[int]]]:
         """For each text the chance that it is toxic, and the ids of the nearest examples."""
         result = []
-        for counts, cosines in zip(texts, self.cosines(texts)):
-            if not counts:
+        for (found, _), (places, near) in zip(texts, self.nearest(texts)):
+            if not len(found):
                 result.append((self.without_terms, []))
                 continue
-            places, near = self._best(cosines)
             votes = near**2 * self.votes[places]
             chance = ((votes * self.labels[places]).sum() + 0.1 * self.prior) / (votes.sum() + 0.1)
             result.append((float(chance), self.ids[places[:EVIDENCE]].tolist()))
@@ -227,27 +249,29 @@ def fit_examples(docs: DataFrame, labelled: DataFrame, max_examples: int = 4_000
     def example_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             found = [term_counts(text) for text in part.column(2).to_pylist()]
-            packed = [pa.array([x[i].tobytes() for x in found], pa.binary()) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *packed], ["id", "label", "terms", "times"])
-
-    schema = StructType([examples.schema["id"], StructField("label", LongType()), *[StructField(c, BinaryType()) for c in ("terms", "times")]])
-    rows = sorted(examples.mapInArrow(example_terms, schema).collect(), key=lambda r: r["id"])
-    terms = [np.frombuffer(r["terms"], np.uint64) for r in rows]
-    vocabulary = np.unique(np.concatenate(terms or [np.zeros(0, np.uint64)]))
-    having = np.zeros((2, len(vocabulary)))
-    for r, found in zip(rows, terms):
-        having[r["label"], np.searchsorted(vocabulary, found)] += 1
-    labels = [r["label"] for r in rows]
+            lists = [pa.array([hashes.view(np.int64) for hashes, _ in found], pa.list_(pa.int64()))]
+            lists += [pa.array([times.astype(np.int32) for _, times in found], pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *lists], ["id", "label", "terms", "times"])
+
+    schema = StructType([examples.schema["id"], *StructType.fromDDL("label long, terms array<long>, times array<int>")])
+    rows = examples.mapInArrow(example_terms, schema).toArrow().combine_chunks()
+    # The driver's memory counts here: arrays are small numbers, and each goes as soon as it has served.
+    ids, labels = (rows[c].to_numpy().copy() for c in ("id", "label"))
+    example = np.repeat(np.arange(len(ids), dtype=np.int32), rows["terms"].combine_chunks().value_lengths().to_numpy())
+    times = rows["times"].combine_chunks().flatten().to_numpy().astype(np.float32)
+    hashes = rows["terms"].combine_chunks().flatten().to_numpy().view(np.uint64)
+    vocabulary = np.unique(hashes)
+    term = np.empty(len(hashes), np.int32)
+    for start in range(0, len(hashes), PIECE_BYTES):
+        term[start : start + PIECE_BYTES] = np.searchsorted(vocabulary, hashes[start : start + PIECE_BYTES])
+    del rows, hashes
+    pa.default_memory_pool().release_unused()
+    having = np.stack([np.bincount(term[labels[example] == label], minlength=len(vocabulary)) for label in (0, 1)])
     n, frequency = document_frequencies(texts, vocabulary)
     idf = np.log((n + 1) / (frequency + 1)) + 1
-    relevance = np.log2(2 + having[1] / np.maximum(having[0], 1) * labels.count(0) / max(labels.count(1), 1))
-    counts = (
-        dict(zip(np.searchsorted(vocabulary, found).tolist(), np.frombuffer(r["times"], np.int64).tolist()))
-        for r, found in zip(rows, terms)
-    )
-    return NearestExamples(
-        vocabulary, idf * relevance, [r["id"] for r in rows], counts, labels, (float(amounts.get(0, 0)), float(amounts.get(1, 0)))
-    )
+    relevance = np.log2(2 + having[1] / np.maximum(having[0], 1) * (labels == 0).sum() / max((labels == 1).sum(), 1))
+    shares = (float(amounts.get(0, 0)), float(amounts.get(1, 0)))
+    return NearestExamples(vocabulary, idf * relevance, ids, labels, (example, term, times), shares)
 
 
 def score_toxicity(docs: DataFrame, examples: NearestExamples, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -289,6 +313,7 @@ def toxicity_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` without the documents predicted toxic, all columns unchanged; learns from the folder's labels. Ids must be unique."""
-    toxic = score_toxicity(docs, _fitted(docs.sparkSession, docs, folder)).where("predicted = 1").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(*[column(c) for c in docs.columns])
+    """``docs`` without the rows predicted toxic, null and repeated ids included, all columns unchanged; learns from the folder's labels."""
+    keyed = with_row_key(docs)
+    toxic = score_toxicity(keyed, _fitted(docs.sparkSession, docs, folder), ROW_KEY).where("predicted = 1")
+    return keyed.join(toxic.select(ROW_KEY), ROW_KEY, "left_anti").select(*[column(c) for c in docs.columns])

@@ -85,17 +85,21 @@ def test_context_tree_probabilities_add_up_and_match_word_baseline(spark):
 
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(0)
-    terms = [f"t{i:03d}".encode() for i in range(40)]
-    counts = [{int(t): int(rng.integers(1, 4)) for t in rng.choice(40, 5, replace=False)} for _ in range(500)]
-    index = toxicity.NearestExamples(terms, rng.uniform(1, 3, 40), list(range(500)), counts, rng.integers(0, 2, 500).tolist(), (10.0, 5.0))
-    dense = np.zeros((500, 40))
-    for i, c in enumerate(counts):
-        found, weights = index._weights(c)
-        dense[i, found] = weights
-    for c in counts[:50]:
-        found, weights = index._weights(c)
-        exact = np.sort(dense[:, found] @ weights)[::-1][: index.neighbours]
-        assert index.nearest(c)[1] == pytest.approx(exact)
+    # Made up: 700 examples over 200 terms, the first of them common; example 699 repeats 3 and has a smaller id.
+    counts = (rng.random((700, 200)) < np.r_[np.full(20, 0.5), np.full(180, 0.03)]) * rng.integers(1, 4, (700, 200))
+    counts[699] = counts[3]
+    counts[5] = 0
+    importance, ids = rng.uniform(1, 3, 200), np.arange(700)[::-1]
+    example, term = np.nonzero(counts)
+    labels = rng.integers(0, 2, 700)
+    index = toxicity.NearestExamples(np.arange(200), importance, ids, labels, (example, term, counts[example, term]), (10.0, 5.0))
+    weights = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * importance
+    weights /= np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-300)
+    found = index.nearest([(np.flatnonzero(c), c[c > 0]) for c in counts[:60]])
+    for cosines, (places, near) in zip(weights[:60] @ weights.T, found):
+        best = sorted(((-c, i) for c, i in zip(cosines.round(toxicity.DIGITS), ids) if c > 0))[: index.neighbours]
+        assert near == pytest.approx([-c for c, _ in best], abs=2e-6)
+        assert index.ids[places].tolist() == [i for _, i in best]
 
 
 def test_toxic_texts_are_told_from_clean_ones(spark):
