@@ -29,8 +29,8 @@ BALANCE_ACCOUNTS: dict[str, str] = {
 BALANCE_COLUMNS = list(BALANCE_ACCOUNTS.values())
 
 
-def balance_entries(balances: Column) -> Column:
-    """Array of structs (account, listed, valid, amount, nonempty), one per ']' piece.
+def balance_entries(balances: Column, accounts: dict[str, str] = BALANCE_ACCOUNTS) -> Column:
+    """Array of structs (account, listed, valid, amount, nonempty), one per ']' piece; ``accounts`` are the listed ones.
 
     The work is split over successive ``transform`` steps so that each piece is
     stripped and split once; a single lambda would repeat those per field.
@@ -49,7 +49,7 @@ def balance_entries(balances: Column) -> Column:
         fields,
         lambda x: F.struct(
             x["account"].alias("account"),
-            F.coalesce(x["account"].isin(*BALANCE_ACCOUNTS), F.lit(False)).alias("listed"),
+            F.coalesce(x["account"].isin(*accounts), F.lit(False)).alias("listed"),
             F.coalesce(x["amount_text"].rlike(DECIMAL_TEXT), F.lit(False)).alias("valid"),
             x["amount_text"].alias("amount_text"),
             x["nonempty"].alias("nonempty"),
@@ -67,18 +67,18 @@ def balance_entries(balances: Column) -> Column:
     )
 
 
-def balance_scan(balances: Column) -> Column:
-    """One left-to-right fold giving a struct of the six account totals (doubles from 0),
-    ``stopped`` and ``lost_entries``.
+def balance_scan(balances: Column, accounts: dict[str, str] = BALANCE_ACCOUNTS) -> Column:
+    """One left-to-right fold giving a struct of one total per listed account (doubles from 0),
+    ``stopped`` and ``lost_entries``. ``accounts`` maps account ids to the names of their totals.
 
     ``stopped`` is true when a listed account had an unreadable amount;
     ``lost_entries`` counts the non-empty pieces after the one that stopped the
     scan. The result is a single ``aggregate`` expression: select it once as a
     column and read its fields from that column, so that it runs once per row.
     """
-    tagged = balance_entries(balances)
+    tagged = balance_entries(balances, accounts)
     init = F.struct(
-        *[F.lit(0.0).alias(name) for name in BALANCE_COLUMNS],
+        *[F.lit(0.0).alias(name) for name in accounts.values()],
         F.lit(False).alias("stopped"),
         F.lit(0).alias("lost_entries"),
     )
@@ -89,7 +89,7 @@ def balance_scan(balances: Column) -> Column:
         return F.struct(
             *[
                 (acc[name] + F.when(add & (x["account"] == account), x["amount"]).otherwise(F.lit(0.0))).alias(name)
-                for account, name in BALANCE_ACCOUNTS.items()
+                for account, name in accounts.items()
             ],
             (acc["stopped"] | (x["listed"] & ~x["valid"])).alias("stopped"),
             (acc["lost_entries"] + F.when(acc["stopped"] & x["nonempty"], 1).otherwise(0)).alias("lost_entries"),

@@ -71,6 +71,11 @@ def is_weekend(day: Column) -> Column:
     return F.dayofweek(day).isin(1, 7)
 
 
+def is_month(month: Column) -> Column:
+    """Whether text is a real ``yyyyMM`` month."""
+    return month.rlike(r"\A[0-9]{4}(0[1-9]|1[0-2])\z")
+
+
 def month_after(month: Column) -> Column:
     """The calendar month after a ``yyyyMM`` month; NULL for any other text."""
     first = F.try_to_date(F.when(month.rlike(r"\A[0-9]{6}\z"), F.concat(month, F.lit("01"))), "yyyyMMdd")

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..functions.numeric_text import canonical_number
-from ..sources.warehouse import materialize
+from ..sources.joins import join_groups
+from ..sources.warehouse import materialize, new_work_dir, unique_table_name
 from .usage import CALL_OUT, SMS_OUT
 
 # Iterations between checkpoints; in between, iterations are cached and a lost
@@ -74,10 +75,11 @@ def link_components(links: DataFrame) -> DataFrame:
     while True:
         ends = stars.unionByName(stars.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
         smallest = ends.groupBy(F.col("hi").alias("lo")).agg(F.min("lo").alias("m"))
-        large = stars.join(smallest, "lo").select("hi", F.least("lo", "m").alias("lo")).distinct()
+        # The root of a giant component holds most links; such joins can be split.
+        large = join_groups(stars, smallest, "lo").select("hi", F.least("lo", "m").alias("lo")).distinct()
         roots = large.groupBy("hi").agg(F.min("lo").alias("m"))
         small = (
-            large.join(roots, "hi")
+            join_groups(large, roots, "hi")
             .select(F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo")).alias("hi"), F.col("m").alias("lo"))
             .distinct()
         )
@@ -108,6 +110,15 @@ def connected_components(rows: DataFrame) -> DataFrame:
     )
 
 
+def _stored_by(df: DataFrame, key: str) -> DataFrame:
+    """``df`` written to the checkpoint folder in buckets of ``key``: joins on it read the files without a shuffle."""
+    spark, name = df.sparkSession, unique_table_name("edges")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    rows.option("path", new_work_dir(spark, "edges")).saveAsTable(name)
+    return spark.table(name)
+
+
 def page_rank(
     rows: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, max_iterations: int = 300
 ) -> DataFrame:
@@ -117,11 +128,12 @@ def page_rank(
     Iterates until the largest relative change of any rank is below
     ``tolerance``; ranks add up to 1. The rank mass of vertices without
     outgoing edges is observed on the pass that writes the ranks, so each
-    iteration is one job.
+    iteration is one job. Edges are stored by their source, so an iteration
+    shuffles ranks and sums, never the edges.
     """
     weights = rows.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w"))
     out = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
-    edges = materialize(weights.join(out, "src", "inner").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
+    edges = _stored_by(join_groups(weights, out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")), "src")
     vertices = materialize(
         graph_vertices(rows)
         .join(out.select(F.col("src").alias("v"), F.lit(False).alias("_has_out")), "v", "left")

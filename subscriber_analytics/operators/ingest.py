@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.balances import BALANCE_COLUMNS, balance_scan
+from ..functions.balances import BALANCE_ACCOUNTS, balance_scan
 from ..functions.dates import day_key_from_begin_date, day_key_from_update_time
 from ..functions.text import is_digits, strip_control
 from ..sources.tables import DATA_CHARGE_COLUMNS, DEVICE_COLUMNS, SUBSCRIBER_COLUMNS
@@ -52,16 +52,16 @@ def spread_for_row_work(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
-def ingest_data_charges(raw: DataFrame) -> DataFrame:
-    """The 22 charging columns, six account totals unpacked from ``balances_info`` and the day key."""
+def ingest_data_charges(raw: DataFrame, accounts: dict[str, str] = BALANCE_ACCOUNTS) -> DataFrame:
+    """The 22 charging columns, a total for each of ``accounts`` unpacked from ``balances_info``, and the day key."""
     raw = spread_for_row_work(raw)
     scanned = raw.select(
         *_as_text(raw, DATA_CHARGE_COLUMNS),
-        balance_scan(F.col("balances_info")).alias("_scan"),
+        balance_scan(F.col("balances_info"), accounts).alias("_scan"),
     )
     return scanned.select(
         *DATA_CHARGE_COLUMNS,
-        *[F.col(f"_scan.{name}").alias(name) for name in BALANCE_COLUMNS],
+        *[F.col(f"_scan.{name}").alias(name) for name in accounts.values()],
         day_key_from_begin_date(F.col("begin_date")).alias("activity_date"),
     )
 

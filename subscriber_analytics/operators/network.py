@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import EARTH_RADIUS_KM, haversine_km, pad_code, round_half_up
-from ..sources.broadcast import broadcast_if_small
+from ..sources.joins import broadcast_if_small
 from ..sources.warehouse import materialize
 
 # Message kinds whose position is checked for implausible jumps.
@@ -93,6 +93,15 @@ def movement_hops(located: DataFrame, bucket: str = "hour") -> DataFrame:
     )
 
 
+def _is_checked() -> Column:
+    return F.coalesce(F.col("message").rlike(CHECKED_MESSAGE) & (F.trim(F.col("tmsi")) != "null"), F.lit(False))
+
+
+def is_always_kept() -> Column:
+    """Whether trace cleaning keeps a located event whatever comes before it, and so can start afresh there."""
+    return F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~_is_checked()
+
+
 def _jumps(start: Column, end: Column) -> Column:
     """Whether going from one point (us, lat, lon) to another is implausible; no elapsed time means infinite speed."""
     km = haversine_km(start["lat"], start["lon"], end["lat"], end["lon"])
@@ -143,12 +152,11 @@ def judged_events(located: DataFrame, bucket_hours: int = 1) -> DataFrame:
     a very long trace is spread over many tasks. What a bucket
     needs to know of earlier ones comes from a table with one row per bucket.
     """
-    checked = F.col("message").rlike(CHECKED_MESSAGE) & (F.trim(F.col("tmsi")) != "null")
     trace = located.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
         *TRACE_COLUMNS,
         F.unix_micros("ts").alias("us"),
         F.floor(F.unix_micros("ts") / F.lit(3_600_000_000 * bucket_hours)).alias("bucket"),
-        F.coalesce(checked, F.lit(False)).alias("checked"),
+        _is_checked().alias("checked"),
     )
     order = Window.partitionBy("imsi", "bucket").orderBy("us", "event_id")
     until = order.rowsBetween(Window.unboundedPreceding, 0)

@@ -95,8 +95,8 @@ def roaming_usage(
     """Calls, SMS and data per number, visited foreign network and month.
 
     Usage joins the few foreign stays of its own number; records of numbers that
-    never left drop out there. A busy number is split by adaptive execution, as
-    a stay never needs to see all usage of its number in one task.
+    never left drop out there. The stays are shuffled apart from the window that
+    made them, so that adaptive execution can split a busy number over tasks.
     """
     t = F.col("call_type")
     switch = calls.where(t.isin(CALL_OUT, CALL_IN, SMS_OUT)).select(
@@ -115,7 +115,7 @@ def roaming_usage(
     )
     usage = switch.unionByName(data).where(F.col("number").isNotNull() & F.col("at").isNotNull())
     during = (F.col("at") >= F.col("since")) & (F.col("until").isNull() | (F.col("at") < F.col("until")))
-    stays = foreign_stays(attachments, home_country).withColumnRenamed("number", "_number")
+    stays = foreign_stays(attachments, home_country).withColumnRenamed("number", "_number").hint("rebalance")
     return (
         usage.join(stays, (F.col("number") == F.col("_number")) & during)
         .groupBy("number", "network", F.date_format("at", "yyyyMM").alias("month"))

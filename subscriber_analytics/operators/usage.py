@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +19,19 @@ SMS_OUT = "SMO"
 ON_NET_PREFIXES = ["8491", "8494", "8488", "84123", "84124", "84125", "84127", "84129"]
 
 
-def _on_net(c: Column) -> Column:
-    return c.isin(*ON_NET_PREFIXES)
+def _on_net(c: Column, prefixes: Sequence[str] = ON_NET_PREFIXES) -> Column:
+    return c.isin(*prefixes)
 
 
-def _off_net(c: Column) -> Column:
-    return c.isNotNull() & ~c.isin(*ON_NET_PREFIXES)
+def _off_net(c: Column, prefixes: Sequence[str] = ON_NET_PREFIXES) -> Column:
+    return c.isNotNull() & ~c.isin(*prefixes)
 
 
-def monthly_voice_sms(calls: DataFrame, year: str = "2017") -> DataFrame:
+def monthly_voice_sms(calls: DataFrame, year: str = "2017", on_net: Sequence[str] = ON_NET_PREFIXES) -> DataFrame:
     """Per subscriber-month of ``year``: SMS sent and outgoing call seconds, total and on/off-net.
 
+    ``on_net`` lists the called prefixes of the operator's own network.
+
     Every column is NULL when no row contributes to it. A NULL called prefix
     counts in the totals only.
     """
@@ -49,11 +53,11 @@ def monthly_voice_sms(calls: DataFrame, year: str = "2017") -> DataFrame:
         .groupBy("msisdn", "month")
         .agg(
             F.sum(F.when(sms, F.lit(1))).alias("sms"),
-            F.sum(F.when(sms & _on_net(p), F.lit(1))).alias("sms_on_net"),
-            F.sum(F.when(sms & _off_net(p), F.lit(1))).alias("sms_off_net"),
+            F.sum(F.when(sms & _on_net(p, on_net), F.lit(1))).alias("sms_on_net"),
+            F.sum(F.when(sms & _off_net(p, on_net), F.lit(1))).alias("sms_off_net"),
             F.sum(F.when(moc, d)).alias("duration"),
-            F.sum(F.when(moc & _on_net(p), d)).alias("duration_on_net"),
-            F.sum(F.when(moc & _off_net(p), d)).alias("duration_off_net"),
+            F.sum(F.when(moc & _on_net(p, on_net), d)).alias("duration_on_net"),
+            F.sum(F.when(moc & _off_net(p, on_net), d)).alias("duration_off_net"),
         )
     )
 

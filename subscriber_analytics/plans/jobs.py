@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import (
-    audits, charges, cohorts, export, graph, ingest, models, network, partners, phone_numbers, profiles, pseudonyms,
-    travel, usage,
+    audits, charges, cohorts, customers, export, graph, ingest, models, network, partners, phone_numbers, profiles,
+    pseudonyms, revenue, similar_contacts, travel, usage,
 )
 from ..sources import jdbc, warehouse
 from ..sources.tables import Tables, scan_source, scan_warehouse, table_path
-from . import reports
+from . import loading, reports
 
 # --- charges and bands -------------------------------------------------------------------------
 
@@ -521,12 +521,12 @@ def quarantine_raw_data_charges(spark: SparkSession, source_dir: str) -> DataFra
     rejected = tagged.where(F.size("reasons") > 0).select("a_subs", "begin_date", "balances_info", "session_id",
                                                           "reasons")
     good_table = _load_into_new_table(spark, valid, "data_charges_valid")
-    bad_path = warehouse.new_work_dir(spark, "data_charges_quarantine")
-    rejected.write.mode("append").parquet(bad_path)
+    bad_table = warehouse.unique_table_name("data_charges_quarantine")
+    rejected.write.option("path", warehouse.new_work_dir(spark, "data_charges_quarantine")).saveAsTable(bad_table)
     good = spark.table(good_table).select(
         "a_subs", "begin_date", "balances_info", "session_id", F.array().cast("array<string>").alias("reasons")
     )
-    return good.unionByName(spark.read.parquet(bad_path))
+    return good.unionByName(spark.table(bad_table))
 
 
 def conform_columns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -604,6 +604,59 @@ def pseudonymised_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
     return calls.withColumnsRenamed({"a_subs": "caller", "b_subs": "called"})
 
 
+# --- revenue control and customers ---------------------------------------------------------------
+
+
+def uncharged_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Usage without charges and charges without usage, per number, month and service."""
+    t = Tables(spark, source_dir)
+    return revenue.uncharged_usage(t.calls, t.data_sessions, t.voice_charges, t.raw_data_charges)
+
+
+SIMULATED_ON_NET = [*usage.ON_NET_PREFIXES, "8456"]
+
+
+def price_plan_simulation(
+    spark: SparkSession,
+    source_dir: str,
+    plan: revenue.PricePlan = revenue.PricePlan(),
+    on_net: list[str] | None = None,
+) -> DataFrame:
+    """How the subscriber-months of 2017 would move between spend bands under ``plan``.
+
+    ``on_net`` lists the called prefixes priced as the operator's own network;
+    by default these are its prefixes and one that it plans to take over.
+    """
+    t = Tables(spark, source_dir)
+    voice = usage.monthly_voice_sms(t.calls, on_net=SIMULATED_ON_NET if on_net is None else on_net)
+    return revenue.price_plan_simulation(
+        voice, usage.monthly_data_usage(t.data_sessions), combine_charges(spark, source_dir), plan
+    )
+
+
+def customer_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer of every line and the number of lines that the customer holds."""
+    return customers.customer_lines(profiles.latest_subscriber_profile(Tables(spark, source_dir).subscribers))
+
+
+def second_line_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every caller the one with the most similar contacts."""
+    return similar_contacts.second_line_candidates(Tables(spark, source_dir).calls)
+
+
+TYPED_TABLES = ["subscribers", "devices", "billing", "calls", "data_sessions", "voice_charges", "raw_data_charges"]
+
+
+def typed_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write typed copies of the text tables as warehouse tables; per column, what could not be read."""
+    folder = warehouse.new_work_dir(spark, "typed")
+
+    def write(name: str, rows: DataFrame) -> None:
+        rows.write.option("path", f"{folder}/{name}").saveAsTable(warehouse.unique_table_name(f"typed_{name}"))
+
+    return loading.type_tables({name: Tables(spark, source_dir)[name] for name in TYPED_TABLES}, write)
+
+
 # --- graph, sketches and models ----------------------------------------------------------------
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import activity_month, bill_month, day_key_from_begin_date, month_after
+from ..functions.dates import activity_month, bill_month, day_key_from_begin_date, is_month, month_after
 from ..functions.numeric_text import canonical_number, parse_amount
 from ..functions.text import int_or_null
 from ..operators.charges import (
@@ -45,6 +45,7 @@ from ..operators.usage import (
     monthly_data_usage_compat,
     monthly_voice_sms,
 )
+from ..sources.joins import join_groups
 
 REPORT_CHARGE_COLUMNS = [
     "province", "reg_year", "month", "band", "subscribers", "core_total", "voice_core", "call_core", "sms_core",
@@ -283,7 +284,7 @@ def approx_active_subscribers(
     """
     active = _activity(calls, data_sessions, voice_charges, raw_data_charges)
     return (
-        active.join(dim.select("msisdn", "province"), "msisdn", "inner")
+        join_groups(active, dim.select("msisdn", "province"), "msisdn")
         .groupBy("province", "month")
         .agg(F.approx_count_distinct("msisdn", relative_error).cast("double").alias("active_estimate"))
     )
@@ -324,7 +325,7 @@ def spend_band_transitions(months: DataFrame) -> DataFrame:
     small) pairs each month with the subscriber's previous one; a pair counts
     only when the two months are consecutive.
     """
-    real = months.where(F.col("month").rlike(r"\A[0-9]{4}(0[1-9]|1[0-2])\z")).select(
+    real = months.where(is_month(F.col("month"))).select(
         "msisdn", "month", "band"
     )
     w = Window.partitionBy("msisdn").orderBy("month")

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import activity_month
 from ..operators.ingest import ingest_data_charges
-from ..sources.broadcast import broadcast_if_small
+from ..sources.joins import broadcast_if_small
 from ..sources.tables import DATA_CHARGE_COLUMNS, scan_source
 from ..sources.warehouse import append_partitioned, materialize, read_partitioned
 from .reports import charge_segments_of_ingested
 
+# Beyond so many months, most of them misread, the months are joined instead of listed.
+MAX_LISTED_MONTHS = 1_000
+
 SEGMENT = ["province", "reg_year", "month", "band"]
 
 
@@ -31,14 +34,17 @@ def append_and_restate(
     may repeat belongs in ``reload_data_charge_days``.
     """
     spark = batch.sparkSession
-    months = materialize(batch.select(activity_month(F.col("activity_date")).alias("_month")).distinct())
-    touched = broadcast_if_small(months)
+    month = activity_month(F.col("activity_date"))
+    months = materialize(batch.select(month.alias("_month")).distinct())
+    few = [r["_month"] for r in months.limit(MAX_LISTED_MONTHS + 1).collect()]
+
+    def touched(rows: DataFrame) -> DataFrame:
+        if len(few) <= MAX_LISTED_MONTHS:  # a list of months leaves out the other day partitions unread
+            return rows.where(month.isin(few))
+        return rows.join(broadcast_if_small(months), month == F.col("_month"), "left_semi")
 
     def segments() -> DataFrame:
-        voice, data = (
-            rows.join(touched, activity_month(F.col("activity_date")) == F.col("_month"), "left_semi")
-            for rows in (voice_charges, read_partitioned(spark, table))
-        )
+        voice, data = touched(voice_charges), touched(read_partitioned(spark, table))
         return charge_segments_of_ingested(voice, data, line_status, subscribers).select(
             *SEGMENT, "subscribers", "core_total"
         )

@@ -1,4 +1,4 @@
-"""Broadcast a join side only after checking how big it is."""
+"""Joins that hold at any size: checked broadcasts, and groups that may hold a large share of all rows."""
 
 from __future__ import annotations
 
@@ -16,3 +16,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows with one row per group, where a group may hold a large share of all rows.
+
+    Spark splits a hot key only between two plain shuffles, and would otherwise
+    reuse the partitions of the aggregate that made ``groups``.
+    """
+    return rows.join(groups.hint("rebalance"), keys, how)

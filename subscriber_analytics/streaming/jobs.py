@@ -10,16 +10,19 @@ checkpoint folder and writes so that a restart neither loses nor repeats rows:
 * running aggregates write per micro-batch with ``foreachBatch`` into a folder
   partitioned by batch id, overwriting that one partition, so a replayed batch
   replaces its own earlier attempt; a key's current value is its row from the
-  latest batch (changed totals) or the sum of its rows (increments);
+  latest batch (changed totals) or the sum of its rows (increments), and
+  ``merge_batches`` puts old batches together so that reading stays cheap;
 * alerts keep per-key state with ``applyInPandasWithState`` and go through the
   file sink.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,11 +33,11 @@ from ..functions.dates import activity_month
 from ..functions.geo import pad_code
 from ..functions.numeric_text import parse_amount
 from ..operators.ingest import ingest_data_charges
-from ..operators.network import clean_location_traces, locate_events
+from ..operators.network import clean_location_traces, is_always_kept, locate_events
 from ..operators.usage import CALL_OUT, SMS_OUT
-from ..sources.broadcast import broadcast_if_small
+from ..sources.joins import broadcast_if_small
 from ..sources.tables import SCHEMAS
-from ..sources.warehouse import new_work_dir
+from ..sources.warehouse import materialize, new_work_dir
 
 BATCH = "batch_id"
 WINDOW = "15 minutes"
@@ -79,11 +82,53 @@ def _batch_writer(path: str):
     return write
 
 
-def latest_by_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Rows of a batch-partitioned update folder, keeping each key's row from its latest batch."""
-    rows = spark.read.parquet(path)
+MERGES_SCHEMA = "upto long, location string"
+
+
+def _merges(path: str) -> str:
+    """The log of merges beside a batch-partitioned folder."""
+    return f"{path.rstrip('/')}_merges"
+
+
+def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Rows of a batch-partitioned folder: those of the latest merge, and the batches after it."""
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    try:
+        last = spark.read.schema(MERGES_SCHEMA).parquet(_merges(path)).orderBy(F.desc("upto")).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return rows  # nothing is merged yet
+    merged = spark.read.schema(rows.schema).parquet(last["location"])
+    return rows.where(F.col(BATCH) > last["upto"]).unionByName(merged)
+
+
+def merge_batches(spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], upto: int | None = None) -> None:
+    """Put all batches up to ``upto`` (default: all but the latest, which may still be replayed) into one set of files.
+
+    ``merge`` reduces their rows to those that readers still need. The merged rows go
+    to a folder of their own; a one-row log entry, which appears as a whole,
+    then switches readers to it. A run stopped before that changes nothing.
+    The files of merged batches are left to the folder's retention.
+    """
+    last = spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
+    upto = last - 1 if upto is None and last is not None else upto
+    if upto is None or upto < 0:
+        return
+    location = f"{path.rstrip('/')}_merged/{uuid.uuid4().hex}"
+    merge(read_batches(spark, path).where(F.col(BATCH) <= upto)).write.parquet(location)
+    spark.createDataFrame([(upto, location)], MERGES_SCHEMA).coalesce(1).write.mode("append").parquet(_merges(path))
+
+
+def latest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's rows from its latest batch."""
     best = rows.groupBy(*keys).agg(F.max(BATCH).alias("_latest"))
-    return rows.join(best, keys, "inner").where(F.col(BATCH) == F.col("_latest")).drop("_latest", BATCH)
+    return rows.join(best, keys, "inner").where(F.col(BATCH) == F.col("_latest")).drop("_latest")
+
+
+def summed_increments(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """One row per key with the sum of its increments, under its latest batch."""
+    return rows.groupBy(*keys).agg(F.sum(value).cast("long").alias(value), F.max(BATCH).alias(BATCH))
 
 
 # --- ingest --------------------------------------------------------------------------------------
@@ -177,6 +222,9 @@ def cell_load(
     return _start(stream.writeStream.foreachBatch(write), checkpoint, available_now).start()
 
 
+LOAD_KEYS = ["window_start", "lac5", "cell5"]
+
+
 def _window_counts(events: DataFrame) -> DataFrame:
     return (
         events.select(
@@ -191,11 +239,7 @@ def _window_counts(events: DataFrame) -> DataFrame:
 
 def current_cell_load(spark: SparkSession, increments: str, cells: DataFrame) -> DataFrame:
     """Events per (window, cell) so far, with the cell's province (NULL for unknown cells)."""
-    totals = (
-        spark.read.parquet(increments)
-        .groupBy("window_start", "lac5", "cell5")
-        .agg(F.sum("events").cast("long").alias("events"))
-    )
+    totals = summed_increments(read_batches(spark, increments), LOAD_KEYS, "events")
     ref = broadcast_if_small(cells.select(F.col("lac").alias("lac5"), F.col("cell").alias("cell5"), "province"))
     return totals.join(ref, ["lac5", "cell5"], "left").select("window_start", "lac5", "cell5", "province", "events")
 
@@ -226,7 +270,7 @@ def monthly_usage(stream: DataFrame, updates: str, checkpoint: str, available_no
 
 def current_monthly_usage(spark: SparkSession, updates: str) -> DataFrame:
     """Current monthly totals: each subscriber-month's row from the latest batch that changed it."""
-    return latest_by_key(spark, updates, ["msisdn", "month"]).select(
+    return latest_rows(read_batches(spark, updates), ["msisdn", "month"]).select(
         "msisdn", "month", "calls_out", "sms_out", "seconds_out"
     )
 
@@ -302,43 +346,92 @@ def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
 # --- traces --------------------------------------------------------------------------------------
 
 
+# SIMs are stored in so many groups per day; a batch reads only the groups and days that it needs.
+SIM_GROUPS = 32
+PIECE = "piece"
+
+
 def trace_cleaning(
     stream: DataFrame,
     cells: DataFrame,
     store: str,
     results: str,
-    versions: str,
+    days: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Clean each subscriber's trace as events arrive; late events revise later decisions.
 
-    Each micro-batch is stored under its batch id; the traces of the
-    subscribers it touches are then re-walked from the stored events of this
-    and earlier batches and written as that batch's version of those traces.
-    ``versions`` records which subscribers each batch re-walked, so a trace
-    that lost all its events in a revision is replaced too.
+    ``store`` holds the located events by day and group of SIMs, and ``days``
+    which days each SIM has and whether one of its events there is unchecked. Such an
+    event is always kept, so what comes after it does not depend on what was
+    before. A batch therefore walks a SIM's trace again only from the last such
+    day before its first new event, and reads nothing older. Kept events are
+    written to ``results`` as the batch's version of the days that it walked.
     """
-    cells_ref = cells
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        located = locate_events(batch.drop("_file", "_row"), cells_ref)
-        _batch_writer(store)(located, batch_id)
-        stored = spark.read.parquet(store).where(F.col(BATCH) == batch_id).select("imsi").distinct()
-        _batch_writer(versions)(stored, batch_id)
-        history = spark.read.parquet(store).where(F.col(BATCH) <= batch_id).drop(BATCH)
-        traces = history.join(stored, "imsi", "left_semi")
-        _batch_writer(results)(clean_location_traces(traces), batch_id)
-
+        day = F.date_format("ts", "yyyyMMdd")
+        group = F.pmod(F.xxhash64("imsi"), F.lit(SIM_GROUPS)).cast("string")
+        located = locate_events(batch.drop("_file", "_row"), cells).withColumns(
+            {"day": day, PIECE: F.concat_ws("-", day, group), BATCH: F.lit(batch_id).cast("long")}
+        )
+        (
+            located.hint("rebalance", F.col(PIECE))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(PIECE, BATCH)
+            .parquet(store)
+        )
+        fresh = located.groupBy("imsi", "day", PIECE).agg(F.max(is_always_kept()).alias("restarts"))
+        earlier = read_batches(spark, days, TRACE_DAYS).where((F.col(BATCH) < batch_id) & ~F.col("walked"))
+        # The last day before the first new event from which the walk can start afresh; null: from the beginning.
+        known = materialize(
+            earlier.select(*fresh.columns, F.lit(False).alias("new"))
+            .unionByName(fresh.withColumn("new", F.lit(True)))
+            .groupBy("imsi", "day", PIECE)
+            .agg(F.max("restarts").alias("restarts"), F.max("new").alias("new"), F.max(F.col("restarts") & F.col("new")).alias("restarts_now"))
+        )
+        first = known.where("new").groupBy("imsi").agg(F.min("day").alias("first_new"))
+        starts = (
+            known.join(first, "imsi")
+            .groupBy("imsi")
+            .agg(F.max(F.when(F.col("restarts") & (F.col("day") < F.col("first_new")), F.col("day"))).alias("start"))
+        )
+        needed = materialize(
+            known.join(starts, "imsi").where(F.col("start").isNull() | (F.col("day") >= F.col("start"))).select("imsi", "day", PIECE, "start")
+        )
+        # At most one name per group and day that the batch needs.
+        pieces = [r[0] for r in needed.select(PIECE).distinct().collect()]
+        history = spark.read.schema(f"{TRACE_EVENTS}, {PIECE} string, {BATCH} long").parquet(store)
+        history = history.where(F.col(PIECE).isin(pieces) & (F.col(BATCH) <= batch_id))
+        walked = clean_location_traces(history.join(needed.select("imsi", "day"), ["imsi", "day"], "left_semi"))
+        after_start = F.col("start").isNull() | (F.col("day") > F.col("start"))
+        versions = needed.where(after_start).select("imsi", "day")
+        _batch_writer(results)(walked.withColumn("day", day).join(versions, ["imsi", "day"], "left_semi"), batch_id)
+        found = known.where("new").select("imsi", "day", PIECE, F.col("restarts_now").alias("restarts"), F.lit(False).alias("walked"))
+        again = versions.select("*", F.lit(None).cast("string").alias(PIECE), F.lit(False).alias("restarts"), F.lit(True).alias("walked"))
+        _batch_writer(days)(found.unionByName(again), batch_id)
+
+    spark = stream.sparkSession
+    # An empty first write, so that the first batch can read what there is.
+    spark.createDataFrame([], TRACE_DAYS).write.mode("append").partitionBy(BATCH).parquet(days)
     writer = stream.writeStream.foreachBatch(process)
     return _start(writer, checkpoint, available_now).start()
 
 
-def current_traces(spark: SparkSession, results: str, versions: str) -> DataFrame:
-    """Kept events of every subscriber from the latest batch that re-walked its trace."""
-    latest = spark.read.parquet(versions).groupBy("imsi").agg(F.max(BATCH).alias(BATCH))
-    return spark.read.parquet(results).join(latest, ["imsi", BATCH], "inner").select(
+TRACE_DAYS = f"imsi string, day string, {PIECE} string, restarts boolean, walked boolean, {BATCH} long"
+TRACE_EVENTS = (
+    "event_id long, imsi string, ts timestamp, message string, tmsi string, lac string, cell string, "
+    "province string, lat double, lon double, day string"
+)
+
+
+def current_traces(spark: SparkSession, results: str, days: str) -> DataFrame:
+    """Kept events of every subscriber and day from the latest batch that walked that day."""
+    latest = read_batches(spark, days, TRACE_DAYS).where("walked").groupBy("imsi", "day").agg(F.max(BATCH).alias(BATCH))
+    return read_batches(spark, results).join(latest, ["imsi", "day", BATCH], "inner").select(
         "event_id", "imsi", "ts", "message", "tmsi", "province", "lat", "lon"
     )
 
@@ -407,6 +500,6 @@ def streaming_trace_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:
     work = new_work_dir(spark, "trace_stream")
     cells = spark.read.schema(SCHEMAS["cells"]).parquet(_table(source_dir, "cells"))
     q = trace_cleaning(read_stream(spark, _table(source_dir, "signalling"), "signalling"), cells,
-                       f"{work}/store", f"{work}/results", f"{work}/versions", f"{work}/checkpoint")
+                       f"{work}/store", f"{work}/results", f"{work}/days", f"{work}/checkpoint")
     q.awaitTermination()
-    return current_traces(spark, f"{work}/results", f"{work}/versions")
+    return current_traces(spark, f"{work}/results", f"{work}/days")

@@ -92,6 +92,7 @@ def test_cell_load_restarts(spark, feed):
     _twice(lambda p: streaming.cell_load(streaming.read_stream(spark, p, "signalling", 1), f"{work}/events", updates,
                                          ckpt), live, rest)
     t = Tables(spark, source)
+    streaming.merge_batches(spark, updates, lambda df: streaming.summed_increments(df, streaming.LOAD_KEYS, "events"))
     got = streaming.current_cell_load(spark, updates, t.cells)
     located = jobs.locate_events(spark, source)
     want = (
@@ -115,7 +116,17 @@ def test_monthly_usage_restarts(spark, feed):
     source, make = feed
     live, rest, work = make("calls")
     updates, ckpt = f"{work}/updates", f"{work}/ckpt"
-    _twice(lambda p: streaming.monthly_usage(streaming.read_stream(spark, p, "calls", 1), updates, ckpt), live, rest)
+    def start(p):
+        return streaming.monthly_usage(streaming.read_stream(spark, p, "calls", 1), updates, ckpt)
+
+    start(live).awaitTermination()
+    # Batches are merged between the runs and after them.
+    streaming.merge_batches(spark, updates, lambda df: streaming.latest_rows(df, ["msisdn", "month"]))
+    rest()
+    start(live).awaitTermination()
+    before = rows(streaming.current_monthly_usage(spark, updates))
+    streaming.merge_batches(spark, updates, lambda df: streaming.latest_rows(df, ["msisdn", "month"]))
+    assert_same_rows(rows(streaming.current_monthly_usage(spark, updates)), before)
     got = streaming.current_monthly_usage(spark, updates)
     calls = Tables(spark, source).calls
     t = F.col("call_type")
@@ -158,11 +169,15 @@ def test_trace_cleaning_revises_late_events(spark, feed):
     ckpt = f"{work}/ckpt"
     cells = Tables(spark, source).cells
     _twice(lambda p: streaming.trace_cleaning(streaming.read_stream(spark, p, "signalling", 1), cells,
-                                              f"{work}/store", f"{work}/results", f"{work}/versions", ckpt),
+                                              f"{work}/store", f"{work}/results", f"{work}/days", ckpt),
            live, rest)
-    got = streaming.current_traces(spark, f"{work}/results", f"{work}/versions")
+    got = streaming.current_traces(spark, f"{work}/results", f"{work}/days")
     want = jobs.clean_location_traces(spark, source)
     assert_same_rows(rows(got), rows(want))
+    # The last batch holds late events of a few days, and walks less than the whole history.
+    versions = spark.read.parquet(f"{work}/days").where("walked")
+    last = versions.agg(F.max("batch_id")).first()[0]
+    assert versions.where(F.col("batch_id") == last).count() < versions.select("imsi", "day").distinct().count()
 
 
 def test_late_events_are_kept_and_late_copies_dropped(spark):
