@@ -24,8 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from ..sources.joins import join_groups
 from ..sources.warehouse import materialize
-from .text import column, join_groups
+from .text import column
 
 ROWS_AT_ONCE = 32
 # Which role may follow: "^" stands for the start, letters for roles.

@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.joins import join_groups
 from ..sources.warehouse import materialize
-from .text import ROW_KEY, ascii_lower, column, join_groups, one_row_each, read_table, with_row_key
+from .text import ROW_KEY, ascii_lower, column, one_row_each, read_table, with_row_key
 
 
 def _repeated(rows: DataFrame, keys: list[str], buckets: int) -> DataFrame:

@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from ..operators.graph import link_components
+from ..sources.joins import join_groups
 from ..sources.warehouse import materialize
 from .batches import text_slices, whole_groups
-from .text import ROW_KEY, column, join_groups, one_row_each, read_table, with_row_key, words
+from .text import ROW_KEY, column, one_row_each, read_table, with_row_key, words
 
 BITS = 64
 FANOUT = 8

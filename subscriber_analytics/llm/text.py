@@ -25,15 +25,6 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
-    """Join rows with one row per group, where a group may hold a large share of all rows.
-
-    Spark splits a hot key only between two plain shuffles, and would otherwise
-    reuse the partitions of the aggregate that made ``groups``.
-    """
-    return rows.join(groups.hint("rebalance"), keys, how)
-
-
 ROW_KEY = "__row_key__"
 
 
