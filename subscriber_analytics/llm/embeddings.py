@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -158,8 +159,8 @@ def near_duplicate_vectors(
     ``n_links`` counts the other vectors with at least this cosine, and
     ``component_id`` is the smallest id reachable over such links. Identical
     vectors are searched once. Vectors that are null, zero, hold null or
-    non-finite components, or differ in length from most, link with nothing.
-    Ids must be unique; an empty table gives an empty result.
+    non-finite components link with nothing, and vectors of different lengths not
+    with each other. Ids must be unique; an empty table gives an empty result.
     """
     vector = column(vector_column)
     usable = vector.isNotNull() & ~F.exists(
@@ -177,9 +178,7 @@ def near_duplicate_vectors(
             vector.alias("vector"),
         )
     )
-    lengths = rows.where("usable").groupBy("dimensions").agg(F.count(F.lit(1)).alias("n"))
-    usual = lengths.orderBy(F.desc("n"), "dimensions").first()
-    if usual is None:
+    if rows.where("usable").isEmpty():
         alone = F.col("id").alias("component_id")
         return rows.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), alone, F.lit(True).alias("kept"))
     same = F.to_json("same")
@@ -188,8 +187,10 @@ def near_duplicate_vectors(
         .groupBy(same.alias("same"))
         .agg(F.min("id").alias("member"), F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector"))
     )
-    searched = classes.where(F.size("vector") == usual["dimensions"])
-    pairs = materialize(similar_vectors(searched, similarity, usual["dimensions"], searched.count()))
+    # A table has one length of vectors, or a few.
+    lengths = classes.groupBy(F.size("vector").alias("length")).agg(F.count(F.lit(1)).alias("n")).collect()
+    found = [similar_vectors(classes.where(F.size("vector") == r["length"]), similarity, r["length"], r["n"]) for r in lengths]
+    pairs = materialize(reduce(DataFrame.unionByName, found))
     ends = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     links = (
         ends.join(classes.select(F.col("member").alias("b"), "copies"), "b")

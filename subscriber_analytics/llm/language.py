@@ -6,16 +6,17 @@ positions. Texts are read whole, in windows of ``WINDOW`` bytes that start
 afresh, so thousands of windows go through the network side by side.
 
 The network is trained here by backpropagation through time on a bounded
-sample, at most ``documents_per_language`` texts of each language.
+sample: at most ``documents_per_language`` texts of each language, and
+``windows_per_document`` windows from all over each text.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -27,7 +28,8 @@ WINDOW = 64
 HIDDEN = 8
 WINDOWS_AT_ONCE = 4096
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
+SALTS = 256
 
 
 class ByteGru:
@@ -138,22 +140,31 @@ class ByteGru:
         return np.add.reduceat(sums, last - count + 1) / sizes[:, None]
 
 
-def train_language_model(docs: DataFrame, documents_per_language: int = 400, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> ByteGru | None:
+def train_language_model(
+    docs: DataFrame,
+    documents_per_language: int = 400,
+    windows_per_document: int = 4,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    language_column: str = "lang",
+) -> ByteGru | None:
     """Train on the texts of least hash per language. None if no row has both a text and a language."""
     rows = docs.select(column(id_column).alias("id"), column(text_column).alias("text"), column(language_column).alias("language"))
     known = rows.where("language is not null and length(text) > 0")
     order = F.xxhash64("id")
-    # The best of each of a few salts first, so that a common language is not sorted in one task.
-    salted = known.select("id", "language", F.pmod(order, F.lit(16)).alias("salt"))
+    # The best of each salt first, so that a common language is not sorted in one task.
+    salted = known.select("id", "language", F.pmod(order, F.lit(SALTS)).alias("salt"))
     per_salt = F.row_number().over(Window.partitionBy("language", "salt").orderBy(order, "id"))
     per_language = F.row_number().over(Window.partitionBy("language").orderBy(order, "id"))
     drawn = salted.withColumn("place", per_salt).where(F.col("place") <= documents_per_language)
     drawn = drawn.withColumn("place", per_language).where(F.col("place") <= documents_per_language).select("id")
-    # Each gives a few windows from all over its text.
-    size = F.octet_length("text")
-    starts = F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: F.floor(i * F.greatest(size - WINDOW, F.lit(0)) / 3).cast("int"))
+    size, gaps = F.octet_length("text"), max(windows_per_document - 1, 1)
+    starts = F.transform(
+        F.sequence(F.lit(0), F.lit(windows_per_document - 1)),
+        lambda i: F.floor(i * F.greatest(size - WINDOW, F.lit(0)) / gaps).cast("int"),
+    )
     data = F.col("text").cast("binary")
-    windows = known.join(drawn.distinct(), "id", "left_semi").select(
+    windows = known.join(F.broadcast(drawn.distinct()), "id", "left_semi").select(
         "id", "language", F.explode(starts).alias("start"), data.alias("data")
     ).select("id", "language", "start", F.substring("data", F.col("start") + 1, F.lit(WINDOW)).alias("window"))
     found = sorted(windows.collect(), key=lambda r: (r["language"], r["id"], r["start"]))

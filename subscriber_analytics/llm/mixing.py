@@ -9,7 +9,7 @@ budget are always among those of a larger one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.warehouse import materialize
@@ -97,16 +97,18 @@ def mix_sources(
     weights: tuple[float, ...] = (3.0, 1.0, 2.0),
     share: float = 1.5,
     max_epochs: float = 2.0,
+    chosen_by: Column | None = None,
 ) -> DataFrame:
     """One row per document: (id, size, source, source_size, target, taken).
 
     ``size`` is the number of words (null text: 0). Every document of a source
     is taken as often as the target holds the whole source; the rest of the
     target is made of documents chosen by hash, so ``taken`` is a whole
-    multiple of ``size``. Ids with equal hashes are chosen together. A null
+    multiple of ``size``. Ids with equal hashes are chosen together; ``chosen_by``
+    gives another text to hash. A null
     source is a source of its own; an empty table gives an empty result.
     """
-    place = F.shiftrightunsigned(F.xxhash64(column(id_column).cast("string")), 64 - BITS * LEVELS)
+    place = F.shiftrightunsigned(F.xxhash64(column(id_column).cast("string") if chosen_by is None else chosen_by), 64 - BITS * LEVELS)
     rows = materialize(
         docs.select(
             column(id_column).alias("id"),
@@ -132,12 +134,13 @@ def mix_sources(
     )
 
 
-def repeat_to_mixture(docs: DataFrame, **options) -> DataFrame:
+def repeat_to_mixture(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
     """``docs`` as the mixture takes them: left out, once, or repeated, all columns unchanged. Documents without words stay.
 
-    Rows are chosen by all their columns, so null and repeated ids are taken like others, and equal rows together.
+    Rows without an id are chosen by all their columns, and equal rows together.
     """
-    mixed = mix_sources(with_row_key(docs), ROW_KEY, **options)
+    chosen_by = F.coalesce(column(id_column).cast("string"), F.col(ROW_KEY).cast("string"))
+    mixed = mix_sources(with_row_key(docs), ROW_KEY, chosen_by=chosen_by, **options)
     times = F.when(F.col("size") > 0, (F.col("taken") / F.col("size")).cast("int")).otherwise(1)
     copies = mixed.select(ROW_KEY, times.alias("times")).where(F.col("times") > 0).dropDuplicates([ROW_KEY])
     document = F.struct(*[column(c) for c in docs.columns]).alias("document")

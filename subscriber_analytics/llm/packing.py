@@ -4,7 +4,8 @@ How documents fit together depends only on their lengths, so the search runs
 on the count of pieces per length: at most ``capacity`` numbers, however many
 documents there are. It fills sequences around the longest piece left (bin
 completion) and gives patterns, each with the number of sequences that follow
-it. Spark then numbers the pieces of each length and puts every piece into the
+it. Where this wastes a whole sequence or more, the sequences filled last are
+packed anew by a search through all undominated fillings. Spark then numbers the pieces of each length and puts every piece into the
 place that the patterns have for its number.
 """
 
@@ -14,6 +15,7 @@ import os
 import zlib
 from array import array
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -30,9 +32,12 @@ from .text import column, read_table
 
 END_OF_DOCUMENT = 0
 VOCABULARY = "byte_bpe_50k.json"
-SALTS = 64
-# Words whose ids a worker keeps at hand. Frequent words come early, so the first ones stay.
-CACHED_WORDS = 1_000_000
+PIECES_PER_SALT = 100_000
+# Bytes of words and ids that a worker keeps at hand. Frequent words come early, so the first ones stay.
+CACHED_BYTES = 100_000_000
+ENTRY_BYTES = 150
+# Fillings that the search for a better packing looks at before it leaves things as they are.
+MAX_FILLINGS = 200_000
 
 # A space beside other white space, or at either end of the text.
 _ODD_SPACE = regex.compile(r" (?:(?=\s)|(?<=\s )|$|(?<=^ ))")
@@ -44,11 +49,14 @@ class _WordIds(dict):
 
     def __init__(self, tokenizer, before: str):
         super().__init__()
-        self.tokenizer, self.before = tokenizer, before
+        self.tokenizer, self.before, self.held = tokenizer, before, 0
 
     def __missing__(self, word: str) -> bytes:
         ids = array("I", self.tokenizer.encode(self.before + word, add_special_tokens=False).ids).tobytes()
-        if len(self) < CACHED_WORDS:
+        # Without spaces, a word may be a whole text.
+        size = 4 * len(word) + len(ids) + ENTRY_BYTES
+        if self.held + size <= CACHED_BYTES // 2:
+            self.held += size
             self[word] = ids
         return ids
 
@@ -177,9 +185,104 @@ def pack_lengths(histogram: dict[int, int], capacity: int, descents: int = 12) -
             best, fewest_found = patterns, sequences
         if fewest_found == fewest:
             break
+    while sum(times for _, times in best) > fewest and (better := _repack_last(best, capacity)):
+        best = better
     return best
 
 
+class _SearchEnded(Exception):
+    """The search has looked at as many fillings as it may."""
+
+
+def _fit_into(items: tuple[int, ...], rooms: tuple[int, ...]) -> bool:
+    """Whether the items can be dealt into the rooms."""
+    if not items:
+        return True
+    return any(
+        room >= items[0] and _fit_into(items[1:], (*rooms[:i], room - items[0], *rooms[i + 1 :]))
+        for i, room in enumerate(rooms) if room not in rooms[:i]
+    )
+
+
+def pack_exactly(pieces: dict[int, int], capacity: int, sequences: int, max_fillings: int = MAX_FILLINGS) -> list[tuple[int, ...]] | None:
+    """The pieces (length -> number) in at most ``sequences`` sequences, or None if that cannot be done.
+
+    Bin completion: each sequence is filled around the longest piece left, by
+    every filling that no other dominates, that is whose pieces would not all fit
+    into the room of another's. A branch ends when its waste leaves too little
+    room, or when the same pieces were left before. Also None after ``max_fillings``.
+    """
+    spare = sequences * capacity - sum(length * n for length, n in pieces.items())
+    looked_at = 0
+    failed: set[tuple[tuple[int, int], ...]] = set()
+
+    def fillings(gap: int, left: dict[int, int], most_waste: int) -> list[tuple[int, ...]]:
+        lengths = sorted((length for length, n in left.items() if n and length <= gap), reverse=True)
+        found: list[tuple[int, ...]] = []
+
+        def extend(room: int, at: int, chosen: tuple[int, ...]) -> None:
+            nonlocal looked_at
+            looked_at += 1
+            if looked_at > max_fillings:
+                raise _SearchEnded
+            for i in range(at, len(lengths)):
+                if lengths[i] <= room and chosen.count(lengths[i]) < left[lengths[i]]:
+                    extend(room - lengths[i], i, (*chosen, lengths[i]))
+            if room <= most_waste and not any(x <= room and chosen.count(x) < left[x] for x in lengths):
+                found.append(chosen)
+
+        extend(gap, 0, ())
+        found.sort(key=lambda items: (-sum(items), len(items)))
+        undominated: list[tuple[int, ...]] = []
+        for items in found:
+            if not any(_fit_into(items, other) for other in undominated):
+                undominated.append(items)
+        return undominated
+
+    def fill(left: dict[int, int], waste: int) -> list[tuple[int, ...]] | None:
+        state = tuple(sorted((length, n) for length, n in left.items() if n))
+        if not state:
+            return []
+        if state in failed:
+            return None
+        longest = state[-1][0]
+        rest = left | {longest: left[longest] - 1}
+        for items in fillings(capacity - longest, rest, spare - waste):
+            after = dict(rest)
+            for item in items:
+                after[item] -= 1
+            if (packed := fill(after, waste + capacity - longest - sum(items))) is not None:
+                return [(longest, *items), *packed]
+        failed.add(state)
+        return None
+
+    try:
+        return fill(dict(pieces), 0) if spare >= 0 else None
+    except _SearchEnded:
+        return None
+
+
+def _repack_last(patterns: list[tuple[tuple[int, ...], int]], capacity: int, more: int = 8) -> list[tuple[tuple[int, ...], int]] | None:
+    """The patterns with one sequence fewer, by packing the last ones anew; None if no way is found.
+
+    The last sequences are taken until their waste adds up to a whole one, and
+    ``more`` after that.
+    """
+    kept, opened, waste = list(patterns), [], 0
+    while kept and (waste < capacity or more > 0) and len(opened) < 60:
+        items, times = kept.pop()
+        if times > 1:
+            kept.append((items, times - 1))
+        more -= waste >= capacity
+        waste += capacity - sum(items)
+        opened.append(items)
+    if waste < capacity:
+        return None
+    pieces = Counter(length for items in opened for length in items)
+    found = pack_exactly(pieces, capacity, len(opened) - 1)
+    return None if found is None else kept + list(Counter(found).items())
+
+
 def _places(patterns: list[tuple[tuple[int, ...], int]]) -> np.ndarray:
     """Rows (length, first number, times, first sequence, offset), sorted: where the pieces of a length go."""
     taken: dict[int, int] = {}
@@ -197,7 +300,8 @@ def _places(patterns: list[tuple[tuple[int, ...], int]]) -> np.ndarray:
 
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """``pieces`` (id, piece, length, ...) with ``sequence_id`` and ``offset``; offsets leave no gap."""
-    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("id", "piece"), F.lit(SALTS)))
+    salts = 64 + pieces.count() // PIECES_PER_SALT
+    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("id", "piece"), F.lit(salts)))
     counts = materialize(salted.groupBy("length", "salt").agg(F.count(F.lit(1)).alias("n")))
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     places = _places(pack_lengths(histogram, capacity))

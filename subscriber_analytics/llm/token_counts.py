@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import math
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -22,8 +23,9 @@ from .batches import text_slices
 from .text import column, read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
-# Words whose counts a task keeps at hand.
-CACHED_WORDS = 1_000_000
+# Bytes of words whose counts a task keeps at hand, counting a fixed amount per word besides.
+CACHED_BYTES = 100_000_000
+ENTRY_BYTES = 100
 
 
 def read_pieces(path: str) -> dict[bytes, float]:
@@ -46,10 +48,11 @@ class PrefixTrie:
             lengths.setdefault(piece[-2:], set()).add(len(piece))
         self.lengths = {end: sorted(found) for end, found in lengths.items()}
         self.terminal: dict[bytes, int] = {b"": 0}
+        self.held = 0
 
     def insert(self, words: Iterable[bytes]) -> None:
         """Store the token counts of words. In sorted order, the walk's path holds the scores of all shared prefixes."""
-        scores, counts, before = [0.0], [0], b""
+        scores, counts, before = array("d", [0.0]), array("q", [0]), b""
         for word in sorted(words):
             shared = len(os.path.commonprefix((before, word)))
             del scores[shared + 1 :], counts[shared + 1 :]
@@ -66,14 +69,17 @@ class PrefixTrie:
                 scores.append(best)
                 counts.append(tokens)
             self.terminal[word] = counts[-1]
+            self.held += len(word) + ENTRY_BYTES
             before = word
 
     def count(self, texts: list[list[bytes]]) -> list[int]:
         """The token count of each text, given as its words."""
-        if len(self.terminal) > CACHED_WORDS:
-            self.terminal = {b"": 0}
         self.insert(set().union(*texts) - self.terminal.keys())
-        return [sum(map(self.terminal.__getitem__, words)) for words in texts]
+        found = [sum(map(self.terminal.__getitem__, words)) for words in texts]
+        # Without spaces, a word may be a whole text.
+        if self.held > CACHED_BYTES:
+            self.terminal, self.held = {b"": 0}, 0
+        return found
 
 
 def text_words(text: bytes | None) -> list[bytes]:

@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.joins import join_groups
 from ..sources.warehouse import new_work_dir
 from .text import column, read_table
 
@@ -46,10 +47,10 @@ def payload_digest(payload: Column) -> Column:
 
 
 def page_records(pages: DataFrame, id_column: str = "page_id", uri_column: str = "url", html_column: str = "html") -> DataFrame:
-    """A response record per page; a null html is an empty payload. Ids become record ids."""
+    """A response record per page; a null html is an empty payload. Ids become record ids, a null one an empty record id."""
     payload = F.coalesce(column(html_column).cast("binary"), F.lit(b""))
     return pages.select(
-        column(id_column).cast("string").alias("record_id"),
+        F.coalesce(column(id_column).cast("string"), F.lit("")).alias("record_id"),
         column(id_column).alias("place"),
         column(uri_column).alias("uri"),
         payload.alias("payload"),
@@ -62,17 +63,18 @@ def page_records(pages: DataFrame, id_column: str = "page_id", uri_column: str =
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """``records`` with one payload per digest; the others refer to the record that has it.
 
-    The response is the record of least ``place`` that has a payload. A revisit
+    The response is the record of least ``place``, nulls last, that has a payload. A revisit
     whose response is not among the records keeps what it referred to. Copies
     of a record, alike in ``place`` and digest, are treated alike.
     """
+    order = F.struct(F.col("place").isNull().alias("unknown"), "place", "record_id")
     headers = records.select("record_id", "place", "payload_digest", F.col("payload").isNotNull().alias("has_payload"))
     responses = headers.where("has_payload").groupBy("payload_digest").agg(
-        F.min(F.struct("place", "record_id")).alias("response")
+        F.min(order).alias("response")
     )
     revisits = (
-        headers.join(responses, "payload_digest")
-        .where(F.struct("place", "record_id") != F.col("response"))
+        join_groups(headers, responses, "payload_digest")
+        .where(order != F.col("response"))
         .select("record_id", "payload_digest", F.col("response.record_id").alias("response_id"))
         .distinct()
     )
@@ -138,7 +140,7 @@ def parse_archive(stream: io.BufferedIOBase) -> Iterator[tuple]:
         return found
 
     def urn(value: str | None) -> str | None:
-        return value and value.removeprefix("<urn:record:").removesuffix(">")
+        return (value or "").removeprefix("<urn:record:").removesuffix(">") or None
 
     while line := stream.readline():
         if not line.strip():

@@ -130,3 +130,10 @@ def test_empty_tables(spark):
     assert exact_dedup.exact_duplicates(none).count() == 0
     assert simhash.near_duplicates(none).count() == 0
     assert embeddings.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_vectors_of_a_rare_length_are_linked(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, rng.standard_normal(8).tolist()) for i in range(50)] + [(50, [1.0, 2.0, 3.0]), (51, [1.0, 2.0, 3.1])]
+    found = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found if r["vec_id"] >= 50} == {50: (1, 50), 51: (1, 50)}

@@ -1,10 +1,12 @@
 """Archives, scores, classifiers, mixing, counts and packing on small rows made up for the tests."""
 
 import base64
+import functools
 import hashlib
 import math
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -83,6 +85,56 @@ def test_context_tree_probabilities_add_up_and_match_word_baseline(spark):
     assert sum(v for k, v in chances.items() if k >> 8 == context) == pytest.approx(1)
 
 
+def tree_score(text, training, depth=context_tree.DEPTH):
+    """log10 of a text's probability by a context tree that is walked node by node."""
+    edge = [255] * depth
+    counts, children = defaultdict(lambda: [0, 0]), defaultdict(set)
+
+    def bits(data):
+        """(contexts by depth, nearest byte first; the bits before; the bit) for every bit of the text and its end."""
+        data = edge + list(data.lower()) + [255]
+        for at in range(depth, len(data)):
+            near = tuple(reversed(data[at - depth : at]))
+            for bit in range(8):
+                yield [(near[:d], (1 << bit) | data[at] >> (8 - bit)) for d in range(depth + 1)], data[at] >> (7 - bit) & 1
+
+    for known in training:
+        for nodes, bit in bits(known):
+            for node, deeper in zip(nodes, [*nodes[1:], None]):
+                counts[node][bit] += 1
+                children[node] |= {deeper} - {None}
+
+    def own(node):
+        zeros, ones = counts[node]
+        return math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+
+    @functools.cache
+    def whole(node):
+        if len(node[0]) == depth:
+            return own(node)
+        a, b = own(node), sum(map(whole, children[node]))
+        return max(a, b) + math.log1p(math.exp(-abs(a - b))) - math.log(2)
+
+    def chance(nodes, bit):
+        node, *deeper = nodes
+        alone = (counts[node][bit] + 0.5) / (sum(counts[node]) + 1)
+        if not deeper or not sum(counts[deeper[0]]):
+            return alone
+        share = math.exp(own(node) - math.log(2) - whole(node))
+        return share * alone + (1 - share) * chance(deeper, bit)
+
+    return sum(math.log10(chance(nodes, bit)) for nodes, bit in bits(text))
+
+
+def test_context_tree_scores_match_a_walk_of_the_tree(spark):
+    texts = sentences(24, seed=4) + ["", None, "é the", "unseen Words"]
+    docs = made_up(spark, texts).withColumn("train", F.col("doc_id") % 2 == 0)
+    found = {r["doc_id"]: r["score"] for r in context_tree.score_texts(docs, "train").collect()}
+    data = [(t or "").encode() for t in texts]
+    for i in (0, 1, 7, 24, 25, 26, 27):
+        assert found[i] == pytest.approx(tree_score(data[i], data[::2]), rel=1e-6), i
+
+
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(0)
     # Made up: 700 examples over 200 terms, the first of them common; example 699 repeats 3 and has a smaller id.
@@ -176,6 +228,15 @@ def test_mixture_meets_its_targets(spark):
         sizes[r["source"]] += r["size"]
         targets[r["source"]] = r["target"]
     assert sum(targets.values()) == pytest.approx(1.5 * sum(sizes.values()))
+    # Weights 3, 1, 2, 3 by code point, null last; what is above two epochs is shared by the others.
+    weights, open_sources, left = {"a": 3, "b": 1, "é": 2, None: 3}, {"a", "b", "é", None}, 1.5 * sum(sizes.values())
+    want = {}
+    while full := {s for s in open_sources if left * weights[s] / sum(weights[o] for o in open_sources) > 2 * sizes[s]}:
+        want |= {s: 2 * sizes[s] for s in full}
+        open_sources -= full
+        left -= sum(2 * sizes[s] for s in full)
+    want |= {s: left * weights[s] / sum(weights[o] for o in open_sources) for s in open_sources}
+    assert targets == pytest.approx(want)
     for source, target in targets.items():
         assert target <= 2 * sizes[source] * (1 + 1e-9) and abs(taken[source] - target) <= 60
     assert sorted(map(tuple, mixing.mix_sources(docs).collect()), key=str) == sorted(map(tuple, rows), key=str)
@@ -214,7 +275,55 @@ def test_packed_sequences_hold_every_id_without_gaps(spark):
     for places in sequences.values():
         ends = np.cumsum([length for _, length in sorted(places)])
         assert [offset for offset, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 128
+    for r in rows:  # made_up() numbers the texts
+        ids = np.frombuffer(encoder(texts[r["doc_id"]]) + bytes(4), "<u4")
+        first = len(ids) % 128 or 128
+        assert (r["start"], r["length"]) == ((0, first) if r["piece"] == 0 else (first + 128 * (r["piece"] - 1), 128))
+        assert r["ids_crc32"] == zlib.crc32(ids[r["start"] : r["start"] + r["length"]].tobytes())
     total = sum(r["length"] for r in rows)
     assert total == sum(len(encoder(t)) // 4 + 1 for t in texts)
     assert len(sequences) <= math.ceil(total / 128) * 1.03 + 1
     assert packing.pack_documents(made_up(spark, texts).limit(0), path).count() == 0
+
+
+def test_packing_reaches_known_optima():
+    over = 0
+    for seed in range(60):
+        # Made up: full sequences are cut at random, so the fewest that can hold the pieces are known.
+        rng = random.Random(seed)
+        capacity, fewest, lengths = rng.choice([50, 100, 2048]), rng.randint(3, 25), []
+        for _ in range(fewest):
+            left = capacity
+            while left:
+                lengths.append(left if rng.random() < 0.25 else rng.randint(1, left))
+                left -= lengths[-1]
+        patterns = packing.pack_lengths(Counter(lengths), capacity)
+        assert Counter(x for items, times in patterns for x in items * times) == Counter(lengths)
+        assert all(sum(items) <= capacity for items, _ in patterns)
+        over += sum(times for _, times in patterns) > fewest
+    assert over <= 1
+
+
+def test_texts_without_spaces_are_not_kept(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_BYTES", 10_000)
+    encoder = packing.Encoder(packing.default_vocabulary())
+    texts = ["\u4eca\u65e5" * n for n in range(500, 600)] + ["ab cd"]
+    assert all(encoder(t) == encoder(t) for t in texts)
+    assert encoder.first.held + encoder.later.held <= 10_000
+    monkeypatch.setattr(token_counts, "CACHED_BYTES", 10_000)
+    trie = token_counts.PrefixTrie({b"a": -1.0, b"ab": -1.5})
+    assert trie.count([[b"ab" * 6_000], [b"ab"]]) == [6_000, 1]
+    assert trie.held == 0 and len(trie.terminal) == 1
+
+
+def test_signs_that_are_no_letters_have_no_language(spark):
+    model = language.ByteGru(["xx"])
+    found = language.identify_languages(made_up(spark, ["\u00bd \u00b2", "\u2460", "\u2167", "\u00e9"]), model).collect()
+    assert [r["lang_pred"] for r in sorted(found, key=lambda r: r["doc_id"])] == ["und", "und", "und", "xx"]
+
+
+def test_pages_without_id_are_archived(spark, tmp_path):
+    pages = [(None, "u", "same"), (5, "u", "same"), (None, "u", "alone"), (3, None, None)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = {(r["page_id"], r["payload_bytes"]): (r["record_type"], r["refers_to"]) for r in warc.archived_pages(spark, str(tmp_path)).collect()}
+    assert found == {(None, 4): ("revisit", 5), (5, 4): ("response", None), (None, 5): ("response", None), (3, 0): ("response", None)}
