@@ -35,8 +35,8 @@ from .text import ROW_KEY, column, read_table, remainder_of_id, with_row_key
 PART_BYTES = 4
 PIECE_BYTES = 1 << 20
 # Terms that at least this share of the examples has are compared block by block.
-COMMON = 0.1
-BLOCK = 64
+COMMON = 0.05
+BLOCK = 256
 # Cosines are told apart by so many digits, which single precision gives.
 DIGITS = 6
 EVIDENCE = 3
@@ -59,17 +59,23 @@ def _piece_terms(piece: bytes) -> np.ndarray:
     up, down = _powers(1 << max(16, len(data).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_CODES[data] * up[: len(data)], out=sums[1:])
-    edges = np.flatnonzero(np.diff(np.r_[True, SPACE[data], True]))
+    space = np.ones(len(data) + 2, bool)
+    space[1:-1] = SPACE[data]
+    edges = np.flatnonzero(space[1:] != space[:-1])
     starts, ends = edges[::2], edges[1::2]
-    inside = np.r_[(data & 0xC0) == 0x80, np.zeros(PART_BYTES + 3, bool)]
-    first = np.flatnonzero(~SPACE[data])
+    inside = np.zeros(len(data) + PART_BYTES + 3, bool)
+    np.equal(data & 0xC0, 0x80, out=inside[: len(data)])
+    first = np.flatnonzero(~space[1:-1])
     word = np.repeat(np.arange(len(starts)), ends - starts)
-    first, word = first[~inside[first]], word[~inside[first]]
     last = first + PART_BYTES
-    for _ in range(3):  # on to the end of a character of up to four bytes
-        last += inside[last]
-    part = (last <= ends[word]) & (last - first < ends[word] - starts[word])
-    starts, ends = np.r_[starts, first[part]], np.r_[ends, last[part]]
+    if inside.any():
+        whole = ~inside[first]
+        first, word, last = first[whole], word[whole], last[whole]
+        for _ in range(3):  # on to the end of a character of up to four bytes
+            last += inside[last]
+    end = ends[word]
+    part = (last <= end) & (last - first < end - starts[word])
+    starts, ends = np.concatenate([starts, first[part]]), np.concatenate([ends, last[part]])
     return (sums[ends] - sums[starts]) * down[starts]
 
 
@@ -166,8 +172,11 @@ class NearestExamples:
             common[text, row[row >= 0]] = weights[row >= 0]
             found, weights = found[row < 0], weights[row < 0]
             sizes = self.starts[found + 1] - self.starts[found]
-            at = np.repeat(self.starts[found] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            scores[text] = np.bincount(self.places[at], self.weights[at] * np.repeat(weights, sizes), len(self.ids))
+            at = np.arange(sizes.sum())
+            at += np.repeat(self.starts[found] - np.cumsum(sizes) + sizes, sizes)
+            added = np.repeat(weights, sizes)
+            added *= self.weights.take(at)
+            scores[text] = np.bincount(self.places.take(at), added, len(self.ids))
         return scores, common
 
     def nearest(self, texts: list[Counts]) -> list[tuple[np.ndarray, np.ndarray]]:
