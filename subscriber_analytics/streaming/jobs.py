@@ -12,22 +12,20 @@ checkpoint folder and writes so that a restart neither loses nor repeats rows:
   replaces its own earlier attempt; a key's current value is its row from the
   latest batch (changed totals) or the sum of its rows (increments), and
   ``merge_batches`` puts old batches together so that reading stays cheap;
-* alerts keep per-key state with ``applyInPandasWithState`` and go through the
-  file sink.
+* alerts and traces find what earlier batches left in such folders, so a batch
+  needs no other state.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from ..functions.dates import activity_month
 from ..functions.geo import pad_code
@@ -82,6 +80,11 @@ def _batch_writer(path: str):
     return write
 
 
+def _create_batches(spark: SparkSession, path: str, schema: str) -> None:
+    """A batch-partitioned folder without rows, so that the first batch can read it; writing nothing to an old one is harmless."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(BATCH).parquet(path)
+
+
 MERGES_SCHEMA = "upto long, location string"
 
 
@@ -277,43 +280,15 @@ def current_monthly_usage(spark: SparkSession, updates: str) -> DataFrame:
 
 # --- alerts --------------------------------------------------------------------------------------
 
-ALERT_SCHEMA = StructType(
-    [
-        StructField("msisdn", StringType()),
-        StructField("day", StringType()),
-        StructField("rows_seen", LongType()),
-        StructField("spend_at_alert", DoubleType()),
-    ]
-)
-_ALERT_STATE = StructType(
-    [
-        StructField("rows_seen", LongType()),
-        StructField("total", DoubleType()),
-        StructField("alerted", LongType()),
-    ]
-)
+ALERTS = "msisdn string, day string, rows_seen long, spend_at_alert double"
+RUNNING_SPEND = f"msisdn string, day string, seen long, total double, alerted boolean, {BATCH} long"
+# A line's charges are added up in runs of so many rows of a file, so that a busy line is spread over tasks.
+ROWS_PER_RUN = 100_000
 
 
-def _alert_function(threshold: float):
-    def on_group(key, frames: Iterator[pd.DataFrame], state):
-        if state.exists:
-            seen, total, alerted = state.get
-        else:
-            seen, total, alerted = 0, 0.0, 0
-        rows = pd.concat(list(frames), ignore_index=True).sort_values(["_file", "_row"], kind="stable")
-        out = []
-        for amount in rows["amount"].tolist():
-            seen += 1
-            if amount is not None and amount == amount:
-                total += float(amount)
-            if not alerted and total > threshold:
-                alerted = 1
-                out.append((key[0], key[1], seen, total))
-        state.update((seen, total, alerted))
-        if out:
-            yield pd.DataFrame(out, columns=["msisdn", "day", "rows_seen", "spend_at_alert"])
-
-    return on_group
+def _running_spend(sink: str) -> str:
+    """The folder of running sums beside the alerts."""
+    return f"{sink.rstrip('/')}_running"
 
 
 def spend_alerts(
@@ -321,26 +296,66 @@ def spend_alerts(
 ) -> StreamingQuery:
     """One alert per (subscriber, day) when its running voice and SMS core spend first exceeds ``threshold``.
 
-    Rows are summed in arrival order (file, then row within the file); the
-    running sum and an alerted flag are kept in state, so no key alerts twice.
+    Rows are summed in arrival order (file, then row within the file). Each run
+    of rows tells its sum and the highest running sum within it, which finds the
+    run in which a subscriber passes the threshold; only that run is looked at row
+    by row. Running sums are kept per batch, with a flag for subscribers who had
+    their alert, so no key alerts twice and a replayed batch replaces itself.
     """
-    rows = stream.select(
-        F.col("a_subs").alias("msisdn"),
-        F.col("activity_date").alias("day"),
-        parse_amount(F.col("core_balance")).alias("amount"),
-        "_file",
-        "_row",
-    )
-    alerts = rows.groupBy("msisdn", "day").applyInPandasWithState(
-        _alert_function(threshold), ALERT_SCHEMA, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = alerts.writeStream.format("parquet").outputMode("append")
-    return _start(writer, checkpoint, available_now).start(sink)
+    key, run = ["msisdn", "day"], ["msisdn", "day", "_file", "run"]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        in_run = Window.partitionBy(*run).orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+        rows = batch.select(
+            F.col("a_subs").alias("msisdn"),
+            F.col("activity_date").alias("day"),
+            F.coalesce(parse_amount(F.col("core_balance")), F.lit(0.0)).alias("amount"),
+            "_file",
+            "_row",
+            F.floor(F.col("_row") / ROWS_PER_RUN).alias("run"),
+        ).withColumns({"nth": F.count(F.lit(1)).over(in_run), "upto": F.sum("amount").over(in_run)})
+        earlier = read_batches(spark, _running_spend(sink), RUNNING_SPEND).where(F.col(BATCH) < batch_id)
+        before = latest_rows(earlier, key).select(*key, F.col("seen").alias("seen_0"), F.col("total").alias("total_0"), "alerted")
+        runs_before = Window.partitionBy(*key).orderBy("_file", "run").rowsBetween(Window.unboundedPreceding, -1)
+
+        def so_far(column: str, start: str) -> Column:
+            return F.coalesce(F.sum(column).over(runs_before), F.lit(0)) + F.coalesce(start, F.lit(0))
+
+        runs = materialize(
+            rows.groupBy(*run)
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("sum"), F.max("upto").alias("highest"))
+            .join(before, key, "left")
+            .withColumns({"seen": so_far("rows", "seen_0"), "total": so_far("sum", "total_0")})
+        )
+        passing = runs.where(~F.coalesce("alerted", F.lit(False)) & (F.col("total") + F.col("highest") > threshold))
+        first = passing.groupBy(*key).agg(F.min(F.struct("_file", "run", "seen", "total")).alias("first")).select(*key, "first.*")
+        row = F.struct("_row", (F.col("seen") + F.col("nth")).alias("rows_seen"), (F.col("total") + F.col("upto")).alias("spend_at_alert"))
+        alerts = materialize(
+            rows.join(first, run)
+            .where(F.col("total") + F.col("upto") > threshold)
+            .groupBy(*key)
+            .agg(F.min(row).alias("row"))
+            .select(*key, "row.rows_seen", "row.spend_at_alert")
+        )
+        _batch_writer(sink)(alerts, batch_id)
+        sums = runs.groupBy(*key).agg(
+            F.max(F.col("seen") + F.col("rows")).alias("seen"),
+            F.max_by(F.col("total") + F.col("sum"), F.struct("_file", "run")).alias("total"),
+            F.max(F.coalesce("alerted", F.lit(False))).alias("had"),
+        )
+        sums = sums.join(alerts.select(*key, F.lit(True).alias("now")), key, "left")
+        alerted = F.col("had") | F.coalesce("now", F.lit(False))
+        _batch_writer(_running_spend(sink))(sums.select(*key, "seen", "total", alerted.alias("alerted")), batch_id)
+
+    for path, schema in ((_running_spend(sink), RUNNING_SPEND), (sink, f"{ALERTS}, {BATCH} long")):
+        _create_batches(stream.sparkSession, path, schema)
+    return _start(stream.writeStream.foreachBatch(process), checkpoint, available_now).start()
 
 
 def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
-    """Alerts written so far (only committed batches are read)."""
-    return spark.read.schema(ALERT_SCHEMA).parquet(sink)
+    """Alerts written so far."""
+    return read_batches(spark, sink, f"{ALERTS}, {BATCH} long").drop(BATCH)
 
 
 # --- traces --------------------------------------------------------------------------------------
@@ -414,9 +429,7 @@ def trace_cleaning(
         again = versions.select("*", F.lit(None).cast("string").alias(PIECE), F.lit(False).alias("restarts"), F.lit(True).alias("walked"))
         _batch_writer(days)(found.unionByName(again), batch_id)
 
-    spark = stream.sparkSession
-    # An empty first write, so that the first batch can read what there is.
-    spark.createDataFrame([], TRACE_DAYS).write.mode("append").partitionBy(BATCH).parquet(days)
+    _create_batches(stream.sparkSession, days, TRACE_DAYS)
     writer = stream.writeStream.foreachBatch(process)
     return _start(writer, checkpoint, available_now).start()
 
