@@ -34,7 +34,7 @@ END_OF_DOCUMENT = 0
 VOCABULARY = "byte_bpe_50k.json"
 PIECES_PER_SALT = 100_000
 # Bytes of words and ids that a worker keeps at hand. Frequent words come early, so the first ones stay.
-CACHED_BYTES = 100_000_000
+CACHED_BYTES = 400_000_000
 ENTRY_BYTES = 150
 # Fillings that the search for a better packing looks at before it leaves things as they are.
 MAX_FILLINGS = 200_000
