@@ -29,7 +29,7 @@ HIDDEN = 8
 WINDOWS_AT_ONCE = 4096
 UNDETERMINED = "und"
 _LETTER = regex.compile(r"\p{L}")
-SALTS = 256
+SALTS = 16
 
 
 class ByteGru:
