@@ -36,8 +36,9 @@ SPREAD = 3
 # Stands for the end of a text and for what lies before its start; never part of UTF-8.
 EDGE = b"\xff"
 CHUNK_BYTES = 24 << 20
-# Distinct grams of this many slices of texts are merged at a time.
+# Distinct grams of this many slices of texts are merged at a time, about so many of the longest list at once.
 SLICES_MERGED = 16
+KEYS_MERGED = 50_000
 
 
 def grams(texts: list[bytes]) -> np.ndarray:
@@ -157,14 +158,27 @@ def word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return ~(hashes >> np.uint64(1)).astype(np.int64), sizes
 
 
-def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(place, np.concatenate([n for _, n in parts])).astype(np.int64)
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sum up the counts of several sorted lists of keys, one range of keys after the other, so that little is copied at a time."""
+    bounds = max((keys for keys, _ in parts), key=len)[KEYS_MERGED::KEYS_MERGED]
+    ranges = [[np.split(x, np.searchsorted(keys, bounds)) for x in (keys, counts)] for keys, counts in parts]
+    for at in range(len(bounds) + 1):
+        keys, place = np.unique(np.concatenate([k[at] for k, _ in ranges]), return_inverse=True)
+        yield keys, np.bincount(place, np.concatenate([n[at] for _, n in ranges])).astype(np.int64)
 
 
 def _occurring(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(chunk, key, n) of rows (id, train, text, chunk): each gram and word of a chunk once, with its count in training texts."""
+    """(chunk, key, n) of rows (id, train, text, chunk): each gram and word of a chunk once, with its count in training texts.
+
+    The rows of a chunk must stand together: a chunk is given out when the next one begins.
+    """
     chunks: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+
+    def ended(chunk: int) -> Iterator[pa.RecordBatch]:
+        for keys, counts in _merged(chunks.pop(chunk)):
+            columns = [pa.array(np.full(len(keys), chunk)), pa.array(keys), pa.array(counts)]
+            yield pa.RecordBatch.from_arrays(columns, ["chunk", "key", "n"])
+
     for part in text_slices(batches, 512):
         train, texts, owners = (part.column(c).to_pylist() for c in ("train", "text", "chunk"))
         for chunk, learned in set(zip(owners, train)):
@@ -173,10 +187,11 @@ def _occurring(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = chunks.setdefault(chunk, [])
             found.append((keys, counts * learned))
             if len(found) > SLICES_MERGED:
-                found[:] = [_merged(found)]
+                found[:] = [tuple(np.concatenate(x) for x in zip(*_merged(found)))]
+        for chunk in [c for c in chunks if c != owners[-1]]:
+            yield from ended(chunk)
     for chunk in list(chunks):
-        keys, counts = _merged(chunks.pop(chunk))
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), chunk)), pa.array(keys), pa.array(counts)], ["chunk", "key", "n"])
+        yield from ended(chunk)
 
 
 _OCCURRING = "chunk long, key long, n long"
@@ -252,8 +267,9 @@ def score_texts(docs: DataFrame, train: str, id_column: str = "doc_id", text_col
     values = values.unionByName(counted_words.select("key", F.col("n").cast("double").alias("value")))
 
     chunks = max(1, -(-(size["bytes"] or 0) // CHUNK_BYTES))
-    chunked = rows.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks))).repartition(chunks, "chunk")
-    needed = chunked.mapInArrow(_occurring, _OCCURRING).join(values, "key").select("chunk", "key", "value")
+    # With more partitions than chunks, few tasks get several chunks, which they would have to sort on disk.
+    chunked = rows.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks))).repartition(3 * chunks, "chunk")
+    needed = chunked.sortWithinPartitions("chunk").mapInArrow(_occurring, _OCCURRING).join(values, "key").select("chunk", "key", "value")
 
     def scored(texts: pa.Table, known: pa.Table) -> pa.Table:
         value_of = _Lookup(known.column("key").to_numpy(), known.column("value").to_numpy())

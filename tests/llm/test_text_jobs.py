@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -135,6 +136,32 @@ def test_context_tree_scores_match_a_walk_of_the_tree(spark):
         assert found[i] == pytest.approx(tree_score(data[i], data[::2]), rel=1e-6), i
 
 
+def test_grams_of_a_chunk_are_given_out_when_the_next_begins(monkeypatch):
+    monkeypatch.setattr(context_tree, "SLICES_MERGED", 3)
+    monkeypatch.setattr(context_tree, "KEYS_MERGED", 100)
+    texts, read = [t.encode() for t in sentences(80, seed=5)], []
+
+    def batches():
+        for i in range(0, 80, 5):
+            read.append(i // 40)
+            rows = [{"id": j, "train": j % 3 > 0, "text": texts[j], "chunk": i // 40} for j in range(i, i + 5)]
+            yield pa.RecordBatch.from_pylist(rows)
+
+    found = [{}, {}]
+    for part in context_tree._occurring(batches()):
+        for chunk, key, n in zip(*(c.to_pylist() for c in part.columns)):
+            assert key not in found[chunk]
+            found[chunk][key] = n
+            assert chunk or read.count(1) == 1
+    for chunk in (0, 1):
+        counts = Counter()
+        for j in range(chunk * 40, chunk * 40 + 40):
+            keys = np.concatenate([context_tree.grams([texts[j]]), context_tree.word_keys([texts[j]])[0]])
+            counts.update({int(k): 0 for k in keys})
+            counts.update(keys.tolist() if j % 3 else [])
+        assert found[chunk] == counts
+
+
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(0)
     # Made up: 700 examples over 200 terms, the first of them common; example 699 repeats 3 and has a smaller id.
