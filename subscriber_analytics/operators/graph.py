@@ -21,6 +21,9 @@ from .usage import CALL_OUT, SMS_OUT
 # executor recomputes at most this many from the last checkpoint.
 CHECKPOINT_EVERY = 4
 
+# Links of a node from which they are not brought together in one task.
+HUB_LINKS = 100_000
+
 
 class _Iterations:
     """Holds the current iteration's rows: cached each step, checkpointed every few steps."""
@@ -57,6 +60,19 @@ def graph_vertices(rows: DataFrame) -> DataFrame:
     return rows.select(F.col("src").alias("v")).unionByName(rows.select(F.col("dst").alias("v"))).distinct()
 
 
+def _with_smallest(links: DataFrame, nodes: DataFrame, end: str) -> DataFrame:
+    """``links`` with the smallest neighbour ``m`` of their ``end``, from ``nodes`` (``end``, ``m``, number of links ``n``).
+
+    The root of a giant component holds most links. The links of such hubs stay
+    where they are and get the few hubs by broadcast; only the others are
+    shuffled by their node.
+    """
+    is_hub = F.col("n") > HUB_LINKS
+    hubs = F.broadcast(nodes.where(is_hub).select(end, "m"))
+    others = links.join(hubs, end, "left_anti").join(nodes.where(~is_hub).select(end, "m"), end)
+    return links.join(hubs, end).select("hi", "lo", "m").unionByName(others.select("hi", "lo", "m"))
+
+
 def link_components(links: DataFrame) -> DataFrame:
     """(node, component) for every end of the two-column ``links``: the smallest node reachable from it.
 
@@ -74,12 +90,12 @@ def link_components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         ends = stars.unionByName(stars.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
-        smallest = ends.groupBy(F.col("hi").alias("lo")).agg(F.min("lo").alias("m"))
-        # The root of a giant component holds most links; such joins can be split.
-        large = join_groups(stars, smallest, "lo").select("hi", F.least("lo", "m").alias("lo")).distinct()
-        roots = large.groupBy("hi").agg(F.min("lo").alias("m"))
+        around = [F.min("lo").alias("m"), F.count(F.lit(1)).alias("n")]
+        smallest = materialize(ends.groupBy(F.col("hi").alias("lo")).agg(*around))
+        large = materialize(_with_smallest(stars, smallest, "lo").select("hi", F.least("lo", "m").alias("lo")).distinct())
+        roots = materialize(large.groupBy("hi").agg(*around))
         small = (
-            join_groups(large, roots, "hi")
+            _with_smallest(large, roots, "hi")
             .select(F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo")).alias("hi"), F.col("m").alias("lo"))
             .distinct()
         )

@@ -19,6 +19,26 @@ def test_long_chain_is_one_component(spark):
     assert len(found) == 1001 and set(found.values()) == {"00000"}
 
 
+def test_links_of_a_hub_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(graph, "HUB_LINKS", 50)
+    # Every number but 7 was called by 0, every tenth also by 7, which only these link to 0.
+    calls = spark.range(8, 2008).select(F.lit(0).cast("long").alias("a"), F.col("id").alias("b"))
+    calls = calls.unionByName(calls.where("b % 10 = 0").withColumn("a", F.lit(7).cast("long"))).repartition(8)
+    joined = []
+    join = graph._with_smallest
+
+    def watched(links, nodes, end):
+        joined.append(join(links, nodes, end))
+        return joined[-1]
+
+    monkeypatch.setattr(graph, "_with_smallest", watched)
+    found = {r["node"]: r["component"] for r in graph.link_components(calls).collect()}
+    assert found == dict.fromkeys([0, 7, *range(8, 2008)], 0)
+    for links in joined[::2]:
+        parts = [r["count"] for r in links.where("lo = 0").groupBy(F.spark_partition_id()).count().collect()]
+        assert max(parts) < sum(parts) / 2
+
+
 def test_trace_keeps_large_ids_and_repeated_hours(spark):
     # 02:30 on 29 October 2017 occurs twice in Berlin.
     first = dt.datetime(2017, 10, 29, 0, 30, tzinfo=dt.timezone.utc)
