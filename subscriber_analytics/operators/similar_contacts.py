@@ -28,13 +28,18 @@ def _candidate(shared: Column, size: Column, other_size: Column, other: Column)
 
 def _over_rare_contacts(contacts: DataFrame, callers: DataFrame) -> DataFrame:
     """(number, best) over all callers that share a rare contact with the number."""
-    rare = contacts.where(~F.col("popular"))
+    # Contacts of one caller make no pairs, and a caller matches no one over a single contact.
+    able = callers.where(F.col("common") >= MIN_SHARED).select("number", (F.col("popular") > 0).alias("more"))
+    rare = materialize(join_groups(contacts.where(F.col("common") & ~F.col("popular")).select("number", "contact"), able, "number"))
+    # Most pairs share a single rare contact. They only count if both callers have popular contacts too.
     pairs = (
-        rare.select("contact", F.col("number").alias("a"))
-        .join(rare.select("contact", F.col("number").alias("b")), "contact")
+        rare.select("contact", F.col("number").alias("a"), F.col("more").alias("a_more"))
+        .join(rare.select("contact", F.col("number").alias("b"), F.col("more").alias("b_more")), "contact")
         .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b")
+        .groupBy("a", "b", (F.col("a_more") & F.col("b_more")).alias("more"))
         .agg(F.count(F.lit(1)).alias("rare"))
+        .where(F.col("more") | (F.col("rare") >= MIN_SHARED))
+        .drop("more")
     )
     one, other = (
         callers.select(F.col("number").alias(side), F.col("size").alias(f"{side}_size"), F.col("popular").alias(f"{side}_popular"))
@@ -110,10 +115,11 @@ def second_line_candidates(calls: DataFrame, popular_callers: int = 100) -> Data
     """
     pairs = call_graph_rows(calls).where(F.col("src") != F.col("dst")).select(F.col("src").alias("number"), F.col("dst").alias("contact")).distinct()
     pairs = materialize(pairs)
-    popular = pairs.groupBy("contact").agg((F.count(F.lit(1)) > popular_callers).alias("popular"))
-    contacts = materialize(join_groups(pairs, popular, "contact"))
+    n = F.count(F.lit(1))
+    shared = pairs.groupBy("contact").agg((n > 1).alias("common"), (n > popular_callers).alias("popular"))
+    contacts = materialize(join_groups(pairs, shared, "contact"))
     callers = materialize(
-        contacts.groupBy("number").agg(F.count(F.lit(1)).alias("size"), F.count_if("popular").alias("popular"))
+        contacts.groupBy("number").agg(n.alias("size"), F.count_if("common").alias("common"), F.count_if("popular").alias("popular"))
     )
     rare = materialize(_over_rare_contacts(contacts, callers))
     # Whoever shares only popular contacts with a caller shares at most all that the caller has.

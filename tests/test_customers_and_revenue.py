@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from subscriber_analytics.functions.bands import SPEND_BAND_EDGES
-from subscriber_analytics.operators import customers, graph, revenue, typed, usage
+from subscriber_analytics.operators import customers, graph, revenue, similar_contacts, typed, usage
 from subscriber_analytics.operators.similar_contacts import second_line_candidates
 from subscriber_analytics.plans import jobs, loading
+from subscriber_analytics.sources.warehouse import materialize
 
 
 def best_matches(contacts):
@@ -49,6 +50,21 @@ def test_best_matches_are_those_of_brute_force(spark, popular):
     )
 
 
+def test_callers_with_one_contact_in_common_are_not_kept_as_pairs(spark, monkeypatch):
+    kept = []
+
+    def counted(df):
+        df = materialize(df)
+        kept.append(df.count())
+        return df
+
+    monkeypatch.setattr(similar_contacts, "materialize", counted)
+    rows = [(f"84123{i:04d}", contact, "MOC") for i in range(60) for contact in ("84911", f"84912{i // 2:04d}" if i < 4 else f"84913{i:04d}")]
+    found = second_line_candidates(spark.createDataFrame(rows, "a_subs string, b_subs string, call_type string"))
+    assert {(r["number"], r["match"]) for r in found.collect()} == {(f"84123{i:04d}", f"84123{i ^ 1:04d}") for i in range(4)}
+    assert max(kept) <= len(rows)  # 60 callers of one contact make 1770 pairs
+
+
 def test_lines_of_one_customer(spark):
     name = "Nguyễn Văn An"
     rows = [
