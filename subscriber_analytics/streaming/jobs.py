@@ -366,6 +366,12 @@ SIM_GROUPS = 32
 PIECE = "piece"
 
 
+def _day_rows(found: DataFrame, versions: DataFrame) -> DataFrame:
+    """What a batch notes of SIMs' days: those with new events, and those that it walked."""
+    again = versions.select("imsi", "day", F.lit(None).cast("string").alias(PIECE), F.lit(False).alias("restarts"), F.lit(True).alias("walked"))
+    return found.withColumn("walked", F.lit(False)).unionByName(again)
+
+
 def trace_cleaning(
     stream: DataFrame,
     cells: DataFrame,
@@ -400,6 +406,14 @@ def trace_cleaning(
             .parquet(store)
         )
         fresh = located.groupBy("imsi", "day", PIECE).agg(F.max(is_always_kept()).alias("restarts"))
+        history = spark.read.schema(f"{TRACE_EVENTS}, {PIECE} string, {BATCH} long").parquet(store)
+        if batch_id == 0:
+            # Nothing is older, so every trace is walked as a whole and no day of it has to be looked up.
+            walked = clean_location_traces(history.where(F.col(BATCH) == 0))
+            _batch_writer(results)(walked.withColumn("day", day), batch_id)
+            fresh = materialize(fresh)
+            _batch_writer(days)(_day_rows(fresh, fresh), batch_id)
+            return
         earlier = read_batches(spark, days, TRACE_DAYS).where((F.col(BATCH) < batch_id) & ~F.col("walked"))
         # The last day before the first new event from which the walk can start afresh; null: from the beginning.
         known = materialize(
@@ -419,15 +433,13 @@ def trace_cleaning(
         )
         # At most one name per group and day that the batch needs.
         pieces = [r[0] for r in needed.select(PIECE).distinct().collect()]
-        history = spark.read.schema(f"{TRACE_EVENTS}, {PIECE} string, {BATCH} long").parquet(store)
         history = history.where(F.col(PIECE).isin(pieces) & (F.col(BATCH) <= batch_id))
         walked = clean_location_traces(history.join(needed.select("imsi", "day"), ["imsi", "day"], "left_semi"))
         after_start = F.col("start").isNull() | (F.col("day") > F.col("start"))
         versions = needed.where(after_start).select("imsi", "day")
         _batch_writer(results)(walked.withColumn("day", day).join(versions, ["imsi", "day"], "left_semi"), batch_id)
-        found = known.where("new").select("imsi", "day", PIECE, F.col("restarts_now").alias("restarts"), F.lit(False).alias("walked"))
-        again = versions.select("*", F.lit(None).cast("string").alias(PIECE), F.lit(False).alias("restarts"), F.lit(True).alias("walked"))
-        _batch_writer(days)(found.unionByName(again), batch_id)
+        found = known.where("new").select("imsi", "day", PIECE, F.col("restarts_now").alias("restarts"))
+        _batch_writer(days)(_day_rows(found, versions), batch_id)
 
     _create_batches(stream.sparkSession, days, TRACE_DAYS)
     writer = stream.writeStream.foreachBatch(process)

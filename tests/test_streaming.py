@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from subscriber_analytics.functions.numeric_text import parse_amount
+from subscriber_analytics.operators.network import clean_location_traces
 from subscriber_analytics.plans import jobs
 from subscriber_analytics.sources.tables import SCHEMAS, Tables
 from subscriber_analytics.streaming import jobs as streaming
@@ -180,6 +181,23 @@ def test_trace_cleaning_revises_late_events(spark, feed):
     assert versions.where(F.col("batch_id") == last).count() < versions.select("imsi", "day").distinct().count()
 
 
+def test_first_traces_are_walked_without_looking_up_their_days(spark, data_root, monkeypatch):
+    source, work = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="run-")
+    plans = []
+
+    def clean(located):
+        plans.append(located._jdf.queryExecution().optimizedPlan().toString())
+        return clean_location_traces(located)
+
+    monkeypatch.setattr(streaming, "clean_location_traces", clean)
+    stream = streaming.read_stream(spark, f"{source}/signalling.parquet", "signalling")
+    streaming.trace_cleaning(
+        stream, Tables(spark, source).cells, f"{work}/store", f"{work}/results", f"{work}/days", f"{work}/ckpt"
+    ).awaitTermination()
+    assert len(plans) == 1 and "Join" not in plans[0]
+    assert_same_rows(rows(streaming.current_traces(spark, f"{work}/results", f"{work}/days")), rows(jobs.clean_location_traces(spark, source)))
+
+
 def test_late_events_are_kept_and_late_copies_dropped(spark):
     """Made-up events: a copy that comes batches later, an event a month behind the others, and a replayed batch."""
     store = f"{tempfile.mkdtemp(prefix='run-')}/events"
